@@ -40,3 +40,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{storage_root(spark)}/feedlens/_checkpoints"
     sc.setCheckpointDir(target)
     return (sc.getCheckpointDir() or target).rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str]) -> None:
+    """Create an empty partitioned Parquet table at ``path`` if nothing is there yet."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(df, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` so that exactly the partitions it holds are replaced and all others are kept.
+
+    A rerun with the same rows leaves the table unchanged; it never appends a second copy.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def read_table(spark: SparkSession, path: str, schema):
+    return spark.read.schema(schema).parquet(path)
