@@ -256,9 +256,7 @@ def linearized_likes_test(units: DataFrame, experiments: DataFrame) -> DataFrame
     raw = ctr_values(units.join(with_control.select("experiment_id"), "experiment_id", "left_semi"), with_control).withColumn(
         "metric", F.lit("ctr")
     )
-    frame = with_control.select("experiment_id").crossJoin(
-        with_control.sparkSession.createDataFrame([("linearized_likes",), ("ctr",)], "metric string")
-    )
+    frame = with_control.select("experiment_id", F.explode(F.array(F.lit("linearized_likes"), F.lit("ctr"))).alias("metric"))
     res = welch_test(lin.unionByName(raw), ["experiment_id", "metric"], frame=frame)
     return res.select("experiment_id", "metric", "n_a", "n_b", "t_stat", "df", "p_value")
 
