@@ -70,3 +70,10 @@ def replace_partitions(df, path: str, partition_by: list[str]) -> None:
 
 def read_table(spark: SparkSession, path: str, schema):
     return spark.read.schema(schema).parquet(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
