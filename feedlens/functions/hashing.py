@@ -6,8 +6,6 @@
   XXH64 specification for an 8-byte input.
 * ``uniform``: a uniform number in [0, 1) from Spark's ``xxhash64`` over (seed, keys...), so a
   draw depends only on its keys and never on partitioning or row order.
-* ``counter_uniform``: the same idea in NumPy (a SplitMix64 finaliser over mixed keys), for draws
-  made inside pandas functions.
 """
 
 from __future__ import annotations
@@ -66,25 +64,3 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     """Uniform [0, 1) draw determined by (seed, keys); identical under any partitioning."""
     h = F.xxhash64(F.lit(int(seed)).cast("long"), *keys)
     return F.pmod(h, F.lit(_TWO_53)).cast("double") / float(_TWO_53)
-
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
-
-
-def _splitmix(x: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        z = x + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * _MIX1
-        z = (z ^ (z >> np.uint64(27))) * _MIX2
-        return z ^ (z >> np.uint64(31))
-
-
-def counter_uniform(*keys: np.ndarray) -> np.ndarray:
-    """Uniform [0, 1) doubles determined by integer key arrays (broadcast together)."""
-    arrays = np.broadcast_arrays(*[np.asarray(k).astype(np.int64).view(np.uint64) for k in keys])
-    h = np.zeros(arrays[0].shape, dtype=np.uint64)
-    for a in arrays:
-        h = _splitmix(h ^ a)
-    return (h >> np.uint64(11)).astype(np.float64) / float(_TWO_53)

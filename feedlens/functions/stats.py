@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TINY = 1e-300
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
-_erfc = np.frompyfunc(math.erfc, 1, 1)
+
+
+def _lgamma(x: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
+
+
+def _erfc(x: np.ndarray) -> np.ndarray:
+    return np.array([math.erfc(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
 
 
 def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 20000) -> np.ndarray:
@@ -70,7 +76,7 @@ def student_t_two_sided(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     y = tt / (v + tt)
     a = v / 2.0
     b = np.full_like(a, 0.5)
-    lbeta = (_lgamma(a) + _lgamma(b) - _lgamma(a + b)).astype(float)
+    lbeta = _lgamma(a) + _lgamma(b) - _lgamma(a + b)
     with np.errstate(divide="ignore", invalid="ignore"):
         log_front = a * np.log(x) + b * np.log(y) - lbeta
     direct = x < (a + 1.0) / (a + b + 2.0)
@@ -91,7 +97,7 @@ def normal_two_sided(z: np.ndarray) -> np.ndarray:
     z = np.asarray(z, dtype=float)
     out = np.full(z.shape, np.nan)
     ok = np.isfinite(z)
-    out[ok] = np.minimum(1.0, _erfc(z[ok] / math.sqrt(2.0)).astype(float))
+    out[ok] = np.minimum(1.0, _erfc(z[ok] / math.sqrt(2.0)))
     return out
 
 

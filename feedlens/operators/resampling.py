@@ -5,11 +5,9 @@ gives the same result under any partitioning, and no random state lives in a tas
 
 * The Poisson bootstrap explodes each unit into its replicates inside the aggregation pipeline;
   only partial sums per (experiment, group, replicate) cross the shuffle.
-* A fixed-size sample of m from n units takes the m smallest of n i.i.d. uniform keys. To avoid
-  drawing n keys per trial, each unit draws only the trials in which its key falls below a
-  threshold p (geometric skips over trial numbers), where p is chosen so that fewer than m
-  candidates is vanishingly rare; a trial that still falls short is redrawn in full, so every
-  sample is exact. Work per trial is about m, whatever the size of the group.
+* A fixed-size sample of m from n units draws m distinct indices into a seeded random numbering
+  of the group's units, then fetches those units with an equi-join. Work per trial is m rows,
+  whatever the size of the group, and the numbering never puts a whole group in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.hashing import counter_uniform, uniform
+from feedlens.functions.hashing import uniform
 from feedlens.functions.stats import t_test_pvalue
 from feedlens.operators.experiments import group_ctr, welch_test, with_side
 
@@ -98,112 +96,92 @@ def bootstrap_ctr_ttest(units: DataFrame, experiments: DataFrame, replicates: in
     return welch_test(boot.withColumnRenamed("ctr_boot", "value"), ["experiment_id"])
 
 
-_SAMPLE_OUT = T.StructType(
+_DRAW_OUT = T.StructType(
     [
         T.StructField("experiment_id", T.LongType()),
         T.StructField("exp_group", T.IntegerType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("value", T.DoubleType()),
         T.StructField("trial", T.IntegerType()),
-        T.StructField("key", T.DoubleType()),
+        T.StructField("idx", T.LongType()),
     ]
 )
 
-_CHUNK_ROWS = 500_000
+TRIALS_PER_TASK_ROW = 100
+UNITS_PER_BIN = 50_000
 
 
-def _candidate_batches(trials: int, seed: int):
-    """mapInPandas body: per unit, the trials whose uniform key falls below the unit's p."""
+def dense_index(pool: DataFrame, seed: int) -> DataFrame:
+    """Number each group's units 0..n-1 in a seeded random order, without one task per group.
+
+    Units are spread over hash bins of about ``UNITS_PER_BIN`` units; each bin is numbered by its
+    own window and shifted by the sizes of the bins before it (a window over the few bin totals).
+    """
+    keyed = pool.withColumn("u", uniform(seed, "experiment_id", "exp_group", "user_id"))
+    sizes = keyed.groupBy("experiment_id", "exp_group").agg(F.count(F.lit(1)).alias("n"))
+    bins = F.greatest(F.lit(1), F.ceil(F.col("n") / UNITS_PER_BIN)).cast("long")
+    keyed = keyed.join(sizes, ["experiment_id", "exp_group"]).withColumn("bin", F.floor(F.col("u") * bins).cast("long"))
+    group = ["experiment_id", "exp_group"]
+    before = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        keyed.groupBy(*group, "bin")
+        .agg(F.count(F.lit(1)).alias("bin_n"))
+        .withColumn("offset", F.coalesce(F.sum("bin_n").over(before), F.lit(0)))
+        .drop("bin_n")
+    )
+    within = Window.partitionBy(*group, "bin").orderBy("u", "user_id")
+    return (
+        keyed.join(offsets, [*group, "bin"])
+        .withColumn("idx", F.col("offset") + F.row_number().over(within) - 1)
+        .select(*group, "n", "idx", "user_id", "value")
+    )
+
+
+def _draw_batches(size: int, trials: int, seed: int):
+    """mapInPandas body: for each (group, block of trials), ``size`` distinct indices per trial."""
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            exp = pdf["experiment_id"].to_numpy(np.int64)
-            grp = pdf["exp_group"].to_numpy(np.int64)
-            uid = pdf["user_id"].to_numpy(np.int64)
-            val = pdf["value"].to_numpy(np.float64)
-            p = pdf["p"].to_numpy(np.float64)
-            full = np.nonzero(p >= 1.0)[0]
-            per_chunk = max(1, _CHUNK_ROWS // trials)
-            for s in range(0, len(full), per_chunk):
-                idx = np.repeat(full[s : s + per_chunk], trials)
-                trial = np.tile(np.arange(1, trials + 1, dtype=np.int64), len(full[s : s + per_chunk]))
-                key = counter_uniform(seed, exp[idx], grp[idx], uid[idx], trial, 0)
+            for exp, grp, n, block in pdf[["experiment_id", "exp_group", "n", "block"]].itertuples(index=False):
+                first = int(block) * TRIALS_PER_TASK_ROW + 1
+                last = min(trials, first + TRIALS_PER_TASK_ROW - 1)
+                ts = np.arange(first, last + 1)
+                idx = np.empty((len(ts), size), dtype=np.int64)
+                for i, t in enumerate(ts):
+                    rng = np.random.default_rng([seed, int(exp) & 0xFFFFFFFF, int(grp) & 0xFFFFFFFF, int(t)])
+                    idx[i] = rng.choice(int(n), size=size, replace=False)
                 yield pd.DataFrame(
-                    {"experiment_id": exp[idx], "exp_group": grp[idx].astype(np.int32), "user_id": uid[idx],
-                     "value": val[idx], "trial": trial.astype(np.int32), "key": key}
+                    {
+                        "experiment_id": np.full(idx.size, exp, dtype=np.int64),
+                        "exp_group": np.full(idx.size, grp, dtype=np.int32),
+                        "trial": np.repeat(ts, size).astype(np.int32),
+                        "idx": idx.ravel(),
+                    }
                 )
-            part = np.nonzero(p < 1.0)[0]
-            if len(part) == 0:
-                continue
-            log_q = np.log1p(-p[part])
-            pos = np.full(len(part), -1.0)
-            active = np.ones(len(part), dtype=bool)
-            step = 0
-            out_i, out_t, out_k = [], [], []
-            pending = 0
-            while active.any():
-                step += 1
-                a = np.nonzero(active)[0]
-                u = counter_uniform(seed, exp[part[a]], grp[part[a]], uid[part[a]], step, 1)
-                with np.errstate(divide="ignore"):
-                    gap = np.floor(np.log(u) / log_q[a])
-                pos[a] = pos[a] + 1.0 + gap
-                hit = pos[a] < trials
-                h = a[hit]
-                if len(h):
-                    out_i.append(part[h])
-                    out_t.append(pos[h].astype(np.int64) + 1)
-                    out_k.append(counter_uniform(seed, exp[part[h]], grp[part[h]], uid[part[h]], step, 2) * p[part[h]])
-                    pending += len(h)
-                active[a[~hit]] = False
-                if pending >= _CHUNK_ROWS or not active.any():
-                    if pending:
-                        idx = np.concatenate(out_i)
-                        yield pd.DataFrame(
-                            {"experiment_id": exp[idx], "exp_group": grp[idx].astype(np.int32), "user_id": uid[idx],
-                             "value": val[idx], "trial": np.concatenate(out_t).astype(np.int32), "key": np.concatenate(out_k)}
-                        )
-                    out_i, out_t, out_k, pending = [], [], [], 0
 
     return run
 
 
-def _threshold(m: int) -> F.Column:
-    """Per-unit candidate probability: m plus a wide margin over the group size, capped at 1."""
-    margin = float(m) + 10.0 * math.sqrt(m) + 10.0
-    return F.least(F.lit(1.0), F.lit(margin) / F.col("n").cast("double"))
-
-
 def repeated_samples(pool: DataFrame, size: int, trials: int, seed: int) -> DataFrame:
-    """For each (experiment_id, exp_group) and trial 1..trials, min(size, n) distinct units drawn
-    uniformly without replacement from ``pool`` (experiment_id, exp_group, user_id, value).
-
-    Returns the drawn rows (experiment_id, exp_group, trial, user_id, value) for groups larger
-    than ``size``; groups of at most ``size`` units are whole in every trial and are returned by
-    ``whole_groups`` instead, so they are not copied once per trial.
+    """For each (experiment_id, exp_group) larger than ``size`` and each trial 1..trials, ``size``
+    distinct units drawn uniformly without replacement from ``pool``
+    (experiment_id, exp_group, user_id, value).
+
+    Units get a dense random index (``dense_index``); each trial draws ``size`` distinct indices
+    with NumPy seeded by (seed, experiment, group, trial), and an equi-join on the index fetches
+    the drawn units. Work is ``trials * size`` rows per group whatever the group's size, and the
+    draw of a trial never depends on partitioning. Returns
+    (experiment_id, exp_group, trial, user_id, value). Groups of at most ``size`` units are whole
+    in every trial and are handled by ``whole_groups`` instead of being copied per trial.
     """
-    sizes = pool.groupBy("experiment_id", "exp_group").agg(F.count(F.lit(1)).alias("n"))
-    big = pool.join(sizes.where(F.col("n") > size), ["experiment_id", "exp_group"]).withColumn("p", _threshold(size))
-    cands = big.select("experiment_id", "exp_group", "user_id", "value", "p").mapInPandas(
-        _candidate_batches(trials, seed), _SAMPLE_OUT
-    )
-    order = Window.partitionBy("experiment_id", "exp_group", "trial").orderBy("key", "user_id")
-    ranked = cands.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
-    drawn = ranked.groupBy("experiment_id", "exp_group", "trial").agg(F.count(F.lit(1)).alias("got"))
-    # Trials whose candidates fell short of the sample size: redraw them over the whole group.
-    all_trials = sizes.where(F.col("n") > size).select(
-        "experiment_id", "exp_group", F.explode(F.sequence(F.lit(1), F.lit(int(trials)))).alias("trial")
-    )
-    short = all_trials.join(drawn.where(F.col("got") >= size), ["experiment_id", "exp_group", "trial"], "left_anti")
-    redo = pool.join(short, ["experiment_id", "exp_group"]).withColumn(
-        "key", uniform(seed + 1, "experiment_id", "exp_group", "trial", "user_id")
+    indexed = dense_index(pool, seed).where(F.col("n") > size)
+    blocks = (
+        indexed.select("experiment_id", "exp_group", "n")
+        .distinct()
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit((trials - 1) // TRIALS_PER_TASK_ROW))).alias("block"))
     )
-    redo = redo.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
-    keep = ranked.join(short, ["experiment_id", "exp_group", "trial"], "left_anti")
-    cols = ["experiment_id", "exp_group", "trial", "user_id", "value"]
-    return keep.select(*cols).unionByName(redo.select(*cols))
+    blocks = blocks.repartition(max(1, min(1000, (trials // TRIALS_PER_TASK_ROW) * 4)))
+    draws = blocks.mapInPandas(_draw_batches(size, trials, seed), _DRAW_OUT)
+    joined = draws.join(indexed.drop("n"), ["experiment_id", "exp_group", "idx"])
+    return joined.select("experiment_id", "exp_group", "trial", "user_id", "value")
 
 
 def whole_groups(pool: DataFrame, size: int) -> DataFrame:
@@ -218,7 +196,7 @@ def ctr_pool(units: DataFrame) -> DataFrame:
 def fixed_size_user_sample(units: DataFrame, n: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, k) units per (experiment, group) drawn uniformly without replacement."""
     pool = ctr_pool(units)
-    drawn = repeated_samples(pool, n, 1, seed).drop("trial")
+    drawn = repeated_samples(pool, n, 1, seed)
     whole = whole_groups(pool, n)
     cols = ["experiment_id", "exp_group", "user_id", "value"]
     return drawn.select(*cols).unionByName(whole.select(*cols)).withColumnRenamed("value", "ctr")
