@@ -176,9 +176,16 @@ def app_daily_report(feed: DataFrame, messages: DataFrame, as_of: str | dt.date)
 
 def kpi_week_over_week(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The app report for every day from the first day plus 7 through the last day of the logs."""
+    first = (
+        feed.select(utc_date("time").alias("d"))
+        .unionByName(messages.select(utc_date("time").alias("d")))
+        .agg(F.min("d"))
+        .first()[0]
+    )
     wow = week_over_week(daily_kpis(feed, messages))
-    first = wow.agg(F.min("event_date").alias("first"))
-    return wow.join(F.broadcast(first), F.col("event_date") >= F.date_add("first", 7)).drop("first")
+    if first is None:
+        return wow
+    return wow.where(F.col("event_date") >= F.lit(first + dt.timedelta(days=7)))
 
 
 _UTC_DATE = "CAST(timezone('UTC', time) AS DATE)"

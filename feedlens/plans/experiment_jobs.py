@@ -10,9 +10,15 @@ from feedlens.operators import resampling as rs
 from feedlens.sources import read_experiments, read_feed
 
 
-def _units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _units(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Units of every experiment. With ``reuse`` they are checkpointed to the session's shared
+    checkpoint folder first, so jobs running several tests scan and de-duplicate the log once."""
     experiments = read_experiments(spark, data_dir)
-    return ex.experiment_units(read_feed(spark, data_dir), experiments), experiments
+    units = ex.experiment_units(read_feed(spark, data_dir), experiments)
+    if reuse:
+        storage.checkpoint_dir(spark)
+        units = units.checkpoint(eager=True)
+    return units, experiments
 
 
 def experiment_unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +74,12 @@ def user_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.experiment_scorecard(*_units(spark, data_dir))
+    return ex.experiment_scorecard(*_units(spark, data_dir, reuse=True))
 
 
 def ab_ctr_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CTR experiment report, stored as a table (replaced on every run) and returned."""
-    report = ex.ab_ctr_test_report(*_units(spark, data_dir))
+    report = ex.ab_ctr_test_report(*_units(spark, data_dir, reuse=True))
     path = f"{(out_dir or storage.output_dir(spark, data_dir)).rstrip('/')}/ab_ctr_test_report"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
