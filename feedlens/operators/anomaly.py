@@ -237,29 +237,51 @@ SELECT * FROM (UNPIVOT (SELECT ts, CAST(feed_users AS DOUBLE) AS feed_users, CAS
 ON feed_users, likes, views, ctr, message_users, messages_sent INTO NAME metric VALUE value)
 """
 
-IQR_BANDS_SQL = f"""
+_IQR_FULL_SQL = f"""
 WITH s AS ({_SERIES_SQL}),
 r AS (SELECT s.metric, s.ts, s.value, a.width, a.window_n,
-        count(s.value) OVER w AS n_prev,
+        count(s.value) OVER w AS n_prev, avg(s.value) OVER w AS m,
         quantile_cont(s.value, 0.25) OVER w AS q1, quantile_cont(s.value, 0.75) OVER w AS q3
       FROM s JOIN alert_rules a ON a.metric = s.metric AND a.method = 'iqr'
       WINDOW w AS (PARTITION BY s.metric ORDER BY s.ts ROWS BETWEEN a.window_n PRECEDING AND 1 PRECEDING))
-SELECT metric, ts, value,
+SELECT metric, ts, value, window_n, CASE WHEN n_prev = window_n THEN m END AS mean_prev,
        CASE WHEN n_prev = window_n THEN q1 - width * (q3 - q1) END AS low,
        CASE WHEN n_prev = window_n THEN q3 + width * (q3 - q1) END AS up,
        coalesce(n_prev = window_n AND (value < q1 - width * (q3 - q1) OR value > q3 + width * (q3 - q1)), false) AS is_alert
 FROM r
 """
 
-SIGMA_BANDS_SQL = f"""
+_SIGMA_FULL_SQL = f"""
 WITH s AS ({_SERIES_SQL}),
 r AS (SELECT s.metric, s.ts, s.value, a.width, a.window_n,
         count(s.value) OVER w AS n_prev, avg(s.value) OVER w AS m, stddev_samp(s.value) OVER w AS sd
       FROM s JOIN alert_rules a ON a.metric = s.metric AND a.method = 'sigma'
       WINDOW w AS (PARTITION BY s.metric ORDER BY s.ts ROWS BETWEEN a.window_n PRECEDING AND 1 PRECEDING))
-SELECT metric, ts, value,
+SELECT metric, ts, value, window_n, CASE WHEN n_prev = window_n THEN m END AS mean_prev,
        CASE WHEN n_prev = window_n THEN m - width * sd END AS low,
        CASE WHEN n_prev = window_n THEN m + width * sd END AS up,
        coalesce(n_prev = window_n AND (value < m - width * sd OR value > m + width * sd), false) AS is_alert
 FROM r
 """
+
+IQR_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({_IQR_FULL_SQL})"
+
+SIGMA_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({_SIGMA_FULL_SQL})"
+
+ALERT_HISTORY_SQL = f"""
+SELECT metric, ts, value, low, up,
+       CASE WHEN greatest(value, mean_prev) = 0 THEN NULL
+            ELSE 1 - least(value, mean_prev) / greatest(value, mean_prev) END AS deviation
+FROM (SELECT * FROM ({_IQR_FULL_SQL}) UNION ALL SELECT * FROM ({_SIGMA_FULL_SQL})) WHERE is_alert
+"""
+
+SMOOTHED_IQR_BANDS_SQL = f"""
+WITH b AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM ({_IQR_FULL_SQL})
+           WHERE low IS NOT NULL AND up IS NOT NULL)
+SELECT metric, ts, low, up,
+       avg(low) OVER (PARTITION BY metric, day ORDER BY ts
+                      ROWS BETWEEN window_n - 1 PRECEDING AND CURRENT ROW) AS low_smooth,
+       avg(up) OVER (PARTITION BY metric, day ORDER BY ts
+                     ROWS BETWEEN window_n // 2 PRECEDING AND (window_n - 1) // 2 FOLLOWING) AS up_smooth
+FROM b
+"""

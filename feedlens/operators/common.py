@@ -31,3 +31,24 @@ def is_like() -> Column:
 
 def is_view() -> Column:
     return F.col("action") == F.lit("view")
+
+
+SMALL_TABLE_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark a per-key lookup table (configuration, per-group totals) for a broadcast join.
+
+    Such tables have one row per experiment, group, rule or bin, but the rows they are joined to
+    share few keys, so a shuffle join would put a whole experiment or group in one task. The row
+    count is checked first; above ``max_rows`` the join is left to Spark (and its adaptive skew
+    handling) instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a table whose size is bounded by construction: one row per experiment, group,
+    rule or rank bin, all of which derive from size-checked configuration tables. Counting it
+    first would compute its whole input twice."""
+    return F.broadcast(df)

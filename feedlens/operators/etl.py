@@ -206,3 +206,14 @@ SELECT event_date, dimension, dimensions_value,
        CAST(sum(users_received) AS BIGINT) AS users_received, CAST(sum(users_sent) AS BIGINT) AS users_sent
 FROM p GROUP BY 1, 2, 3
 """
+
+USER_SLICES_DAILY_SQL_TEMPLATE = f"""
+SELECT * FROM ({USER_SLICES_SQL}) WHERE event_date = DATE '{{as_of}}' - 1
+"""
+
+DAILY_JOBS_ENTRY_SQL_TEMPLATE = f"""
+SELECT 'user_slices' AS job, DATE '{{as_of}}' - 1 AS report_date,
+       (SELECT count(*) FROM ({USER_SLICES_SQL}) WHERE event_date = DATE '{{as_of}}' - 1) AS rows
+UNION ALL SELECT 'feed_report', DATE '{{as_of}}' - 1, CAST(7 AS BIGINT)
+UNION ALL SELECT 'app_report', DATE '{{as_of}}' - 1, CAST(10 AS BIGINT)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.hashing import xxh64_bucket
 from feedlens.functions.stats import normal_pvalue, t_test_pvalue
 from feedlens.functions.timecols import in_utc_days, utc_date
-from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
+from feedlens.operators.common import bounded_broadcast, broadcast_if_small, distinct_rows, is_like, is_view, ratio
 
 N_BUCKETS = 75
 SMOOTHING_ALPHA = 0.5
@@ -52,7 +52,7 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     if span is not None and span["lo"] is not None:
         rows = feed.where(in_utc_days("time", span["lo"], span["hi"]))
     rows = distinct_rows(rows.where(F.col("exp_group").isNotNull())).withColumn("event_date", utc_date("time"))
-    joined = rows.join(experiment_days(experiments), ["event_date", "exp_group"])
+    joined = rows.join(broadcast_if_small(experiment_days(experiments)), ["event_date", "exp_group"])
     return (
         joined.groupBy("experiment_id", "exp_group", "user_id")
         .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
@@ -71,7 +71,7 @@ def group_ctr(units: DataFrame) -> DataFrame:
 
 def with_side(df: DataFrame, experiments: DataFrame) -> DataFrame:
     """Tag each row of an experiment's groups as side 'a' (group_a) or 'b' (group_b)."""
-    e = experiments.select("experiment_id", "group_a", "group_b")
+    e = broadcast_if_small(experiments.select("experiment_id", "group_a", "group_b"))
     side = F.when(F.col("exp_group") == F.col("group_a"), "a").when(F.col("exp_group") == F.col("group_b"), "b")
     return df.join(e, "experiment_id").withColumn("side", side).where(F.col("side").isNotNull()).drop("group_a", "group_b")
 
@@ -128,7 +128,7 @@ def mann_whitney_test(
     )
     levels = [i / bins for i in range(1, bins)]
     edges = counts.groupBy(*keys).agg(F.percentile_approx("v", levels, 10 * bins).alias("edges"))
-    counts = counts.join(edges, keys).withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("v")))).drop("edges")
+    counts = counts.join(bounded_broadcast(edges), keys).withColumn("bin", F.size(F.filter("edges", lambda e: e < F.col("v")))).drop("edges")
     counts = counts.withColumn("c", F.col("ca") + F.col("cb"))
     below = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -138,7 +138,7 @@ def mann_whitney_test(
         .drop("bin_n")
     )
     within = Window.partitionBy(*keys, "bin").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.join(offsets, [*keys, "bin"]).withColumn(
+    ranked = counts.join(bounded_broadcast(offsets), [*keys, "bin"]).withColumn(
         "less", F.col("offset") + F.coalesce(F.sum("c").over(within), F.lit(0.0))
     )
     ranked = ranked.withColumn("midrank", F.col("less") + (F.col("c") + 1.0) / 2.0)
@@ -207,7 +207,7 @@ def bucket_mann_whitney_test(units: DataFrame, experiments: DataFrame, buckets:
 def smoothed_ctr(units: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """(likes + alpha*g) / (views + alpha), g the pooled CTR of the unit's own group."""
     g = group_ctr(units).select("experiment_id", "exp_group", F.col("pooled_ctr").alias("g"))
-    out = units.join(g, ["experiment_id", "exp_group"], "left")
+    out = units.join(bounded_broadcast(g), ["experiment_id", "exp_group"], "left")
     return out.select(
         "experiment_id",
         "exp_group",
@@ -236,7 +236,7 @@ def linearized_likes(units: DataFrame, experiments: DataFrame) -> DataFrame:
         .select("experiment_id", F.col("pooled_ctr").alias("g_c"))
     )
     scoped = units.join(experiments.where(F.col("control_group").isNotNull()).select("experiment_id"), "experiment_id", "left_semi")
-    out = scoped.join(control, "experiment_id", "left")
+    out = scoped.join(bounded_broadcast(control), "experiment_id", "left")
     return out.select(
         "experiment_id",
         "exp_group",
@@ -274,7 +274,7 @@ def ctr_histogram(units: DataFrame, experiments: DataFrame, bins: int = 20) -> D
     raw = F.floor((F.col("ctr") - F.col("lo")) / F.col("w")).cast("int")
     edge_lo = F.col("lo") + F.col("i") * F.col("w")
     edge_hi = F.col("lo") + (F.col("i") + 1) * F.col("w")
-    binned = vals.join(rng, "experiment_id").withColumn("w", width).withColumn("i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    binned = vals.join(bounded_broadcast(rng), "experiment_id").withColumn("w", width).withColumn("i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
     binned = binned.withColumn("i", F.when(F.col("ctr") < edge_lo, F.col("i") - 1).when(F.col("ctr") >= edge_hi, F.col("i") + 1).otherwise(F.col("i")))
     binned = binned.withColumn(
         "bin", F.when(F.col("w") == 0, F.lit(0)).otherwise(F.least(F.greatest(F.col("i"), F.lit(0)), F.lit(bins - 1)))

@@ -204,3 +204,52 @@ SELECT days.event_date, coalesce(dau, 0) AS dau, coalesce(likes, 0) AS likes, co
        days.event_date = DATE '{{as_of}}' - 1 AS is_report_day
 FROM days LEFT JOIN r USING (event_date)
 """
+
+_KPI_NAMES = ", ".join(KPIS)
+
+KPI_WEEK_OVER_WEEK_SQL = f"""
+WITH act AS (
+  SELECT {_UTC_DATE} AS d, user_id, 'feed' AS p, source FROM feed_actions
+  UNION ALL SELECT {_UTC_DATE}, user_id, 'messenger', source FROM message_actions),
+bounds AS (SELECT min(d) AS lo, max(d) AS hi FROM act),
+grid AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds),
+u AS (SELECT d, count(DISTINCT user_id) AS dau_all,
+             count(DISTINCT user_id) FILTER (WHERE p = 'feed') AS dau_feed,
+             count(DISTINCT user_id) FILTER (WHERE p = 'messenger') AS dau_messenger,
+             count(DISTINCT user_id) FILTER (WHERE source = 'ads') AS dau_ads,
+             count(DISTINCT user_id) FILTER (WHERE source = 'organic') AS dau_organic
+      FROM act GROUP BY d),
+fc AS (SELECT {_UTC_DATE} AS d, count(*) AS feed_actions, count(*) FILTER (WHERE action = 'like') AS likes,
+              count(*) FILTER (WHERE action = 'view') AS views
+       FROM (SELECT DISTINCT * FROM feed_actions) GROUP BY 1),
+mc AS (SELECT {_UTC_DATE} AS d, count(*) AS messages_sent
+       FROM (SELECT DISTINCT * FROM message_actions) WHERE receiver_id IS NOT NULL GROUP BY 1),
+fs AS (SELECT user_id, 'feed' AS p, min({_UTC_DATE}) AS d FROM feed_actions GROUP BY 1
+       UNION ALL SELECT user_id, 'messenger', min({_UTC_DATE}) FROM message_actions GROUP BY 1),
+nu AS (SELECT d, count(*) FILTER (WHERE p = 'feed') AS new_users_feed,
+              count(*) FILTER (WHERE p = 'messenger') AS new_users_messenger FROM fs GROUP BY d),
+k AS (
+  SELECT grid.d AS event_date,
+         CAST(coalesce(dau_all, 0) AS DOUBLE) AS dau_all, CAST(coalesce(dau_feed, 0) AS DOUBLE) AS dau_feed,
+         CAST(coalesce(dau_messenger, 0) AS DOUBLE) AS dau_messenger, CAST(coalesce(dau_ads, 0) AS DOUBLE) AS dau_ads,
+         CAST(coalesce(dau_organic, 0) AS DOUBLE) AS dau_organic,
+         CAST(coalesce(feed_actions, 0) AS DOUBLE) AS feed_actions,
+         CAST(coalesce(messages_sent, 0) AS DOUBLE) AS messages_sent,
+         CAST(coalesce(new_users_feed, 0) AS DOUBLE) AS new_users_feed,
+         CAST(coalesce(new_users_messenger, 0) AS DOUBLE) AS new_users_messenger,
+         CASE WHEN coalesce(views, 0) = 0 THEN NULL ELSE likes / views END AS ctr
+  FROM grid LEFT JOIN u USING (d) LEFT JOIN fc USING (d) LEFT JOIN mc USING (d) LEFT JOIN nu USING (d)),
+l AS (SELECT event_date, kpi, value FROM k UNPIVOT INCLUDE NULLS (value FOR kpi IN ({_KPI_NAMES})))
+SELECT a.event_date, a.kpi, a.value, b.value AS value_week_ago,
+       CASE WHEN a.value IS NULL OR b.value IS NULL OR b.value = 0 THEN NULL
+            ELSE (a.value - b.value) / b.value * 100 END AS change_pct,
+       CASE WHEN a.value IS NULL OR b.value IS NULL OR b.value = 0 THEN NULL
+            WHEN a.value > b.value THEN 'growth' WHEN a.value < b.value THEN 'decline' ELSE 'no change' END AS trend
+FROM l a LEFT JOIN l b ON b.kpi = a.kpi AND b.event_date = a.event_date - 7
+WHERE a.event_date >= (SELECT lo FROM bounds) + 7
+"""
+
+APP_DAILY_REPORT_SQL_TEMPLATE = f"""
+SELECT kpi, value, value_week_ago, change_pct, trend FROM ({KPI_WEEK_OVER_WEEK_SQL})
+WHERE event_date = DATE '{{as_of}}' - 1
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.hashing import uniform
 from feedlens.functions.stats import t_test_pvalue
+from feedlens.operators.common import bounded_broadcast
 from feedlens.operators.experiments import group_ctr, welch_test, with_side
 
 DEFAULT_SEED = 20250301
@@ -118,7 +119,7 @@ def dense_index(pool: DataFrame, seed: int) -> DataFrame:
     keyed = pool.withColumn("u", uniform(seed, "experiment_id", "exp_group", "user_id"))
     sizes = keyed.groupBy("experiment_id", "exp_group").agg(F.count(F.lit(1)).alias("n"))
     bins = F.greatest(F.lit(1), F.ceil(F.col("n") / UNITS_PER_BIN)).cast("long")
-    keyed = keyed.join(sizes, ["experiment_id", "exp_group"]).withColumn("bin", F.floor(F.col("u") * bins).cast("long"))
+    keyed = keyed.join(bounded_broadcast(sizes), ["experiment_id", "exp_group"]).withColumn("bin", F.floor(F.col("u") * bins).cast("long"))
     group = ["experiment_id", "exp_group"]
     before = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -129,7 +130,7 @@ def dense_index(pool: DataFrame, seed: int) -> DataFrame:
     )
     within = Window.partitionBy(*group, "bin").orderBy("u", "user_id")
     return (
-        keyed.join(offsets, [*group, "bin"])
+        keyed.join(bounded_broadcast(offsets), [*group, "bin"])
         .withColumn("idx", F.col("offset") + F.row_number().over(within) - 1)
         .select(*group, "n", "idx", "user_id", "value")
     )
@@ -186,7 +187,7 @@ def repeated_samples(pool: DataFrame, size: int, trials: int, seed: int) -> Data
 
 def whole_groups(pool: DataFrame, size: int) -> DataFrame:
     sizes = pool.groupBy("experiment_id", "exp_group").agg(F.count(F.lit(1)).alias("n"))
-    return pool.join(sizes.where(F.col("n") <= size), ["experiment_id", "exp_group"]).drop("n")
+    return pool.join(bounded_broadcast(sizes.where(F.col("n") <= size)), ["experiment_id", "exp_group"]).drop("n")
 
 
 def ctr_pool(units: DataFrame) -> DataFrame:

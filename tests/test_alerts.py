@@ -79,3 +79,11 @@ def test_alert_check_uses_window_and_latest_bucket(spark, sf001, tmp_path):
             assert r["ts"] >= dt.datetime(2025, 5, 11, 11, 0)
     hist = alert_jobs.alert_history(spark, sf001)
     assert hist.where(F.col("deviation") > 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_alert_history_and_smoothing_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    assert_same(alert_jobs.alert_history(spark, path), con, an.ALERT_HISTORY_SQL)
+    assert_same(alert_jobs.smoothed_iqr_bands(spark, path), con, an.SMOOTHED_IQR_BANDS_SQL)

@@ -117,3 +117,18 @@ def test_upsert_order_and_repeat(spark, sf001, tmp_path):
     con.sql(f"CREATE TABLE m AS SELECT * FROM message_actions WHERE {where}")
     sql = dim.USER_DIMENSION_SQL.replace("FROM feed_actions", "FROM f").replace("FROM message_actions", "FROM m")
     assert_same(dim.finish(spark.read.parquet(p1)), con, sql)
+
+
+def test_weekly_kpis_and_app_report_match_sql(spark, odd, tmp_path):
+    con = duck(odd)
+    assert_same(daily.kpi_week_over_week(spark, odd), con, rep.KPI_WEEK_OVER_WEEK_SQL)
+    got = daily.app_daily_report(spark, odd, "2025-05-12", out_dir=str(tmp_path))
+    assert_same(got, con, rep.APP_DAILY_REPORT_SQL_TEMPLATE.format(as_of="2025-05-12"))
+
+
+def test_daily_etl_and_entry_match_sql(spark, sf001, tmp_path):
+    con = duck(sf001)
+    got = daily.user_slices_daily_etl(spark, sf001, "2025-05-12", out_dir=str(tmp_path))
+    assert_same(got, con, etl.USER_SLICES_DAILY_SQL_TEMPLATE.format(as_of="2025-05-12"))
+    runs = daily.daily_jobs_entry(spark, sf001, "2025-05-12", out_dir=str(tmp_path))
+    assert_same(runs, con, etl.DAILY_JOBS_ENTRY_SQL_TEMPLATE.format(as_of="2025-05-12"))
