@@ -136,6 +136,22 @@ def dense_index(pool: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def distinct_draws(rng: np.random.Generator, n: int, m: int) -> np.ndarray:
+    """m distinct integers from [0, n), uniformly without replacement, in O(m log m).
+
+    Sequential draws that skip repeats give a uniform sample without replacement; they are made
+    in vectorised rounds. When m is over half of n a partial permutation is cheaper.
+    """
+    if 2 * m >= n:
+        return rng.permutation(n)[:m]
+    out = np.empty(0, dtype=np.int64)
+    while len(out) < m:
+        cat = np.concatenate([out, rng.integers(0, n, size=2 * (m - len(out)) + 16)])
+        _, first = np.unique(cat, return_index=True)
+        out = cat[np.sort(first)]
+    return out[:m]
+
+
 def _draw_batches(size: int, trials: int, seed: int):
     """mapInPandas body: for each (group, block of trials), ``size`` distinct indices per trial."""
 
@@ -148,7 +164,7 @@ def _draw_batches(size: int, trials: int, seed: int):
                 idx = np.empty((len(ts), size), dtype=np.int64)
                 for i, t in enumerate(ts):
                     rng = np.random.default_rng([seed, int(exp) & 0xFFFFFFFF, int(grp) & 0xFFFFFFFF, int(t)])
-                    idx[i] = rng.choice(int(n), size=size, replace=False)
+                    idx[i] = distinct_draws(rng, int(n), size)
                 yield pd.DataFrame(
                     {
                         "experiment_id": np.full(idx.size, exp, dtype=np.int64),
@@ -174,14 +190,14 @@ def repeated_samples(pool: DataFrame, size: int, trials: int, seed: int) -> Data
     in every trial and are handled by ``whole_groups`` instead of being copied per trial.
     """
     indexed = dense_index(pool, seed).where(F.col("n") > size)
-    blocks = (
-        indexed.select("experiment_id", "exp_group", "n")
-        .distinct()
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit((trials - 1) // TRIALS_PER_TASK_ROW))).alias("block"))
-    )
+    sizes = pool.groupBy("experiment_id", "exp_group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size)
+    blocks = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit((trials - 1) // TRIALS_PER_TASK_ROW))).alias("block"))
     blocks = blocks.repartition(max(1, min(1000, (trials // TRIALS_PER_TASK_ROW) * 4)))
     draws = blocks.mapInPandas(_draw_batches(size, trials, seed), _DRAW_OUT)
-    joined = draws.join(indexed.drop("n"), ["experiment_id", "exp_group", "idx"])
+    # Spark sizes the draws by their tiny input and would broadcast them, but they hold
+    # trials * size rows per group: both sides are shuffled on the index and the units side,
+    # one row per unit, is the hash-table side.
+    joined = draws.join(indexed.drop("n").hint("shuffle_hash"), ["experiment_id", "exp_group", "idx"])
     return joined.select("experiment_id", "exp_group", "trial", "user_id", "value")
 
 

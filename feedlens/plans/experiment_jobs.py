@@ -90,7 +90,7 @@ def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, replicates: int =
 
 
 def bootstrap_ctr_interval(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = rs.DEFAULT_SEED) -> DataFrame:
-    return rs.bootstrap_ctr_interval(*_units(spark, data_dir), replicates, seed)
+    return rs.bootstrap_ctr_interval(*_units(spark, data_dir, reuse=True), replicates, seed)
 
 
 def bootstrap_ctr_ttest_legacy(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = rs.DEFAULT_SEED) -> DataFrame:
@@ -98,13 +98,13 @@ def bootstrap_ctr_ttest_legacy(spark: SparkSession, data_dir: str, replicates: i
 
 
 def fixed_size_user_sample(spark: SparkSession, data_dir: str, n: int = 500, seed: int = rs.DEFAULT_SEED) -> DataFrame:
-    return rs.fixed_size_user_sample(_units(spark, data_dir)[0], n, seed)
+    return rs.fixed_size_user_sample(_units(spark, data_dir, reuse=True)[0], n, seed)
 
 
 def aa_trial_pvalues(
     spark: SparkSession, data_dir: str, trials: int = 10000, size: int = 500, seed: int = rs.DEFAULT_SEED
 ) -> DataFrame:
-    return rs.aa_trial_pvalues(*_units(spark, data_dir), trials, size, seed)
+    return rs.aa_trial_pvalues(*_units(spark, data_dir, reuse=True), trials, size, seed)
 
 
 def aa_split_check(spark: SparkSession, data_dir: str, trials: int = 10000, size: int = 500, seed: int = rs.DEFAULT_SEED) -> DataFrame:

@@ -230,3 +230,18 @@ def test_aa_trials_sampled(units_odd):
     assert sum(r["trials"] for r in hist) == len(ps)
     check = rs.aa_split_check(pv).collect()
     assert all(r["trials"] == 300 for r in check)
+
+
+def test_distinct_draws_are_uniform_subsets():
+    rng = np.random.default_rng(9)
+    counts = {}
+    for _ in range(30000):
+        d = rs.distinct_draws(rng, 6, 2)
+        assert len(set(d.tolist())) == 2
+        key = tuple(sorted(d.tolist()))
+        counts[key] = counts.get(key, 0) + 1
+    assert len(counts) == 15
+    shares = np.array(list(counts.values())) / 30000
+    assert np.abs(shares - 1 / 15).max() < 0.01
+    big = rs.distinct_draws(rng, 10**9, 500)
+    assert len(set(big.tolist())) == 500 and big.min() >= 0 and big.max() < 10**9
