@@ -332,3 +332,37 @@ NEW_USERS_DAILY_SQL = f"""
 SELECT product, first_date AS event_date, count(*) AS new_users
 FROM ({USER_FIRST_SEEN_SQL}) GROUP BY 1, 2
 """
+
+
+def _grain_sql(grain: str, unit: str, step: str) -> str:
+    return f"""
+SELECT '{grain}' AS grain, g.ts,
+       CAST(coalesce(e.actions, 0) AS DOUBLE) AS actions, CAST(coalesce(e.likes, 0) AS DOUBLE) AS likes,
+       CAST(coalesce(e.views, 0) AS DOUBLE) AS views, CAST(coalesce(e.feed_users, 0) AS DOUBLE) AS feed_users,
+       CAST(coalesce(e.active_posts, 0) AS DOUBLE) AS active_posts, e.ctr
+FROM (SELECT unnest(generate_series(min(date_trunc('{unit}', t)), max(date_trunc('{unit}', t)), INTERVAL {step})) AS ts FROM f) g
+LEFT JOIN (
+  SELECT date_trunc('{unit}', t) AS ts, count(DISTINCT user_id) AS feed_users,
+         count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'view') AS views,
+         count(*) FILTER (WHERE action IN ('like', 'view')) AS actions,
+         CASE WHEN count(*) FILTER (WHERE action = 'view') = 0 THEN NULL
+              ELSE count(*) FILTER (WHERE action = 'like') / count(*) FILTER (WHERE action = 'view') END AS ctr,
+         count(DISTINCT post_id) AS active_posts
+  FROM f GROUP BY 1) e USING (ts)
+"""
+
+
+METRIC_SERIES_LONG_SQL = f"""
+WITH f AS (SELECT DISTINCT *, timezone('UTC', time) AS t FROM feed_actions),
+w AS ({_grain_sql("day", "day", "1 DAY")} UNION ALL {_grain_sql("hour", "hour", "1 HOUR")})
+SELECT grain, metric, timezone('UTC', ts) AS ts, value
+FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN (actions, likes, views, feed_users, active_posts, ctr))
+"""
+
+METRIC_STANDARDIZE_SQL = f"""
+WITH s AS ({METRIC_SERIES_LONG_SQL}),
+m AS (SELECT grain, metric, avg(value) AS mean, stddev_samp(value) AS sd FROM s GROUP BY 1, 2)
+SELECT s.grain, s.metric, s.ts, s.value, m.mean, m.sd,
+       CASE WHEN s.value IS NULL OR m.sd IS NULL OR m.sd = 0 THEN NULL ELSE (s.value - m.mean) / m.sd END AS z
+FROM s JOIN m USING (grain, metric)
+"""

@@ -402,3 +402,24 @@ FROM u JOIN experiments e USING (experiment_id)
 LEFT JOIN g c ON c.experiment_id = e.experiment_id AND c.exp_group = e.control_group
 WHERE e.control_group IS NOT NULL
 """
+
+CTR_HISTOGRAM_SQL = f"""
+WITH u AS ({EXPERIMENT_UNIT_METRICS_SQL}),
+v AS (SELECT u.experiment_id, u.exp_group, u.ctr FROM u JOIN experiments e USING (experiment_id)
+      WHERE u.ctr IS NOT NULL AND u.exp_group IN (e.group_a, e.group_b)),
+r AS (SELECT experiment_id, min(ctr) AS lo, max(ctr) AS hi, (max(ctr) - min(ctr)) / 20 AS w FROM v GROUP BY 1),
+b0 AS (SELECT v.*, r.lo, r.w, least(greatest(CAST(floor((v.ctr - r.lo) / nullif(r.w, 0)) AS INTEGER), 0), 19) AS i
+       FROM v JOIN r USING (experiment_id)),
+b AS (SELECT experiment_id, exp_group,
+             CASE WHEN w = 0 THEN 0 ELSE least(greatest(
+               CASE WHEN ctr < lo + i * w THEN i - 1 WHEN ctr >= lo + (i + 1) * w THEN i + 1 ELSE i END, 0), 19) END AS bin
+      FROM b0),
+c AS (SELECT experiment_id, exp_group, bin, count(*) AS users FROM b GROUP BY ALL),
+grid AS (SELECT r.experiment_id, g.exp_group, CAST(k.bin AS INTEGER) AS bin, r.lo, r.w
+         FROM r JOIN experiments e USING (experiment_id)
+         CROSS JOIN (SELECT unnest([e.group_a, e.group_b]) AS exp_group) g
+         CROSS JOIN (SELECT unnest(range(0, 20)) AS bin) k)
+SELECT DISTINCT grid.experiment_id, grid.exp_group, grid.bin, lo + bin * w AS bin_low, lo + (bin + 1) * w AS bin_high,
+       coalesce(c.users, 0) AS users
+FROM grid LEFT JOIN c USING (experiment_id, exp_group, bin)
+"""

@@ -284,3 +284,16 @@ def peak_summary(forecast: DataFrame) -> DataFrame:
     return forecast.groupBy(utc_date("ts").alias("forecast_date")).agg(
         F.max("prediction").alias("peak_prediction"), F.max("upper").alias("peak_upper"), F.avg("trend").alias("mean_trend")
     )
+
+
+BACKTEST_FOLDS_SQL = """
+WITH f AS (SELECT DISTINCT *, timezone('UTC', time) AS t FROM feed_actions),
+g AS (SELECT unnest(generate_series(min(date_trunc('hour', t)), max(date_trunc('hour', t)), INTERVAL 1 HOUR)) AS ts FROM f),
+c AS (SELECT date_trunc('hour', t) AS ts, count(*) AS n FROM f GROUP BY 1),
+s AS (SELECT g.ts, CAST(coalesce(c.n, 0) AS DOUBLE) AS value, row_number() OVER (ORDER BY g.ts) - 1 AS idx
+      FROM g LEFT JOIN c USING (ts)),
+k AS (SELECT unnest(range(0, CAST((SELECT count(*) FROM s) - 576 AS BIGINT) // 96 + 1)) AS fold)
+SELECT CAST(k.fold AS INTEGER) AS fold, timezone('UTC', s.ts) AS ts,
+       CASE WHEN s.idx < k.fold * 96 + 480 THEN 'train' ELSE 'test' END AS role, s.value
+FROM k JOIN s ON s.idx BETWEEN k.fold * 96 AND k.fold * 96 + 575
+"""

@@ -43,3 +43,11 @@ def test_series_grid_and_standardize(spark, sf001):
     stats = z.groupBy("grain", "metric").agg({"z": "avg"}).collect()
     for r in stats:
         assert abs(r[2]) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_series_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    assert_same(metrics.metric_series_long(spark, path), con, eng.METRIC_SERIES_LONG_SQL)
+    assert_same(metrics.metric_standardize(spark, path), con, eng.METRIC_STANDARDIZE_SQL)

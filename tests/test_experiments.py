@@ -245,3 +245,11 @@ def test_distinct_draws_are_uniform_subsets():
     assert np.abs(shares - 1 / 15).max() < 0.01
     big = rs.distinct_draws(rng, 10**9, 500)
     assert len(set(big.tolist())) == 500 and big.min() >= 0 and big.max() < 10**9
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_histogram_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    e = read_experiments(spark, path)
+    u = ex.experiment_units(read_feed(spark, path), e)
+    assert_same(ex.ctr_histogram(u, e), duck(path), ex.CTR_HISTOGRAM_SQL)

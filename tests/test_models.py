@@ -106,3 +106,10 @@ def test_campaign_jobs(spark, sf001):
     assert set(lt["window_id"]) == {4, 5, 6}
     seg = model_jobs.segment_campaign_impact(spark, sf001).toPandas()
     assert len(seg) == 6 * 3
+
+
+def test_backtest_folds_match_sql(spark, odd):
+    from compare import assert_same
+    from conftest import duck
+
+    assert_same(model_jobs.backtest_folds(spark, odd), duck(odd), fc.BACKTEST_FOLDS_SQL)
