@@ -204,6 +204,21 @@ def alert_check(feed: DataFrame, messages: DataFrame, rules: DataFrame, as_of: s
     )
 
 
+def alert_messages(check: DataFrame) -> DataFrame:
+    """The notification text of each alerting metric: current value and deviation from the mean."""
+    return check.where(F.col("is_alert")).select(
+        "metric",
+        "ts",
+        F.format_string(
+            "Metric %s at %s:\ncurrent value = %.2f\ndeviation from the mean %.2f%%",
+            "metric",
+            clock_label("ts"),
+            "value",
+            F.col("deviation") * 100.0,
+        ).alias("text"),
+    )
+
+
 _BUCKET = "timezone('UTC', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)))"
 
 MONITOR_METRICS_SQL = f"""

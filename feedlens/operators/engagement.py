@@ -92,7 +92,7 @@ def active_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m).distinct()
 
 
-def _user_day_flags(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def user_day_flags(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per (event_date, user_id) with product and source flags."""
     return active_user_days(feed, messages).groupBy("event_date", "user_id").agg(
         F.max((F.col("product") == "feed").cast("int")).alias("in_feed"),
@@ -105,7 +105,7 @@ def _user_day_flags(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def dau_by_product(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily feed actors and message senders side by side; a product absent that day gives 0."""
     return (
-        _user_day_flags(feed, messages)
+        user_day_flags(feed, messages)
         .groupBy("event_date")
         .agg(
             F.sum("in_feed").cast("long").alias("feed_users"),
@@ -116,7 +116,7 @@ def dau_by_product(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def dau_combined(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily active users across both products, each counted once, with the overlap."""
-    flags = _user_day_flags(feed, messages)
+    flags = user_day_flags(feed, messages)
     return flags.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count_if((F.col("in_feed") == 1) & (F.col("in_messenger") == 0)).alias("feed_only"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timecols import in_utc_days, to_date, utc_date
 from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
-from feedlens.operators.engagement import _user_day_flags, new_users_daily
+from feedlens.operators.engagement import user_day_flags, new_users_daily
 
 KPIS = [
     "dau_all",
@@ -82,7 +82,7 @@ def daily_kpis(
     feed_d = feed.where(in_days)
     msgs_d = messages.where(in_days)
     users = (
-        _user_day_flags(feed_d, msgs_d)
+        user_day_flags(feed_d, msgs_d)
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("dau_all"),
@@ -253,3 +253,46 @@ APP_DAILY_REPORT_SQL_TEMPLATE = f"""
 SELECT kpi, value, value_week_ago, change_pct, trend FROM ({KPI_WEEK_OVER_WEEK_SQL})
 WHERE event_date = DATE '{{as_of}}' - 1
 """
+
+
+def change_text(change_pct: Column, trend: Column) -> Column:
+    """Human-readable weekly change: direction and percent with 2 decimals."""
+    return (
+        F.when(trend == "growth", F.format_string("growth %.2f %% on the previous week", change_pct))
+        .when(trend == "decline", F.format_string("decline %.2f %% on the previous week", change_pct))
+        .when(trend == "no change", F.lit("no change on the previous week"))
+        .otherwise(F.lit("no comparison with the previous week"))
+    )
+
+
+def report_messages(feed_report: DataFrame, app_report: DataFrame) -> DataFrame:
+    """The text the morning reports send: one feed summary and one line per app KPI.
+
+    Numbers are rounded for display only (CTR to 3 places in the feed summary, 4 in the app
+    report); the stored reports keep full precision.
+    """
+    day = feed_report.where(F.col("is_report_day"))
+    feed_text = day.select(
+        F.lit("feed_report").alias("report"),
+        F.lit(1).alias("line"),
+        F.format_string(
+            "Feed metrics for %s\nDAU: %d\nCTR: %s\nLikes: %d\nViews: %d",
+            F.date_format("event_date", "yyyy-MM-dd"),
+            "dau",
+            F.coalesce(F.format_string("%.3f", "ctr"), F.lit("n/a")),
+            "likes",
+            "views",
+        ).alias("text"),
+    )
+    order = F.array_position(F.array(*[F.lit(k) for k in KPIS]), F.col("kpi")).cast("int")
+    value = F.when(F.col("kpi") == "ctr", F.format_string("%.4f", "value")).otherwise(
+        F.format_string("%.0f", "value")
+    )
+    app_text = app_report.select(
+        F.lit("app_report").alias("report"),
+        order.alias("line"),
+        F.format_string("%s: %s, %s", "kpi", F.coalesce(value, F.lit("n/a")), change_text(F.col("change_pct"), F.col("trend"))).alias(
+            "text"
+        ),
+    )
+    return feed_text.unionByName(app_text)

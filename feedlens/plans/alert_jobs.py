@@ -54,3 +54,9 @@ def alert_check(
     path = f"{(out_dir or storage.output_dir(spark, data_dir)).rstrip('/')}/alert_records"
     storage.replace_partitions(records, path, ["checked_at"])
     return result
+
+
+def alert_messages(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DEFAULT_CHECK_TIME) -> DataFrame:
+    """Notification texts of the alert check at ``as_of``."""
+    check = an.alert_check(read_feed(spark, data_dir), read_messages(spark, data_dir), read_alert_rules(spark, data_dir), as_of)
+    return an.alert_messages(check)

@@ -212,3 +212,10 @@ def user_dimension_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str
     for day in days:
         upsert_user_dimension_day(spark, feed, messages, day, path)
     return dim.finish(spark.read.parquet(path))
+
+
+def report_messages(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Texts of both morning reports for ``as_of`` (feed summary, one line per app KPI)."""
+    as_of = to_date(as_of)
+    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    return reports.report_messages(reports.feed_daily_report(feed, as_of), reports.app_daily_report(feed, messages, as_of))

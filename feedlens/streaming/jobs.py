@@ -18,7 +18,7 @@ from feedlens import storage
 from feedlens.operators import anomaly as an
 from feedlens.operators import etl
 from feedlens.operators.common import distinct_rows, is_like, is_view
-from feedlens.operators.engagement import _user_day_flags
+from feedlens.operators.engagement import user_day_flags
 from feedlens.operators.ingest import clean_feed, clean_messages
 from feedlens.functions.timecols import utc_date
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules
@@ -97,7 +97,8 @@ def stream_ingest_message_actions(spark: SparkSession, data_dir: str, out_dir: s
 Updater = Callable[[SparkSession, str, list], None]
 
 
-def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=None):
+def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=None, after=None):
+    """Stored distinct rows of both logs, pruned to date partitions by ``dates``, ``upto``, ``after``."""
     feed_path, msg_path = f"{out}/feed_rows", f"{out}/message_rows"
     feed = storage.read_table(spark, feed_path, STORED_FEED_SCHEMA) if storage.path_exists(spark, feed_path) else spark.createDataFrame([], STORED_FEED_SCHEMA)
     msgs = storage.read_table(spark, msg_path, STORED_MESSAGE_SCHEMA) if storage.path_exists(spark, msg_path) else spark.createDataFrame([], STORED_MESSAGE_SCHEMA)
@@ -105,6 +106,8 @@ def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=
         feed, msgs = feed.where(F.col("event_date").isin(dates)), msgs.where(F.col("event_date").isin(dates))
     if upto is not None:
         feed, msgs = feed.where(F.col("event_date") <= F.lit(upto)), msgs.where(F.col("event_date") <= F.lit(upto))
+    if after is not None:
+        feed, msgs = feed.where(F.col("event_date") > F.lit(after)), msgs.where(F.col("event_date") > F.lit(after))
     return feed.drop("event_date"), msgs.drop("event_date")
 
 
@@ -134,7 +137,7 @@ def _make_alert_updater(rules: DataFrame) -> Updater:
 def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
     """Recompute users and action counts of the touched dates and replace those partitions."""
     feed, msgs = _stored_rows(spark, out, dates)
-    users = _user_day_flags(feed, msgs).groupBy("event_date").agg(
+    users = user_day_flags(feed, msgs).groupBy("event_date").agg(
         F.sum("in_feed").cast("long").alias("feed_users"), F.sum("in_messenger").cast("long").alias("messenger_users")
     )
     f = distinct_rows(feed).groupBy(utc_date("time").alias("event_date")).agg(
@@ -156,8 +159,8 @@ def update_slices(spark: SparkSession, out: str, dates: list, batch_users: DataF
     """Recompute the slices of the touched dates (and later dates of the batch's users)."""
     affected = set(dates)
     if batch_users is not None and dates:
-        feed, msgs = _stored_rows(spark, out)
         first = min(dates)
+        feed, msgs = _stored_rows(spark, out, after=first)
         active = (
             feed.select("user_id", "time")
             .unionByName(msgs.select("user_id", "time"))

@@ -87,3 +87,17 @@ def test_alert_history_and_smoothing_match_sql(spark, request, folder):
     con = duck(path)
     assert_same(alert_jobs.alert_history(spark, path), con, an.ALERT_HISTORY_SQL)
     assert_same(alert_jobs.smoothed_iqr_bands(spark, path), con, an.SMOOTHED_IQR_BANDS_SQL)
+
+
+def test_alert_messages(spark, sf001):
+    check = an.alert_check(
+        alert_jobs.read_feed(spark, sf001), alert_jobs.read_messages(spark, sf001), alert_jobs.read_alert_rules(spark, sf001),
+        "2025-05-11 12:07:00",
+    )
+    rows = {r["metric"]: r for r in check.collect()}
+    msgs = an.alert_messages(check).collect()
+    assert len(msgs) == sum(1 for r in rows.values() if r["is_alert"])
+    for m in msgs:
+        r = rows[m["metric"]]
+        assert f"current value = {r['value']:.2f}" in m["text"]
+        assert m["text"].startswith(f"Metric {m['metric']} at ")

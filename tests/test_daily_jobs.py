@@ -132,3 +132,12 @@ def test_daily_etl_and_entry_match_sql(spark, sf001, tmp_path):
     assert_same(got, con, etl.USER_SLICES_DAILY_SQL_TEMPLATE.format(as_of="2025-05-12"))
     runs = daily.daily_jobs_entry(spark, sf001, "2025-05-12", out_dir=str(tmp_path))
     assert_same(runs, con, etl.DAILY_JOBS_ENTRY_SQL_TEMPLATE.format(as_of="2025-05-12"))
+
+
+def test_report_messages(spark, odd):
+    rows = daily.report_messages(spark, odd, "2025-05-12").collect()
+    feed = [r for r in rows if r["report"] == "feed_report"]
+    app = sorted((r for r in rows if r["report"] == "app_report"), key=lambda r: r["line"])
+    assert len(feed) == 1 and feed[0]["text"].startswith("Feed metrics for 2025-05-11\nDAU: ")
+    assert [r["line"] for r in app] == list(range(1, 11))
+    assert app[0]["text"].startswith("dau_all: ")
