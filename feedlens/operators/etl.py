@@ -105,6 +105,12 @@ def user_activity_daily(
         "event_date", "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]]
     )
 
+    if dates and len(set(dates)) == 1:
+        # One day (the nightly run): the latest attributes up to its end are one aggregate per
+        # user over the history, joined to that day's facts; no per-day rows and no window.
+        latest = attribute_rows(feed_h, msgs_h, attrs).groupBy("user_id").agg(*[latest_value(a).alias(a) for a in attrs])
+        out = facts.join(latest, "user_id", "left")
+        return _activity_columns(out)
     per_day = (
         attribute_rows(feed_h, msgs_h, attrs)
         .groupBy(utc_date("time").alias("event_date"), "user_id")
@@ -119,6 +125,10 @@ def user_activity_daily(
         "event_date", "user_id", *[F.last(a, ignorenulls=True).over(w).alias(a) for a in attrs]
     )
     out = facts.join(asof, ["event_date", "user_id"], "left")
+    return _activity_columns(out)
+
+
+def _activity_columns(out: DataFrame) -> DataFrame:
     return out.select(
         "event_date",
         "user_id",
