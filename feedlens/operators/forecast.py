@@ -5,7 +5,8 @@ Spark builds the gap-free series, spreads (series x fold x damping) groups over
 short series runs in NumPy inside a group.
 
 The model is a damped local trend with an additive season on top of a global trend:
-``y_t = D(t) + l_t + s_t + e_t`` with ``D`` linear (or log-linear) in t, fitted by least squares;
+``y_t = D(t) + l_t + s_t + e_t`` (on the log1p scale for counts, where the daily season of
+activity is additive) with ``D`` linear (or log-linear) in t, fitted by least squares;
 level, damped slope and season are updated by exponential smoothing, whose three smoothing rates
 are chosen per series by the one-step-ahead squared error over a small grid (all grid points run
 as one vectorised recursion). Intervals come from simulating the recursion with resampled one-step
@@ -45,16 +46,21 @@ def _global_trend(n: int, y: np.ndarray, kind: str):
 
 
 def _smooth(e: np.ndarray, alpha, beta, gamma, phi: float, m: int):
-    """Run the smoothing recursion for arrays of parameters; return final states and residuals."""
+    """Run the smoothing recursion for arrays of parameters; return final states and residuals.
+
+    The initial season is the mean daily pattern of the training residuals, the initial level its
+    mean, the initial slope 0.
+    """
+    days = max(1, len(e) // m)
+    pattern = e[: days * m].reshape(days, m).mean(axis=0) if len(e) >= m else np.resize(e, m)
     g = np.broadcast(alpha, beta, gamma).shape
-    level = np.full(g, e[:m].mean())
+    level = np.full(g, pattern.mean())
     slope = np.zeros(g)
-    seas = np.tile(e[:m] - e[:m].mean(), g + (1,)) if g else e[:m] - e[:m].mean()
-    seas = np.array(seas, dtype=float).reshape(g + (m,))
+    seas = np.broadcast_to(pattern - pattern.mean(), g + (m,)).copy()
     resid = np.zeros(g + (len(e),))
     for t in range(len(e)):
         k = t % m
-        s_k = seas[..., k]
+        s_k = seas[..., k].copy()
         pred = level + phi * slope + s_k
         resid[..., t] = e[t] - pred
         new_level = alpha * (e[t] - s_k) + (1 - alpha) * (level + phi * slope)
@@ -72,13 +78,24 @@ def fit_forecast(
     trend: str = "linear",
     draws: int = 1000,
     seed: int = 0,
+    log_scale: bool | None = None,
 ) -> pd.DataFrame:
-    """Point forecast, 5th/95th percentiles, trend and seasonality for ``horizon`` steps."""
+    """Point forecast, 5th/95th percentiles, trend and seasonality for ``horizon`` steps.
+
+    Counts are modelled on the log1p scale (``log_scale`` defaults to True when no value is
+    negative), where the daily season of activity is additive, and mapped back. On the original
+    scale ``seasonality`` is the season's effect at the forecast origin's level, so it repeats
+    every ``season`` steps, and ``trend`` is the rest of the prediction.
+    """
     y = np.asarray(y, dtype=float)
-    n = len(y)
+    if log_scale is None:
+        log_scale = bool(len(y)) and bool(np.all(y >= 0))
+    z = np.log1p(y) if log_scale else y
+    back = np.expm1 if log_scale else (lambda v: v)
+    n = len(z)
     m = min(season, max(1, n))
-    d = _global_trend(n, y, trend)
-    e = y - d(np.arange(n))
+    d = _global_trend(n, z, trend)
+    e = z - d(np.arange(n))
     a, b, c = _GRID
     _, _, _, resid = _smooth(e, a, b, c, damping, m)
     score = (resid[:, m:] ** 2).sum(axis=1) if n > m else (resid**2).sum(axis=1)
@@ -87,11 +104,17 @@ def fit_forecast(
     level, slope, seas, res = _smooth(e, alpha, beta, gamma, damping, m)
     res = res[m:] if n > m else res
     h = np.arange(1, horizon + 1)
-    damp_sum = np.cumsum(damping ** h)
+    damp_sum = np.cumsum(damping**h)
     future_t = n - 1 + h
-    season_part = seas[(future_t) % m]
-    trend_part = d(future_t) + level + damp_sum * slope
-    pred = trend_part + season_part
+    season_z = seas[future_t % m]
+    trend_z = d(future_t) + level + damp_sum * slope
+    pred = back(trend_z + season_z)
+    origin = d(n - 1) + level
+    if log_scale:
+        season_part = np.exp(origin) * (np.exp(season_z) - 1.0)
+    else:
+        season_part = season_z
+    trend_part = pred - season_part
 
     rng = np.random.default_rng(seed)
     lv = np.full(draws, level)
@@ -101,7 +124,7 @@ def fit_forecast(
     pool = res if len(res) else np.zeros(1)
     for i in range(horizon):
         k = (n + i) % m
-        s_k = ss[:, k]
+        s_k = ss[:, k].copy()
         mean = lv + damping * sl + s_k
         obs = mean + rng.choice(pool, size=draws)
         new_lv = alpha * (obs - s_k) + (1 - alpha) * (lv + damping * sl)
@@ -110,8 +133,8 @@ def fit_forecast(
         lv = new_lv
         sims[:, i] = obs
     base = d(future_t)
-    lower = np.minimum(np.percentile(sims, 5, axis=0) + base, pred)
-    upper = np.maximum(np.percentile(sims, 95, axis=0) + base, pred)
+    lower = np.minimum(back(np.percentile(sims, 5, axis=0) + base), pred)
+    upper = np.maximum(back(np.percentile(sims, 95, axis=0) + base), pred)
     return pd.DataFrame(
         {"step": h, "prediction": pred, "lower": lower, "upper": upper, "trend": trend_part, "seasonality": season_part}
     )

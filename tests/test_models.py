@@ -113,3 +113,18 @@ def test_backtest_folds_match_sql(spark, odd):
     from conftest import duck
 
     assert_same(model_jobs.backtest_folds(spark, odd), duck(odd), fc.BACKTEST_FOLDS_SQL)
+
+
+def test_backtest_law_on_larger_data(spark):
+    from conftest import data_dir
+
+    path = data_dir("sf0.1")
+    y = fc.hourly_counts(model_jobs.read_feed(spark, path)).toPandas().sort_values("ts")["value"].to_numpy()
+    model, naive = [], []
+    for k in range((len(y) - 576) // 96 + 1):
+        train, test = y[96 * k : 96 * k + 480], y[96 * k + 480 : 96 * k + 576]
+        model.append(_smape(test, fc.fit_forecast(train, 96, draws=1)["prediction"]))
+        naive.append(_smape(test, np.resize(train[-24:], 96)))
+    assert np.mean(model) <= 1.25 * np.mean(naive)
+    hold = fc.fit_forecast(y[:-96], 96, draws=1)["prediction"]
+    assert _smape(y[-96:], hold) <= 1.25 * _smape(y[-96:], np.resize(y[-120:-96], 96))
