@@ -98,3 +98,30 @@ def test_incremental_slices_equal_backfill(spark, staged, tmp_path, odd):
     want = etl.dimension_slices(etl.user_activity_daily(read_feed(spark, odd), read_messages(spark, odd)))
     cols = want.columns
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+def test_batch_replayed_after_a_failure_writes_nothing_twice(spark, staged, tmp_path, odd):
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    calls = {"n": 0}
+
+    def failing_once(session, folder, dates):
+        jobs.update_daily_kpis(session, folder, dates)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # A failure made up for the test: the batch's rows are stored, its offsets not committed.
+            raise RuntimeError("lost after the store was written")
+
+    data = staged(CHUNKS)
+    first = jobs.start_derived(spark, data, "kpis", failing_once, out, cp, max_files=1)
+    with pytest.raises(Exception):
+        first.awaitTermination()
+    again = jobs.start_derived(spark, data, "kpis", jobs.update_daily_kpis, out, cp, max_files=1)
+    again.awaitTermination()
+    stored = spark.read.parquet(f"{out}/streams/kpis/feed_rows")
+    assert stored.count() == stored.dropDuplicates().count() == read_feed(spark, odd).dropDuplicates().count()
+    from feedlens.operators import engagement as eng
+
+    kpis = {r["event_date"]: r for r in spark.read.parquet(f"{out}/streams/kpis/daily_kpis").collect()}
+    users = {r["event_date"]: r for r in eng.dau_by_product(read_feed(spark, odd), read_messages(spark, odd)).collect()}
+    assert set(kpis) == set(users)
+    assert all(kpis[d]["feed_users"] == users[d]["feed_users"] for d in users)
