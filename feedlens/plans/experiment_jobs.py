@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.operators import experiments as ex
@@ -10,6 +11,18 @@ from feedlens.operators import resampling as rs
 from feedlens.sources import read_experiments, read_feed
 
 
+AB_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("experiment_id", T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in ["users_a", "users_b"]],
+        *[
+            T.StructField(c, T.DoubleType())
+            for c in ["ctr_a", "ctr_b", "p_welch_ctr", "p_mann_whitney_ctr", "p_bucket_mann_whitney", "p_welch_smoothed_ctr"]
+        ],
+    ]
+)
+
+
 def _units(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     """Units of every experiment. With ``reuse`` they are checkpointed to the session's shared
     checkpoint folder first, so jobs running several tests scan and de-duplicate the log once."""
@@ -79,10 +92,13 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_ctr_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CTR experiment report, stored as a table (replaced on every run) and returned."""
-    report = ex.ab_ctr_test_report(*_units(spark, data_dir, reuse=True))
+    units, experiments = _units(spark, data_dir, reuse=True)
+    report = ex.ab_ctr_test_report(units, experiments)
     path = f"{(out_dir or storage.output_dir(spark, data_dir)).rstrip('/')}/ab_ctr_test_report"
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # One partition per experiment: a run replaces the rows of the experiments it reports.
+    storage.replace_partitions(report, path, ["experiment_id"])
+    stored = spark.read.schema(AB_REPORT_SCHEMA).parquet(path)
+    return stored.join(experiments.select("experiment_id"), "experiment_id", "left_semi").select(*AB_REPORT_SCHEMA.fieldNames())
 
 
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = rs.DEFAULT_SEED) -> DataFrame:
