@@ -10,7 +10,6 @@ experiment_id), so one job tests every experiment at once.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ FEED_COLUMNS = ["user_id", "post_id", "action", "time", "exp_group", "gender", "
 MESSAGE_COLUMNS = ["user_id", "receiver_id", "time", "gender", "age", "os", "source"]
 
 
-def feed_invalid_reason(df: DataFrame | None = None) -> Column:
+def feed_invalid_reason() -> Column:
     """Why a feed row is rejected, or null for a valid row.
 
     Valid: user_id, post_id and time present and action exactly 'view' or 'like'.
@@ -25,7 +25,7 @@ def feed_invalid_reason(df: DataFrame | None = None) -> Column:
     )
 
 
-def message_invalid_reason(df: DataFrame | None = None) -> Column:
+def message_invalid_reason() -> Column:
     """Why a message row is rejected, or null: user_id, receiver_id and time must be present."""
     return (
         F.when(F.col("user_id").isNull(), "missing user_id")

@@ -8,7 +8,6 @@ folder, both named after the input, so a rerun resumes instead of starting over.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
