@@ -76,6 +76,7 @@ def user_activity_daily(
     feed: DataFrame,
     messages: DataFrame,
     dates: list[dt.date] | None = None,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per active user and day: feed and message facts plus as-of attributes.
 
@@ -83,6 +84,10 @@ def user_activity_daily(
     the latest non-null values the user reported up to the end of that day (earlier days count), so
     a receive-only user inherits attributes from past activity. With ``dates`` only those days are
     produced, and only rows up to the last of them are read.
+
+    For a single date, ``attributes`` (user_id, gender, age, os as of the end of that date, e.g.
+    the stored user dimension maintained up to that date) replaces the scan of the history, so a
+    nightly run reads one day of logs instead of all of them.
     """
     attrs = ["gender", "age", "os"]
     if dates:
@@ -105,6 +110,11 @@ def user_activity_daily(
         "event_date", "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]]
     )
 
+    if dates and len(set(dates)) == 1 and attributes is not None:
+        out = facts.join(attributes.select("user_id", *attrs), "user_id", "left")
+        return out.select(
+            "event_date", "user_id", *attrs, "views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"
+        )
     if dates and len(set(dates)) == 1:
         # One day (the nightly run): the latest attributes up to its end are one aggregate per
         # user over the history, joined to that day's facts; no per-day rows and no window.

@@ -45,11 +45,21 @@ def _store_slices(spark: SparkSession, slices: DataFrame, path: str) -> DataFram
 
 
 def user_slices_daily_etl(
-    spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    dimension_path: str | None = None,
 ) -> DataFrame:
-    """Slices of the day before ``as_of``, stored as that date's partition of the slice table."""
+    """Slices of the day before ``as_of``, stored as that date's partition of the slice table.
+
+    With ``dimension_path`` (a user dimension kept by ``upsert_user_dimension_day`` up to and
+    including that day, and no later) the as-of attributes are read from it instead of from the
+    whole log history.
+    """
     day = to_date(as_of) - dt.timedelta(days=1)
-    activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir), [day])
+    attributes = dim.finish(spark.read.parquet(dimension_path)) if dimension_path else None
+    activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir), [day], attributes)
     slices = etl.dimension_slices(activity.where(F.col("event_date") == F.lit(day)))
     stored = _store_slices(spark, slices, f"{_out(spark, data_dir, out_dir)}/user_slices")
     return stored.where(F.col("event_date") == F.lit(day))

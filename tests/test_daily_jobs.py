@@ -141,3 +141,17 @@ def test_report_messages(spark, odd):
     assert len(feed) == 1 and feed[0]["text"].startswith("Feed metrics for 2025-05-11\nDAU: ")
     assert [r["line"] for r in app] == list(range(1, 11))
     assert app[0]["text"].startswith("dau_all: ")
+
+
+def test_nightly_slices_from_the_stored_dimension(spark, sf001, tmp_path):
+    from feedlens.sources import read_feed, read_messages
+
+    feed, msgs = read_feed(spark, sf001), read_messages(spark, sf001)
+    dim_path = str(tmp_path / "dim")
+    days = sorted({r[0] for r in feed.selectExpr("to_date(time) AS d").where("d <= DATE'2025-03-12'").distinct().collect()})
+    for d in days:
+        daily.upsert_user_dimension_day(spark, feed, msgs, d, dim_path)
+    from_dim = daily.user_slices_daily_etl(spark, sf001, "2025-03-13", out_dir=str(tmp_path / "a"), dimension_path=dim_path)
+    from_logs = daily.user_slices_daily_etl(spark, sf001, "2025-03-13", out_dir=str(tmp_path / "b"))
+    cols = from_logs.columns
+    assert rows_of_spark(from_dim, cols) == rows_of_spark(from_logs, cols)
