@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TINY = 1e-300
+#: Degrees of freedom beyond which the t distribution is taken from the normal one.
+LARGE_DF = 1e5
 
 
 def _lgamma(x: np.ndarray) -> np.ndarray:
@@ -58,8 +60,8 @@ def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: i
         h = np.where(active, h * delta, h)
         active &= np.abs(delta - 1.0) > 3e-16
         if not active.any():
-            break
-    return h
+            return h
+    raise ArithmeticError("the incomplete beta function did not converge")
 
 
 def student_t_two_sided(t: np.ndarray, df: np.ndarray) -> np.ndarray:
@@ -67,7 +69,14 @@ def student_t_two_sided(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     t = np.asarray(t, dtype=float)
     df = np.asarray(df, dtype=float)
     out = np.full(t.shape, np.nan)
-    ok = np.isfinite(t) & np.isfinite(df) & (df > 0)
+    known = np.isfinite(t) & np.isfinite(df) & (df > 0)
+    large = known & (df > LARGE_DF)
+    if large.any():
+        # Wallace's normal deviate; its relative error falls with the square of df.
+        v = df[large]
+        z = (8 * v + 1) / (8 * v + 3) * np.sqrt(v * np.log1p(t[large] ** 2 / v))
+        out[large] = _erfc(z / math.sqrt(2.0))
+    ok = known & ~large
     if not ok.any():
         return out
     tt = t[ok] ** 2

@@ -83,3 +83,8 @@ def in_utc_days(ts: Column | str, first: _dt.date, last: _dt.date) -> Column:
     hi = time_literal(utc_midnight(last + _dt.timedelta(days=1)))
     c = _col(ts)
     return (c >= lo) & (c < hi)
+
+
+def up_to_utc_day(col: str, last: _dt.date) -> Column:
+    """Rows at any time up to the end of a UTC day, however early."""
+    return F.col(col) < time_literal(utc_midnight(last + _dt.timedelta(days=1)))

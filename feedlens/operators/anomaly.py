@@ -150,7 +150,7 @@ def all_bands(series: DataFrame, rules: DataFrame) -> DataFrame:
 def deviation(value: Column, mean: Column) -> Column:
     """1 - min(value, mean) / max(value, mean): the relative gap to the recent mean."""
     hi = F.greatest(value, mean)
-    return F.when(hi != 0, 1.0 - F.least(value, mean) / hi)
+    return F.when(value.isNotNull() & mean.isNotNull() & (hi != 0), 1.0 - F.least(value, mean) / hi)
 
 
 def smoothed_iqr_bands(iqr: DataFrame) -> DataFrame:
@@ -205,14 +205,17 @@ def alert_check(feed: DataFrame, messages: DataFrame, rules: DataFrame, as_of: s
 
 
 def alert_messages(check: DataFrame) -> DataFrame:
-    """The notification text of each alerting metric: current value and deviation from the mean."""
+    """One line per alerting metric that says when, which way and how far it left its band."""
     return check.where(F.col("is_alert")).select(
         "metric",
         "ts",
         F.format_string(
-            "Metric %s at %s:\ncurrent value = %.2f\ndeviation from the mean %.2f%%",
+            "[%s UTC] %s is %s its expected range %.4g to %.4g: %.4g, %.0f%% off the recent mean",
+            F.date_format("ts", "yyyy-MM-dd HH:mm"),
             "metric",
-            clock_label("ts"),
+            F.when(F.col("value") < F.col("low"), "below").otherwise("above"),
+            "low",
+            "up",
             "value",
             F.col("deviation") * 100.0,
         ).alias("text"),

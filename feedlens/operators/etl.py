@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.timecols import in_utc_days, utc_date
+from feedlens.functions.timecols import in_utc_days, utc_date, up_to_utc_day
 from feedlens.operators.common import distinct_rows, is_like, is_view
 
 MESSAGE_MEASURES = ["messages_received", "messages_sent", "users_received", "users_sent"]
@@ -95,7 +95,7 @@ def user_activity_daily(
         for d in dates:
             in_days = in_days | in_utc_days("time", d, d)
         feed_d, msgs_d = feed.where(in_days), messages.where(in_days)
-        history = in_utc_days("time", dt.date(1970, 1, 1), max(dates))
+        history = up_to_utc_day("time", max(dates))
         feed_h, msgs_h = feed.where(history), messages.where(history)
     else:
         feed_d, msgs_d, feed_h, msgs_h = feed, messages, feed, messages

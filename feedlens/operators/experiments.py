@@ -270,7 +270,7 @@ def ctr_histogram(units: DataFrame, experiments: DataFrame, bins: int = 20) -> D
     vals = with_side(units, experiments).where(F.col("ctr").isNotNull())
     rng = vals.groupBy("experiment_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    raw = F.floor((F.col("ctr") - F.col("lo")) / F.col("w")).cast("int")
+    raw = F.floor(F.try_divide(F.col("ctr") - F.col("lo"), F.col("w"))).cast("int")
     edge_lo = F.col("lo") + F.col("i") * F.col("w")
     edge_hi = F.col("lo") + (F.col("i") + 1) * F.col("w")
     binned = vals.join(bounded_broadcast(rng), "experiment_id").withColumn("w", width).withColumn("i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.timecols import in_utc_days, to_date, utc_date
+from feedlens.functions.timecols import in_utc_days, to_date, utc_date, up_to_utc_day
 from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
 from feedlens.operators.engagement import user_day_flags, new_users_daily
 
@@ -108,8 +108,8 @@ def daily_kpis(
         .agg(F.count(F.lit(1)).alias("messages_sent"))
     )
     if dates:
-        hist_feed = feed.where(in_utc_days("time", dt.date(1970, 1, 1), max(dates)))
-        hist_msgs = messages.where(in_utc_days("time", dt.date(1970, 1, 1), max(dates)))
+        hist_feed = feed.where(up_to_utc_day("time", max(dates)))
+        hist_msgs = messages.where(up_to_utc_day("time", max(dates)))
     else:
         hist_feed, hist_msgs = feed, messages
     new = (
@@ -256,32 +256,26 @@ WHERE event_date = DATE '{{as_of}}' - 1
 
 
 def change_text(change_pct: Column, trend: Column) -> Column:
-    """Human-readable weekly change: direction and percent with 2 decimals."""
-    return (
-        F.when(trend == "growth", F.format_string("growth %.2f %% on the previous week", change_pct))
-        .when(trend == "decline", F.format_string("decline %.2f %% on the previous week", change_pct))
-        .when(trend == "no change", F.lit("no change on the previous week"))
-        .otherwise(F.lit("no comparison with the previous week"))
-    )
+    """The weekly change as a signed percentage, for a table cell; a dash without a comparison."""
+    return F.when(trend.isNull(), F.lit("-")).otherwise(F.format_string("%+.1f%% w/w", change_pct))
 
 
 def report_messages(feed_report: DataFrame, app_report: DataFrame) -> DataFrame:
     """The text the morning reports send: one feed summary and one line per app KPI.
 
-    Numbers are rounded for display only (CTR to 3 places in the feed summary, 4 in the app
-    report); the stored reports keep full precision.
+    Numbers are rounded for display only; the stored reports keep full precision.
     """
     day = feed_report.where(F.col("is_report_day"))
     feed_text = day.select(
         F.lit("feed_report").alias("report"),
         F.lit(1).alias("line"),
         F.format_string(
-            "Feed metrics for %s\nDAU: %d\nCTR: %s\nLikes: %d\nViews: %d",
-            F.date_format("event_date", "yyyy-MM-dd"),
+            "%s: %d people used the feed, viewed %d posts and liked %d (%s of views)",
+            F.date_format("event_date", "EEEE d MMMM"),
             "dau",
-            F.coalesce(F.format_string("%.3f", "ctr"), F.lit("n/a")),
-            "likes",
             "views",
+            "likes",
+            F.coalesce(F.format_string("%.1f%%", F.col("ctr") * 100), F.lit("no share")),
         ).alias("text"),
     )
     order = F.array_position(F.array(*[F.lit(k) for k in KPIS]), F.col("kpi")).cast("int")
@@ -291,7 +285,7 @@ def report_messages(feed_report: DataFrame, app_report: DataFrame) -> DataFrame:
     app_text = app_report.select(
         F.lit("app_report").alias("report"),
         order.alias("line"),
-        F.format_string("%s: %s, %s", "kpi", F.coalesce(value, F.lit("n/a")), change_text(F.col("change_pct"), F.col("trend"))).alias(
+        F.format_string("%s %s (%s)", "kpi", F.coalesce(value, F.lit("n/a")), change_text(F.col("change_pct"), F.col("trend"))).alias(
             "text"
         ),
     )

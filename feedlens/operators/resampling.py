@@ -77,7 +77,7 @@ def bootstrap_ctr_interval(units: DataFrame, experiments: DataFrame, replicates:
         F.max(F.when(F.col("side") == "b", F.col("pooled_ctr"))).alias("ctr_b"),
         F.count(F.lit(1)).alias("sides"),
     )
-    out = g.where(F.col("sides") == 2).join(stats, "experiment_id")
+    out = g.where(F.col("sides") == 2).join(stats, "experiment_id", "left")
     return out.select(
         "experiment_id",
         (F.col("ctr_b") - F.col("ctr_a")).alias("diff"),

@@ -49,10 +49,10 @@ def alert_check(
 ) -> DataFrame:
     """Check the latest closed bucket; store the alerting rows as alert records for that check."""
     result = an.alert_check(read_feed(spark, data_dir), read_messages(spark, data_dir), read_alert_rules(spark, data_dir), as_of)
-    checked = an.check_window(as_of)[1].strftime("%Y-%m-%dT%H:%M")
+    checked = an.check_window(as_of)[1].strftime("%Y-%m-%dT%H-%M")
     records = result.where(F.col("is_alert")).withColumn("checked_at", F.lit(checked))
     path = f"{(out_dir or storage.output_dir(spark, data_dir)).rstrip('/')}/alert_records"
-    storage.replace_partitions(records, path, ["checked_at"])
+    storage.replace_partition(records, path, "checked_at", checked)
     return result
 
 

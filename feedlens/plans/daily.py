@@ -61,7 +61,9 @@ def user_slices_daily_etl(
     attributes = dim.finish(spark.read.parquet(dimension_path)) if dimension_path else None
     activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir), [day], attributes)
     slices = etl.dimension_slices(activity.where(F.col("event_date") == F.lit(day)))
-    stored = _store_slices(spark, slices, f"{_out(spark, data_dir, out_dir)}/user_slices")
+    path = f"{_out(spark, data_dir, out_dir)}/user_slices"
+    storage.replace_partition(slices, path, "event_date", day)
+    stored = storage.read_table(spark, path, etl.SLICE_SCHEMA)
     return stored.where(F.col("event_date") == F.lit(day))
 
 
@@ -70,9 +72,11 @@ def user_slices_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir))
     slices = etl.dimension_slices(activity)
     path = f"{_out(spark, data_dir, out_dir)}/user_slices"
+    slices = slices.persist()
+    written = [r[0] for r in slices.select("event_date").distinct().collect()]
     stored = _store_slices(spark, slices, path)
-    days = activity.select("event_date").distinct()
-    return stored.join(days, "event_date", "left_semi")
+    slices.unpersist()
+    return stored.where(F.col("event_date").isin(written))
 
 
 FEED_REPORT_SCHEMA = T.StructType(
@@ -102,7 +106,7 @@ APP_REPORT_SCHEMA = T.StructType(
 def _store_report(spark: SparkSession, report: DataFrame, path: str, schema: T.StructType, as_of: dt.date) -> DataFrame:
     report = report.withColumn("as_of", F.lit(as_of))
     report = report.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    storage.replace_partitions(report, path, ["as_of"])
+    storage.replace_partition(report, path, "as_of", as_of)
     stored = storage.read_table(spark, path, schema).where(F.col("as_of") == F.lit(as_of))
     return stored.drop("as_of")
 

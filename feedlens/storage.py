@@ -58,16 +58,24 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str]
 def replace_partitions(df, path: str, partition_by: list[str]) -> None:
     """Write ``df`` so that exactly the partitions it holds are replaced and all others are kept.
 
-    A rerun with the same rows leaves the table unchanged; it never appends a second copy.
+    A rerun with the same rows leaves the table unchanged; it never appends a second copy. Rows are
+    grouped by partition first, so a partition's files follow its size, not the number of tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def replace_partition(df, path: str, column: str, value) -> None:
+    """Write ``df`` as the whole content of the partition ``column`` = ``value``, also when it is empty:
+    a rerun that finds nothing leaves nothing of the earlier run."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def read_table(spark: SparkSession, path: str, schema):
     return spark.read.schema(schema).parquet(path)
 

@@ -2,8 +2,8 @@
 
 ``start_*`` functions start a streaming query and return it; the ``(spark, data_dir)`` functions
 run the query until the available input is processed (``availableNow``) and return the stored
-table. Checkpoints live under the session's checkpoint folder and tables under the output
-folder, both named after the input, so a rerun resumes instead of starting over.
+table. Checkpoints and tables live in the output folder, named after the input, so
+a later session resumes instead of starting over.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ from feedlens.streaming.store import (
 
 def _locations(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, checkpoint: str | None):
     out = (out_dir or storage.output_dir(spark, data_dir)).rstrip("/") + f"/streams/{job}"
-    cp = checkpoint or f"{storage.checkpoint_dir(spark)}/feedlens/{storage.dataset_tag(data_dir)}/{job}"
+    # Progress is kept beside the tables it describes, on a path that a new session finds again.
+    cp = checkpoint or f"{out}/_checkpoint"
     return out, cp
 
 
@@ -120,12 +121,17 @@ def update_monitor_metrics(spark: SparkSession, out: str, dates: list) -> None:
 MONITOR_SCHEMA = "ts timestamp, hm string, feed_users bigint, likes bigint, views bigint, ctr double, message_users bigint, messages_sent bigint, event_date date"
 
 
-def _make_alert_updater(rules: DataFrame) -> Updater:
+def _make_alert_updater(rules: DataFrame, input_ends: bool = True) -> Updater:
+    """Alerts of all closed buckets. In a continuous run the latest bucket still fills, and a partial
+    count would look like an outage, so it waits; at the end of the input every bucket is closed."""
+
     def update(spark: SparkSession, out: str, dates: list) -> None:
         update_monitor_metrics(spark, out, dates)
         metrics = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out}/monitor_metrics")
         # The bucket series is small (one row per 15 minutes); alerts of later buckets depend on
         # earlier ones, so the alert table is rebuilt from the whole series after every batch.
+        if not input_ends:
+            metrics = metrics.where(F.col("ts") < metrics.agg(F.max("ts")).first()[0])
         alerts = an.alert_history(an.metric_series(metrics), rules)
         storage.checkpoint_dir(spark)
         alerts.checkpoint(eager=True).write.mode("overwrite").parquet(f"{out}/alerts")

@@ -1,10 +1,26 @@
-"""Compare a Spark result with a DuckDB result of reference SQL, order-insensitively."""
+"""Test tables, and comparing a Spark result with that of reference SQL run by DuckDB."""
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ["feed_actions", "message_actions", "experiments", "alert_rules", "impact_windows"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -1,15 +1,7 @@
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["feed_actions", "message_actions", "experiments", "alert_rules", "impact_windows"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
+from compare import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,11 +30,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from feedlens.operators import anomaly as an
 from feedlens.plans import alert_jobs
 

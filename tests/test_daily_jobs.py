@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from compare import assert_same, rows_of_spark
-from conftest import duck
+from compare import duck
 from feedlens.operators import dimension as dim
 from feedlens.operators import etl, ingest
 from feedlens.operators import reports as rep
@@ -138,9 +138,9 @@ def test_report_messages(spark, odd):
     rows = daily.report_messages(spark, odd, "2025-05-12").collect()
     feed = [r for r in rows if r["report"] == "feed_report"]
     app = sorted((r for r in rows if r["report"] == "app_report"), key=lambda r: r["line"])
-    assert len(feed) == 1 and feed[0]["text"].startswith("Feed metrics for 2025-05-11\nDAU: ")
+    assert len(feed) == 1 and feed[0]["text"].startswith("Sunday 11 May: ")
     assert [r["line"] for r in app] == list(range(1, 11))
-    assert app[0]["text"].startswith("dau_all: ")
+    assert app[0]["text"].startswith("dau_all ")
 
 
 def test_nightly_slices_from_the_stored_dimension(spark, sf001, tmp_path):

@@ -1,7 +1,6 @@
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from feedlens.operators import engagement as eng
 from feedlens.plans import metrics
 

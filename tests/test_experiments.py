@@ -5,8 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from feedlens.operators import experiments as ex
 from feedlens.operators import resampling as rs
 from feedlens.sources import read_experiments, read_feed

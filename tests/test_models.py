@@ -109,14 +109,13 @@ def test_campaign_jobs(spark, sf001):
 
 
 def test_backtest_folds_match_sql(spark, odd):
-    from compare import assert_same
-    from conftest import duck
+    from compare import assert_same, duck
 
     assert_same(model_jobs.backtest_folds(spark, odd), duck(odd), fc.BACKTEST_FOLDS_SQL)
 
 
 def test_backtest_law_on_larger_data(spark):
-    from conftest import data_dir
+    from compare import data_dir
 
     path = data_dir("sf0.1")
     y = fc.hourly_counts(model_jobs.read_feed(spark, path)).toPandas().sort_values("ts")["value"].to_numpy()
