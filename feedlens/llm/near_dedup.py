@@ -32,7 +32,7 @@ from feedlens.llm.wordhash import gram_hashes, hash_words, mix, slices
 
 #: Lists up to this length give all pairs, longer ones pairs with HUBS typical members.
 SHORT_LIST = 64
-HUBS = 8
+HUBS = 16
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -90,8 +90,9 @@ def candidate_pairs(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
     short = short.select(F.explode("members").alias("x"), "members").select("x", F.explode("members").alias("y"))
     long = keys.where(F.col("df") > SHORT_LIST)
     part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HUBS)).alias("part")
-    hubs = long.groupBy("value", part).agg(F.max_by("node", "typical").alias("hub"), F.max_by("n_shingles", "typical").alias("hub_n"))
-    starred = long.join(hubs.drop("part"), "value").select(member.alias("x"), F.struct(F.col("hub").alias("node"), F.col("hub_n").alias("n_shingles")).alias("y"))
+    hubs = long.groupBy("value", part).agg(F.max_by(member, "typical").alias("hub")).groupBy("value").agg(F.collect_list("hub").alias("hubs"))
+    met = long.join(hubs, "value").groupBy("node", "n_shingles").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+    starred = met.select(member.alias("x"), F.explode("hubs").alias("y"))
     pairs = short.union(starred).where(F.col("x.node") != F.col("y.node"))
     pairs = pairs.where(F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles") - 1e-9)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
