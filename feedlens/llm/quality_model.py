@@ -168,8 +168,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_train_docs: int
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out_row(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_train_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    rows = feature_rows(sample.orderBy(F.xxhash64("doc_id"), "doc_id")).toPandas()
-    return fit([np.asarray(f, dtype=np.int64) for f in rows["features"]], rows["label"].to_numpy(dtype=float))
+    table = feature_rows(sample.orderBy(F.xxhash64("doc_id"), "doc_id")).toArrow()
+    rows = []
+    for chunk in table.column("features").chunks:
+        edges, features = chunk.offsets.to_numpy(), chunk.values.to_numpy()
+        rows += [features[a:b] for a, b in zip(edges[:-1], edges[1:])]
+    return fit(rows, np.array(table.column("label").to_pylist(), dtype=float))
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float, float, float], threshold: float = 0.3) -> DataFrame:
