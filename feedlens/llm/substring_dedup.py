@@ -105,9 +105,13 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
     order = ["id_key", "text_key", "at"]
     task = F.pmod(F.xxhash64(*key), F.col("tasks"))
-    ranked = found.withColumn("task", task).withColumn("place", F.rank().over(Window.partitionBy("words", "task").orderBy(*order)))
-    heads = ranked.where("place = 1 AND tasks > 1").withColumn("place", F.rank().over(Window.partitionBy("words").orderBy(*order)))
-    repeats = ranked.where("place > 1").select(*order).union(heads.where("place > 1").select(*order))
+    found = found.withColumn("task", task)
+
+    def ranked(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.withColumn("place", F.rank().over(Window.partitionBy(*by).orderBy(*order)))
+
+    heads = ranked(found.where("tasks > 1"), "words", "task").where("place = 1")
+    repeats = ranked(found, "words", "task").where("place > 1").select(*order).union(ranked(heads, "words").where("place > 1").select(*order))
     return repeats.groupBy(*key).agg(F.collect_set("at").alias("repeats"))
 
 
