@@ -1,10 +1,11 @@
 """Resampling: Poisson bootstrap of pooled CTR, fixed-size samples and repeated A/A subsamples.
 
-Every draw is a hash of (seed, experiment, group, replicate or trial, user), so the same seed
-gives the same result under any partitioning, and no random state lives in a task.
+Every draw is seeded by what it is drawn for (experiment, group, and the trial, user or pair of
+likes and views), so the same seed gives the same result under any partitioning, and no random state
+lives in a task.
 
-* The Poisson bootstrap explodes each unit into its replicates inside the aggregation pipeline;
-  only partial sums per (experiment, group, replicate) cross the shuffle.
+* The Poisson bootstrap draws once per distinct (likes, views) pair of a group, for all units that
+  share it; only partial sums per (experiment, group, replicate) cross the shuffle.
 * A fixed-size sample of m from n units draws m distinct indices into a seeded random numbering
   of the group's units, then fetches those units with an equi-join. Work per trial is m rows,
   whatever the size of the group, and the numbering never puts a whole group in one task.
@@ -12,8 +13,6 @@ gives the same result under any partitioning, and no random state lives in a tas
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -28,33 +27,36 @@ from feedlens.operators.experiments import group_ctr, welch_test, with_side
 DEFAULT_SEED = 20250301
 
 
-def _poisson_one_thresholds(max_k: int = 20) -> list[float]:
-    """Cumulative probabilities P(W <= k) of Poisson(1) for k = 0..max_k."""
-    out, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(max_k + 1):
-        acc += term
-        out.append(acc)
-        term /= k + 1
-    return out
+_REPLICATE_SUMS = "experiment_id long, exp_group int, replicate int, wl long, wv long"
 
 
-def poisson_one(u):
-    """Inverse CDF of Poisson(1) applied to a uniform column."""
-    expr = None
-    for k, c in enumerate(_poisson_one_thresholds()):
-        expr = F.when(u < c, F.lit(k)) if expr is None else expr.when(u < c, F.lit(k))
-    return expr.otherwise(F.lit(len(_poisson_one_thresholds())))
+def _replicate_sums(replicates: int, seed: int):
+    """mapInPandas body: weighted likes and views of every replicate, summed per batch and group."""
+
+    def run(batches):
+        for pdf in batches:
+            for (exp, grp), rows in pdf.groupby(["experiment_id", "exp_group"]):
+                wl, wv = np.zeros(replicates, dtype=np.int64), np.zeros(replicates, dtype=np.int64)
+                for likes, views, n in rows[["likes", "views", "n"]].itertuples(index=False):
+                    rng = np.random.default_rng([seed, int(exp) & 0xFFFFFFFF, int(grp) & 0xFFFFFFFF, int(likes), int(views)])
+                    w = rng.poisson(n, replicates)
+                    wl += w * likes
+                    wv += w * views
+                yield pd.DataFrame({"experiment_id": exp, "exp_group": grp, "replicate": np.arange(1, replicates + 1), "wl": wl, "wv": wv})
+
+    return run
 
 
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Replicates of each group's pooled CTR with independent Poisson(1) weights per unit."""
-    r = F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate")
-    draws = units.select("experiment_id", "exp_group", "user_id", "likes", "views", r)
-    w = poisson_one(uniform(seed, "experiment_id", "exp_group", "replicate", "user_id"))
-    draws = draws.withColumn("w", w)
-    agg = draws.groupBy("experiment_id", "exp_group", "replicate").agg(
-        F.sum(F.col("w") * F.col("likes")).alias("wl"), F.sum(F.col("w") * F.col("views")).alias("wv")
-    )
+    """Replicates of each group's pooled CTR with independent Poisson(1) weights per unit.
+
+    Units of a group with equal likes and views are interchangeable, and the weights of n of them
+    add up to a Poisson(n) draw. One draw per distinct pair gives the same distribution, so the work
+    follows the number of distinct pairs, not of users.
+    """
+    pairs = units.groupBy("experiment_id", "exp_group", "likes", "views").agg(F.count(F.lit(1)).alias("n"))
+    sums = pairs.mapInPandas(_replicate_sums(int(replicates), seed), _REPLICATE_SUMS)
+    agg = sums.groupBy("experiment_id", "exp_group", "replicate").agg(F.sum("wl").alias("wl"), F.sum("wv").alias("wv"))
     return agg.select(
         "experiment_id",
         "exp_group",

@@ -86,6 +86,50 @@ def test_welch_and_mann_whitney_match_brute_force(units_odd):
         assert mw[k]["n_a"] == len(s["a"]) and mw[k]["n_b"] == len(s["b"])
 
 
+def test_transformed_metrics_match_brute_force(units_odd):
+    u, e = units_odd
+    groups = {}
+    for r in u.collect():
+        groups.setdefault((r["experiment_id"], r["exp_group"]), []).append((r["user_id"], r["likes"], r["views"]))
+    pooled = {k: sum(x[1] for x in v) / sum(x[2] for x in v) for k, v in groups.items()}
+
+    def bucket_values(rows):
+        sums = {}
+        for user, likes, views in rows:
+            b = xxhash.xxh64_intdigest(int(user).to_bytes(8, "little", signed=True)) % 75
+            l, v = sums.get(b, (0, 0))
+            sums[b] = (l + likes, v + views)
+        return np.array([l / v for l, v in sums.values() if v])
+
+    by_id = lambda df: {r["experiment_id"]: r for r in df.collect()}
+    smoothed, buckets = by_id(ex.smoothed_ctr_test(u, e)), by_id(ex.bucket_mann_whitney_test(u, e))
+    linear = by_id(ex.linearized_likes_test(u, e).where("metric = 'linearized_likes'"))
+    card = {(r["experiment_id"], r["test"]): r for r in ex.experiment_scorecard(u, e).collect()}
+    report = by_id(ex.ab_ctr_test_report(u, e))
+    experiments = e.collect()
+    assert set(smoothed) == set(buckets) == set(report) == {r["experiment_id"] for r in experiments}
+    assert set(linear) == {r["experiment_id"] for r in experiments if r["control_group"] is not None}
+    for r in experiments:
+        k = r["experiment_id"]
+        sides = [groups[k, r["group_a"]], groups[k, r["group_b"]]]
+        t, df = _welch(*[[(l + 0.5 * pooled[k, g]) / (v + 0.5) for _, l, v in s] for s, g in zip(sides, (r["group_a"], r["group_b"]))])
+        assert smoothed[k]["t_stat"] == pytest.approx(t, rel=1e-6) and smoothed[k]["df"] == pytest.approx(df, rel=1e-6)
+        u_a, z, p = _mann_whitney(*map(bucket_values, sides))
+        assert buckets[k]["u_a"] == pytest.approx(u_a) and buckets[k]["p_value"] == pytest.approx(p, rel=1e-9)
+        assert card[k, "bucket_mann_whitney_ctr"]["statistic"] == pytest.approx(u_a)
+        assert card[k, "welch_smoothed_ctr"]["statistic"] == pytest.approx(t, rel=1e-6)
+        assert card[k, "bucket_mann_whitney_ctr"]["significant"] == (p <= 0.05)
+        assert report[k]["p_bucket_mann_whitney"] == pytest.approx(p, rel=1e-9)
+        assert report[k]["p_welch_smoothed_ctr"] == pytest.approx(smoothed[k]["p_value"])
+        assert (report[k]["users_a"], report[k]["users_b"]) == tuple(map(len, sides))
+        assert report[k]["ctr_b"] == pytest.approx(pooled[k, r["group_b"]])
+        if r["control_group"] is not None:
+            g = pooled[k, r["control_group"]]
+            t, df = _welch(*[[l - g * v for _, l, v in s] for s in sides])
+            assert linear[k]["t_stat"] == pytest.approx(t, rel=1e-6) and linear[k]["df"] == pytest.approx(df, rel=1e-6)
+            assert card[k, "welch_linearized_likes"]["statistic"] == pytest.approx(t, rel=1e-6)
+
+
 def test_worked_values(spark):
     rows = [(1, "a", float(v)) for v in [1, 2, 3, 4, 5]] + [(1, "b", float(v)) for v in [2, 4, 6, 8, 10]]
     rows += [(2, "a", float(v)) for v in [1, 2, 2, 4]] + [(2, "b", float(v)) for v in [2, 3, 5, 6]]
@@ -187,6 +231,27 @@ def test_bootstrap_is_partitioning_free_and_centred(units_odd):
         assert abs(v.mean() - g[k]) <= 4 * v.std(ddof=1) / math.sqrt(len(v))
 
 
+def test_bootstrap_spread_and_replicate_test(spark):
+    rng = np.random.default_rng(8)
+    rows = [(1, g, i, int(rng.binomial(v, 0.2 + 0.02 * g)), int(v)) for g in (0, 1) for i, v in enumerate(rng.integers(1, 30, 600))]
+    u = spark.createDataFrame(rows, "experiment_id long, exp_group int, user_id long, likes long, views long")
+    e = spark.createDataFrame([(1, 0, 1)], "experiment_id long, group_a int, group_b int")
+    boot = rs.poisson_bootstrap(u, 2000, seed=5).toPandas()
+    sides = []
+    for g in (0, 1):
+        likes, views = np.array([r[3:] for r in rows if r[1] == g]).T
+        ctr = likes.sum() / views.sum()
+        values = boot[boot["exp_group"] == g]["ctr_boot"].to_numpy()
+        assert len(values) == 2000
+        assert values.std(ddof=1) == pytest.approx(math.sqrt(((likes - ctr * views) ** 2).sum()) / views.sum(), rel=0.15)
+        assert abs(values.mean() - ctr) <= 4 * values.std(ddof=1) / math.sqrt(2000)
+        sides.append(values)
+    assert abs(np.corrcoef(*sides)[0, 1]) < 0.1
+    t, df = _welch(*sides)
+    got = rs.bootstrap_ctr_ttest(u, e, 2000, seed=5).collect()[0]
+    assert got["t_stat"] == pytest.approx(t, rel=1e-6) and got["df"] == pytest.approx(df, rel=1e-6)
+
+
 def test_bootstrap_interval_contains_diff(units_odd):
     u, e = units_odd
     for r in rs.bootstrap_ctr_interval(u, e, 400, seed=3).collect():
