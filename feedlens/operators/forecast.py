@@ -82,10 +82,11 @@ def fit_forecast(
 ) -> pd.DataFrame:
     """Point forecast, 5th/95th percentiles, trend and seasonality for ``horizon`` steps.
 
-    Counts are modelled on the log1p scale (``log_scale`` defaults to True when no value is
-    negative), where the daily season of activity is additive, and mapped back. On the original
-    scale ``seasonality`` is the season's effect at the forecast origin's level, so it repeats
-    every ``season`` steps, and ``trend`` is the rest of the prediction.
+    Counts are smoothed on the log1p scale (``log_scale`` defaults to True when no value is
+    negative), where the daily season of activity is additive. The forecast itself is additive in
+    counts: ``trend`` continues the level reached at the end of the series along the global trend
+    and the damped local slope, and ``seasonality`` is the daily season at that level, so it
+    repeats every ``season`` steps. A trend that falls for long enough can go below 0.
     """
     y = np.asarray(y, dtype=float)
     if log_scale is None:
@@ -107,14 +108,17 @@ def fit_forecast(
     damp_sum = np.cumsum(damping**h)
     future_t = n - 1 + h
     season_z = seas[future_t % m]
-    trend_z = d(future_t) + level + damp_sum * slope
-    pred = back(trend_z + season_z)
-    origin = d(n - 1) + level
+    point_z = d(future_t) + level + damp_sum * slope + season_z
     if log_scale:
-        season_part = np.exp(origin) * (np.exp(season_z) - 1.0)
+        line = _global_trend(n, y, trend)
+        origin = np.exp(d(n - 1) + level)
+        typical = np.exp(seas).mean()
+        season_part = origin * (np.exp(season_z) - typical)
+        trend_part = origin * typical * (1 + damp_sum * slope) - 1 + line(future_t) - line(n - 1)
     else:
         season_part = season_z
-    trend_part = pred - season_part
+        trend_part = point_z - season_z
+    pred = trend_part + season_part
 
     rng = np.random.default_rng(seed)
     lv = np.full(draws, level)
@@ -133,8 +137,9 @@ def fit_forecast(
         lv = new_lv
         sims[:, i] = obs
     base = d(future_t)
-    lower = np.minimum(back(np.percentile(sims, 5, axis=0) + base), pred)
-    upper = np.maximum(back(np.percentile(sims, 95, axis=0) + base), pred)
+    shift = pred - back(point_z)
+    lower = np.minimum(back(np.percentile(sims, 5, axis=0) + base) + shift, pred)
+    upper = np.maximum(back(np.percentile(sims, 95, axis=0) + base) + shift, pred)
     return pd.DataFrame(
         {"step": h, "prediction": pred, "lower": lower, "upper": upper, "trend": trend_part, "seasonality": season_part}
     )

@@ -29,6 +29,32 @@ def test_fit_forecast_recovers_planted_season():
     assert np.allclose(s[:24], s[24:48])
 
 
+def test_trend_of_counts_has_no_daily_cycle():
+    rng = np.random.default_rng(1)
+    t = np.arange(24 * 30)
+    y = rng.poisson((200 + 0.2 * t) * np.exp(0.8 * np.sin(2 * np.pi * t / 24)))
+    out = fc.fit_forecast(y[:-96], 240, seed=1)
+    steps = np.diff(out["trend"])
+    assert np.ptp(steps[96:]) < 1e-6 and steps[-1] == pytest.approx(0.25, abs=0.15)
+    assert _smape(y[-96:], out["prediction"][:96]) < 0.1
+
+
+def test_segments_are_forecast_independently(spark):
+    rng = np.random.default_rng(2)
+    hours = pd.date_range("2025-01-01", periods=24 * 14, freq="h")
+    rows = [(s, h, float(rng.poisson(50 * k * (2 + np.sin(h.hour / 4))))) for k, s in enumerate(["x", "y"], 1) for h in hours]
+    series = spark.createDataFrame(pd.DataFrame(rows, columns=["os", "ts", "value"]))
+    order = ["os", "ts"]
+    both = fc.forecast_series(series, ["os"], 48).toPandas().sort_values(order)
+    alone = fc.forecast_series(series.where("os = 'y'"), ["os"], 48).toPandas().sort_values(order)
+    assert both.groupby("os").size().tolist() == [48, 48]
+    pd.testing.assert_frame_equal(both[both["os"] == "y"].reset_index(drop=True), alone.reset_index(drop=True))
+    log_trend = fc.forecast_series(series, ["os"], 48, trend="loglinear", standardize=True).toPandas().sort_values(order)
+    assert np.allclose(log_trend["prediction"], log_trend["trend"] + log_trend["seasonality"])
+    last_day = series.toPandas().sort_values(order).groupby("os").tail(24)["value"].to_numpy().reshape(2, 24)
+    assert _smape(np.tile(last_day, 2).ravel(), log_trend["prediction"]) < 0.25
+
+
 def test_hourly_forecast_laws(spark, sf001):
     f = model_jobs.hourly_load_forecast(spark, sf001).toPandas().sort_values("ts")
     assert len(f) == 720
