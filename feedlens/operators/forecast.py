@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -301,8 +301,8 @@ def damping_tuning(rows: DataFrame) -> DataFrame:
     """Mean per-fold sMAPE per damping; the lowest (ties to the smaller damping) is best."""
     per_fold = rows.groupBy("damping", "fold").agg(F.avg(smape_term(F.col("actual"), F.col("prediction"))).alias("s"))
     per_damping = per_fold.groupBy("damping").agg(F.avg("s").alias("smape"))
-    best = per_damping.agg(F.min_by("damping", F.struct("smape", "damping")).alias("best")).first()["best"]
-    return per_damping.select("damping", "smape", (F.col("damping") == F.lit(best)).alias("is_best"))
+    rank = F.struct("smape", "damping")
+    return per_damping.select("damping", "smape", (rank == F.min(rank).over(Window.partitionBy())).alias("is_best"))
 
 
 def peak_summary(forecast: DataFrame) -> DataFrame:

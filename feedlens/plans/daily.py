@@ -205,8 +205,6 @@ def upsert_user_dimension_day(
     else:
         merged = dim.merge_summaries(day_rows.drop("part"))
     merged = merged.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int"))
-    # One task per part, so each rewritten part is one file rather than one per shuffle partition.
-    merged = merged.repartition(parts, "part")
     storage.checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     storage.replace_partitions(merged, path, ["part"])
