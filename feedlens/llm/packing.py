@@ -140,8 +140,10 @@ def pack(pieces: DataFrame, capacity: int, block_pieces: int = 2000, islands: in
         return run
 
     schema = "block long, island int, sizes array<long>, elites array<array<array<int>>>"
+    # Islands are small tables but long work: their number, not their size, decides how many tasks they get.
+    tasks = -(-blocks * islands // 8)
     for epoch in range(epochs):
-        state = materialized(state.repartition("block", "island").mapInArrow(island_epoch(epoch), schema))
+        state = materialized(state.repartition(tasks, "block", "island").mapInArrow(island_epoch(epoch), schema))
         guests = state.select("block", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), F.slice("elites", 1, 1).alias("guests"))
         migrated = state.join(guests, ["block", "island"]).select("block", "island", "sizes", F.concat("elites", "guests").alias("elites"))
         best = state.groupBy("block").agg(F.min_by(F.get("elites", F.lit(0)), F.struct(F.size(F.get("elites", F.lit(0))), F.col("island"))).alias("bins"))
