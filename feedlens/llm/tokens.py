@@ -9,7 +9,9 @@ piece are encoded whole.
 
 from __future__ import annotations
 
+import os
 import re
+import struct
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -21,35 +23,42 @@ OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -​    　﻿]")
 MAX_REMEMBERED = 1_000_000
 
 
+class KnownPieces(dict):
+    """Ids of the pieces met so far; a new piece is encoded when it is first looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if len(self) > MAX_REMEMBERED:
+            self.clear()
+        ids = self[piece] = None if OTHER_SPACE.search(piece) else self.encode(piece)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to arrays of unsigned little-endian ids, 2 bytes wide if the vocabulary fits."""
 
     def __init__(self, definition: str):
+        # Spark runs one task per core; the library's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes | None] = {}
+        self.known = KnownPieces(self.library)
 
-    def library(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.kind).tobytes() for e in encoded]
+    def library(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = PIECE.findall(text)
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, ids in zip(new, self.library(new)):
-                known[piece] = None if OTHER_SPACE.search(piece) else ids
         try:
-            ids = b"".join([known[p] for p in pieces])
+            ids = b"".join(map(self.known.__getitem__, PIECE.findall(text)))
         except TypeError:
-            ids = self.library([text])[0]
+            ids = self.library(text)
         return np.frombuffer(ids, dtype=self.kind)
 
 
