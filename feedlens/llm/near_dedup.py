@@ -30,9 +30,11 @@ from feedlens.llm.common import materialized
 from feedlens.llm.graph import components
 from feedlens.llm.wordhash import gram_hashes, hash_words, mix, slices
 
-#: Lists up to this length give all pairs, longer ones pairs with HUBS typical members.
+#: Lists up to this length give all pairs, longer ones first pairs with HUBS typical members.
 SHORT_LIST = 64
 HUBS = 16
+#: Members of a long list that are compared with as many others at a time.
+BLOCK = 512
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -75,16 +77,20 @@ def least_overlap(n: Column, k: int, threshold: float) -> Column:
     return F.greatest(F.when(n <= threshold * k, exact).otherwise(likely), F.lit(1))
 
 
-def candidate_pairs(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b) of nodes that may be linked, from inverted lists of rare values."""
+def rare_values(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
+    """The inverted lists: each node with its rarest shared values, of which any linked node has one."""
     postings = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     shared = postings.join(lists, "value").groupBy("node", "n_shingles").agg(F.collect_list(F.struct("df", "value")).alias("values"), F.sum("df").alias("typical"))
     size = F.least("n_shingles", F.lit(k))
     prefix = size - least_overlap(F.col("n_shingles"), k, threshold) + 1 - (size - F.size("values"))
     keys = shared.where(prefix > 0).select("node", "n_shingles", "typical", F.explode(F.slice(F.array_sort("values"), 1, prefix.cast("int"))).alias("v")).select("node", "n_shingles", F.shiftleft("typical", 16).bitwiseOR(F.pmod(F.xxhash64("node"), F.lit(1 << 16))).alias("typical"), "v.*")
-    keys = materialized(keys)
+    return materialized(keys)
 
+
+def candidate_pairs(keys: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) of nodes that may be linked: all of short lists, those with typical
+    members of long ones."""
     member = F.struct("node", "n_shingles")
     short = keys.where(F.col("df") <= SHORT_LIST).groupBy("value").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
     short = short.select(F.explode("members").alias("x"), "members").select("x", F.explode("members").alias("y"))
@@ -98,6 +104,50 @@ def candidate_pairs(nodes: DataFrame, k: int, threshold: float) -> DataFrame:
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def unmet_pairs(keys: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) that share a long list and enough of their sketches, but are in different
+    components of ``groups``.
+
+    The members of a list's largest component need no comparison with each other, so they form
+    blocks of their own; all other pairs of blocks are compared."""
+    long = keys.where(F.col("df") > SHORT_LIST).select("value", "node")
+    long = materialized(long.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    parts = long.groupBy("value", "component").agg(F.count("*").alias("n"))
+    lists = parts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_apart")).where("n_apart > 0")
+    n_apart, n_main = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("n_apart", "n_main"))
+    spread = lambda n: F.pmod(F.xxhash64("node", F.lit(2)), n).cast("int")
+    apart = F.col("component") != F.col("main")
+    open_lists = long.join(lists, "value").select("value", "node", "component", F.when(apart, spread(n_apart)).otherwise(n_apart + spread(n_main)).alias("block"), F.when(apart, n_apart + n_main).otherwise(n_apart).alias("n_others"))
+    places = open_lists.groupBy("node", "component").agg(F.array_sort(F.collect_list(F.struct("value", "block", "n_others"))).alias("places"))
+    members = places.join(nodes.select("node", "n_shingles", "sketch", least_overlap(F.col("n_shingles"), k, threshold).cast("int").alias("least")), "node")
+    members = members.withColumn("values", F.col("places.value")).withColumn("place", F.explode("places")).select("node", "component", "n_shingles", "sketch", "least", "values", "place.*")
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1))).drop("n_others")
+    met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+    def compare(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        value, low, high = (x.as_py() for x in key)
+        node, component, size, least, block = (part.column(c).to_numpy() for c in ("node", "component", "n_shingles", "least", "block"))
+        x, y = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        sketch = part.column("sketch").combine_chunks()
+        owner = np.repeat(np.arange(len(node)), np.diff(sketch.offsets.to_numpy()))
+        _, place, often = np.unique(sketch.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = often > 1
+        held = np.zeros((len(node), int(shared.sum())), np.float32)
+        inside = shared[place]
+        held[owner[inside], (np.cumsum(shared) - 1)[place[inside]]] = 1
+        enough = held[x] @ held[y].T >= np.maximum(least[x][:, None], least[y])
+        enough &= component[x][:, None] != component[y]
+        enough &= np.minimum(size[x][:, None], size[y]) >= threshold * np.maximum(size[x][:, None], size[y]) - 1e-9
+        i, j = np.nonzero(enough)
+        values = [set(v) for v in part.column("values").to_pylist()] if len(i) else []
+        # A pair that shares several lists counts in the first of them.
+        found = [(node[a], node[b]) for a, b in zip(x[i], y[j]) if min(values[a] & values[b]) == value]
+        ends = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+    return met.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def likely_pairs(pairs: DataFrame, nodes: DataFrame, k: int, threshold: float) -> DataFrame:
     """Pairs whose similarity, estimated from the sketch of their union, may reach the threshold."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
@@ -148,8 +198,13 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, k
     known = F.coalesce(F.col("doc_id"), F.lit(0))
     nodes = rows.where("n_shingles > 0").groupBy(*signs, "n_shingles").agg(F.min("doc_id").alias("smallest"), F.min(known).alias("first_id"), F.min_by("text_key", known).alias("text_key"), F.min_by("sketch", known).alias("sketch"))
     nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()))
-    pairs = materialized(likely_pairs(candidate_pairs(nodes, k, threshold), nodes, k, threshold))
-    groups = components(linked_pairs(pairs, nodes, docs, n_words, threshold))
+    keys = rare_values(nodes, k, threshold)
+    linked = lambda pairs: materialized(linked_pairs(materialized(likely_pairs(pairs, nodes, k, threshold)), nodes, docs, n_words, threshold))
+    links = linked(candidate_pairs(keys, threshold))
+    groups = components(links)
+    more = linked(unmet_pairs(keys, nodes, groups, k, threshold))
+    if not more.isEmpty():
+        groups = components(links.union(more))
     labelled = materialized(nodes.select(*signs, "node", "smallest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     names = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
     labelled = labelled.join(names, "component").select(*signs, "component_id")

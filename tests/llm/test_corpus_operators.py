@@ -220,6 +220,16 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_of_widely_shared_paragraphs_meet(spark):
+    rng = np.random.default_rng(9)
+    paragraphs = [prose(600 + i, 100) for i in range(24)]
+    texts = [" ".join(paragraphs[i] for i in rng.choice(24, 6, replace=False)) for _ in range(500)]
+    copies = {1000 + i: texts[i].replace(" ", " changed ", 1) for i in range(0, 500, 5)}
+    out = near_dedup.near_duplicates(documents(spark, [*enumerate(texts), *copies.items()]), n_words=4).collect()
+    component = {r.doc_id: r.component_id for r in out}
+    assert [i for i in copies if component[i] != component[i - 1000]] == []
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
