@@ -1,18 +1,18 @@
-"""Removal of repeated multi-line passages by content-defined chunks.
+"""Removal of repeated multi-line passages.
 
-A text is cut after every line at which a rolling hash over the last two line hashes is 0 modulo
-``mean_lines``. The cuts depend on the neighbouring lines alone, so a passage that moved within or
-between documents is cut the same way after at most two lines. A chunk of two or more lines that
-occurs elsewhere is kept at its first place (smallest id, then earliest in the text) and removed
-everywhere else. Chunks are found by hash; before anything is removed their bytes are compared, and
-chunks that only share a hash stay.
+A passage is two or more consecutive lines with text. Every pair of neighbouring lines is looked up
+by the hashes of both; one that occurs earlier (smallest id, then earliest in the text) is removed, so
+of a longer passage every line goes, wherever it starts and whatever surrounds it. A pair that
+overlaps its own first place stays. Before anything is removed the bytes of the lines are compared;
+pairs with a line that only shares its hash with another stay.
 
-Only hashes are shuffled to find repeats; texts move once for the byte comparison, where equal
-chunks are merged before the shuffle, and once for the removal.
+Only hashes are shuffled to find repeats; repeated lines move once for the byte comparison, where
+equal ones are merged before the shuffle, and texts once for the removal.
 
-Defined cases: a null text stays null; texts of one line, and single-line chunks, are never changed;
-rows with equal id and text are one document and are cleaned alike; other columns are kept as they
-are; an empty table gives an empty result.
+Defined cases: a null text stays null; texts of one line, and single lines that occur elsewhere
+between other neighbours, are never changed; blank lines belong to the line before them and are not
+compared; a copy of a whole text of several lines becomes empty; rows with equal id and text are one
+document and are cleaned alike; other columns are kept as they are; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,47 +20,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import materialized
+from feedlens.llm.common import SPACES, materialized
 
 KEY = ["id_key", "text_key"]
 
+#: A line break before a line with text.
+BREAK = r"\n(?=[ \t\x0B\f\r]*[^ \t\n\x0B\f\r])"
 
-def chunked(docs: DataFrame, mean_lines: int) -> DataFrame:
-    """``docs`` with never-null keys and ``chunks``, the text's pieces of whole lines in order."""
+
+def with_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with never-null keys and ``lines``, each with the blank lines after it."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.withColumns({"id_key": F.coalesce(F.col("doc_id"), F.lit(0)), "text_key": F.xxhash64(text, F.col("doc_id").isNull()), "lines": F.split(text, "\n")})
-    hashes = F.transform("lines", lambda x: F.xxhash64(x))
-    rolling = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("long")), hashes), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-    ends = F.filter(F.transform(rolling, lambda cut, i: F.when(cut | (i >= F.size("lines") - 1), F.least(i + 1, F.size("lines")))), lambda e: e.isNotNull())
-    rows = rows.withColumn("ends", F.array_distinct(ends))
-    pieces = F.zip_with(F.concat(F.array(F.lit(0)), F.expr("slice(ends, 1, size(ends) - 1)")), "ends", lambda a, b: F.struct((b - a).alias("n_lines"), F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("text")))
-    return rows.withColumn("chunks", pieces).drop("lines", "ends")
-
-
-def repeated_chunks(docs: DataFrame, mean_lines: int) -> DataFrame:
-    """Keys and numbers of the chunks to remove, one row per document that loses any."""
-    rows = chunked(docs.select("doc_id", "text"), mean_lines)
-    placed = F.filter(F.transform("chunks", lambda c, i: F.struct(i.alias("number"), c["n_lines"].alias("n_lines"), F.xxhash64(c["text"]).alias("hash"))), lambda c: c["n_lines"] > 1)
-    found = materialized(rows.select(*KEY, F.explode(placed).alias("c")).select(*KEY, "c.number", "c.hash"))
-    often = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = materialized(found.join(often, "hash"))
-
-    asked = found.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
-    texts = rows.select(*KEY, "chunks").join(asked, KEY).select(F.explode(F.transform("numbers", lambda i: F.get("chunks", i)["text"])).alias("chunk"))
-    distinct = texts.select(F.xxhash64("chunk").alias("hash"), "chunk").distinct()
-    same = distinct.groupBy("hash").agg(F.count("*").alias("n_texts")).where("n_texts = 1").select("hash")
+    return docs.withColumns({"id_key": F.coalesce(F.col("doc_id"), F.lit(0)), "text_key": F.xxhash64(text, F.col("doc_id").isNull()), "lines": F.split(text, BREAK)})
+
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Keys and numbers of the lines to remove, one row per document that loses any."""
+    # Only the first line can be blank: blank lines at the start of a text have no line before them.
+    bare = F.transform("lines", lambda x, i: F.when((i > 0) | (F.btrim(x, F.lit(SPACES)) != ""), F.substring_index(x, "\n", 1)))
+    rows = with_lines(docs.select("doc_id", "text")).select(*KEY, bare.alias("lines"))
+    hashes = rows.select(*KEY, F.transform("lines", lambda x: F.when(x.isNotNull(), F.xxhash64(x))).alias("hashes"))
+    pairs = F.zip_with("hashes", F.expr("slice(hashes, 2, size(hashes))"), lambda a, b: F.struct(a.alias("one"), b.alias("two")))
+    found = hashes.select(*KEY, F.posexplode(pairs).alias("number", "pair")).select(*KEY, "number", "pair.*").where("one IS NOT NULL AND two IS NOT NULL")
+    found = materialized(found.distinct())
     place = F.struct("id_key", "text_key", "number")
-    first = found.groupBy("hash").agg(F.min(place).alias("first")).join(same, "hash")
-    return found.join(first, "hash").where(place > F.col("first")).groupBy(*KEY).agg(F.collect_set("number").alias("repeated"))
+    often = found.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    found = materialized(found.join(often, ["one", "two"]))
+
+    asked = found.select(*KEY, F.explode(F.array("number", F.col("number") + 1)).alias("number")).groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
+    texts = rows.join(asked, KEY).select(F.explode(F.transform("numbers", lambda i: F.get("lines", i))).alias("line"))
+    distinct = texts.select(F.xxhash64("line").alias("hash"), "line").distinct()
+    clashes = distinct.groupBy("hash").agg(F.count("*").alias("n_lines")).where("n_lines > 1").select("hash")
+
+    same_text = (F.col("id_key") == F.col("first.id_key")) & (F.col("text_key") == F.col("first.text_key"))
+    later = found.where(~same_text | (F.col("number") > F.col("first.number") + 1))
+    # Clashes of 64-bit hashes are few; sending them to all tasks keeps a very common line from filling one.
+    for side in ("one", "two"):
+        later = later.join(F.broadcast(clashes.withColumnRenamed("hash", side)), side, "left_anti")
+    return later.select(*KEY, F.explode(F.array("number", F.col("number") + 1)).alias("number")).groupBy(*KEY).agg(F.collect_set("number").alias("repeated"))
 
 
-def remove_repeated_passages(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``n_removed_lines``."""
-    rows = chunked(docs, mean_lines).join(repeated_chunks(docs, mean_lines), KEY, "left")
-    gone = F.expr("filter(chunks, (c, i) -> array_contains(repeated, i))")
-    left = F.expr("filter(chunks, (c, i) -> NOT array_contains(repeated, i))")
-    cleaned = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["text"]), "\n"))
-    removed = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, c: n + c["n_lines"]), F.lit(0)).cast("long")
+    rows = with_lines(docs).join(repeated_lines(docs), KEY, "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
+    cleaned = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    n_lines = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
+    removed = F.coalesce(F.aggregate("repeated", F.lit(0), lambda n, i: n + n_lines(F.get("lines", i))), F.lit(0)).cast("long")
     columns = [cleaned.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed_lines"]
     return rows.select(*columns, removed.alias("n_removed_lines"))

@@ -193,6 +193,26 @@ def test_repeated_passages_go_once(spark, odd_docs, no_docs):
     assert line_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_short_passages_go_whatever_surrounds_them(spark):
+    line = lambda i: prose(2000 + i, 8)
+    rows, want = [], {}
+    for n in range(2, 7):
+        for k in range(8):
+            at = 1000 * n + 40 * k
+            passage = [line(at + i) for i in range(n)]
+            for copy in range(2):
+                before, after = line(at + 10 + copy), line(at + 20 + copy)
+                rows.append((len(rows), "\n".join([before, *passage, after])))
+                want[len(rows) - 1] = (f"{before}\n{after}", n) if copy else (rows[-1][1], 0)
+    heading = line(1)
+    more = [f"{line(2)}\n{heading}\n\n{line(3)}", f"{line(4)}\n{heading}\n\n{line(5)}", "be\nbe\nbe", "to\nto\nto\nto"]
+    for text, left in zip(more, [*more[:3], "to\nto"]):
+        rows.append((len(rows), text))
+        want[len(rows) - 1] = (left, text.count("\n") - left.count("\n"))
+    out = line_dedup.remove_repeated_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in out} == want
+
+
 def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     rows = []
     for group in range(12):
