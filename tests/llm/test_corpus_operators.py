@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedlens.llm import fingerprints, licenses, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup, token_files
 from feedlens.llm.graph import components
 from helpers import documents, odd_rows, prose
@@ -213,6 +214,12 @@ def test_short_passages_go_whatever_surrounds_them(spark):
     assert {r.doc_id: (r.text, r.n_removed_lines) for r in out} == want
 
 
+def test_copies_of_whole_documents_leave_the_corpus(spark):
+    rows = [(10 * n + copy, "\n".join(prose(3000 + 50 * n + i, 8) for i in range(n))) for n in (2, 3, 5, 10, 30) for copy in range(3)]
+    kept = corpus_pipeline.without_repeated_passages(spark, documents(spark, rows), "").collect()
+    assert {r.doc_id: r.text for r in kept} == {i: text for i, text in rows if i % 10 == 0}
+
+
 def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     rows = []
     for group in range(12):
