@@ -74,6 +74,16 @@ class Scanner:
             self.seeds.add_word(piece, (len(piece), where))
         self.seeds.make_automaton()
 
+    def matches(self, k: int, text: str, low: int, high: int) -> Iterator:
+        """All places of notice ``k`` between two positions: the best match, then those before and after it."""
+        _, length, errors, pattern = self.notices[k]
+        parts = [(low, high)]
+        while parts:
+            low, high = parts.pop()
+            if high - low >= length - errors and (m := pattern.search(text, low, high)):
+                yield m
+                parts += [(low, m.start()), (m.end(), high)]
+
     def near_notices(self, text: str) -> list[tuple[str, int, int, int]]:
         """(label, first word, last word, errors) of every notice found with allowed errors."""
         regions: dict[int, list[list[int]]] = {}
@@ -89,9 +99,9 @@ class Scanner:
                     known.append([low, high])
         found = []
         for k, spans in regions.items():
-            label, _, _, pattern = self.notices[k]
+            label = self.notices[k][0]
             for low, high in spans:
-                for m in pattern.finditer(text, low, min(high, len(text))):
+                for m in self.matches(k, text, low, min(high, len(text))):
                     first = text.count(" ", 0, m.start() + 1) - 1
                     found.append((label, first, first + m.group().strip().count(" "), sum(m.fuzzy_counts)))
         return found

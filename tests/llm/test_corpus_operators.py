@@ -329,3 +329,11 @@ def test_license_places_and_changed_notices(spark, odd_docs, no_docs):
     assert (out[4].n_words, out[4].score, out[4].labels) == (0, 0.0, "")
     assert licenses.scan_licenses(odd_docs).count() == len(odd_rows())
     assert licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_notices_in_a_row_are_all_found():
+    # The misspelled notices are made up for this test.
+    notice = "released under the mit license"
+    row = [notice.replace("under", "undr"), notice, notice.replace("released", "releasd").replace("license", "licence"), notice]
+    found = licenses.Scanner(licenses.PHRASES, licenses.NOTICES, 0.08).scan(" ".join(row))[-1]
+    assert [(f["first_word"], f["last_word"], f["errors"]) for f in found] == [(0, 4, 1), (5, 9, 0), (10, 14, 2), (15, 19, 0)]
