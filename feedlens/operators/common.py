@@ -11,9 +11,10 @@ from feedlens.functions.timecols import utc_date
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each row: a log row delivered twice is one event.
 
-    The shuffle is keyed on every column, so a hot user or post cannot skew it.
+    The shuffle is keyed on every column, so a hot user or post cannot skew it. Rows of the shared activity
+    log (which carry their ``event_date``; raw rows do not) are distinct already and pass unchanged.
     """
-    return df.dropDuplicates()
+    return df if "event_date" in df.columns else df.dropDuplicates()
 
 
 def with_event_date(df: DataFrame, ts: str = "time", name: str = "event_date") -> DataFrame:

@@ -8,13 +8,16 @@ aggregate; its distinct-sender count uses Spark's two-phase distinct aggregation
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.timecols import in_utc_days, utc_date, up_to_utc_day
 from feedlens.operators.common import distinct_rows, is_like, is_view
+from feedlens.operators.history import attribute_history, attributes_on
 
 MESSAGE_MEASURES = ["messages_received", "messages_sent", "users_received", "users_sent"]
 SLICE_MEASURES = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
@@ -58,18 +61,25 @@ def user_message_daily(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_value(attr: str, ts: str = "time") -> Column:
-    """Aggregate: the attribute on the latest row where it is non-null, ties to the smallest value.
-
-    Implemented as the minimum of (-time, value), which merges map-side like any minimum.
-    """
-    key = F.struct((-F.unix_micros(F.col(ts))).alias("k"), F.col(attr).alias("v"))
-    return F.min(F.when(F.col(attr).isNotNull(), key))
+def on_days(dates: list[dt.date]) -> Column:
+    """Rows of the given UTC days, as one range on the raw timestamp per unbroken run of days."""
+    days = sorted(set(dates))
+    starts = [d for d in days if d - dt.timedelta(days=1) not in days]
+    ends = [d for d in days if d + dt.timedelta(days=1) not in days]
+    return functools.reduce(operator.or_, [in_utc_days("time", a, b) for a, b in zip(starts, ends)])
 
 
-def attribute_rows(feed: DataFrame, messages: DataFrame, attrs: list[str]) -> DataFrame:
-    """Rows that report a user's attributes: all feed rows and all sent messages."""
-    return feed.select("user_id", "time", *attrs).unionByName(messages.select("user_id", "time", *attrs))
+def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Feed and message facts of every user active on a day; receiving a message counts."""
+    feed_facts = (
+        distinct_rows(feed)
+        .groupBy(utc_date("time").alias("event_date"), "user_id")
+        .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+    )
+    facts = feed_facts.join(user_message_daily(messages), ["event_date", "user_id"], "full")
+    return facts.select(
+        "event_date", "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]]
+    )
 
 
 def user_activity_daily(
@@ -77,81 +87,29 @@ def user_activity_daily(
     messages: DataFrame,
     dates: list[dt.date] | None = None,
     attributes: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """One row per active user and day: feed and message facts plus as-of attributes.
 
     A user is active on a day with a feed row or a sent or received message. gender, age and os are
     the latest non-null values the user reported up to the end of that day (earlier days count), so
     a receive-only user inherits attributes from past activity. With ``dates`` only those days are
-    produced, and only rows up to the last of them are read.
+    produced.
 
-    For a single date, ``attributes`` (user_id, gender, age, os as of the end of that date, e.g.
-    the stored user dimension maintained up to that date) replaces the scan of the history, so a
-    nightly run reads one day of logs instead of all of them.
+    The attributes come from ``history`` (see ``history.attribute_history``), which is built from the given
+    logs when absent. For a single date, ``attributes`` (user_id, gender, age, os as of its end, e.g. the
+    stored user dimension maintained up to that date) serves as well.
     """
     attrs = ["gender", "age", "os"]
-    if dates:
-        in_days = F.lit(False)
-        for d in dates:
-            in_days = in_days | in_utc_days("time", d, d)
-        feed_d, msgs_d = feed.where(in_days), messages.where(in_days)
-        history = up_to_utc_day("time", max(dates))
-        feed_h, msgs_h = feed.where(history), messages.where(history)
-    else:
-        feed_d, msgs_d, feed_h, msgs_h = feed, messages, feed, messages
-
-    feed_facts = (
-        distinct_rows(feed_d)
-        .groupBy(utc_date("time").alias("event_date"), "user_id")
-        .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
-    )
-    facts = feed_facts.join(user_message_daily(msgs_d), ["event_date", "user_id"], "full")
-    facts = facts.select(
-        "event_date", "user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["views", "likes", *MESSAGE_MEASURES]]
-    )
-
-    if dates and len(set(dates)) == 1 and attributes is not None:
+    facts = activity_facts(feed.where(on_days(dates)), messages.where(on_days(dates))) if dates else activity_facts(feed, messages)
+    if attributes is not None and dates and len(set(dates)) == 1:
         out = facts.join(attributes.select("user_id", *attrs), "user_id", "left")
-        return out.select(
-            "event_date", "user_id", *attrs, "views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"
-        )
-    if dates and len(set(dates)) == 1:
-        # One day (the nightly run): the latest attributes up to its end are one aggregate per
-        # user over the history, joined to that day's facts; no per-day rows and no window.
-        latest = attribute_rows(feed_h, msgs_h, attrs).groupBy("user_id").agg(*[latest_value(a).alias(a) for a in attrs])
-        out = facts.join(latest, "user_id", "left")
-        return _activity_columns(out)
-    per_day = (
-        attribute_rows(feed_h, msgs_h, attrs)
-        .groupBy(utc_date("time").alias("event_date"), "user_id")
-        .agg(*[latest_value(a).alias(a) for a in attrs])
-    )
-    keys = facts.select("event_date", "user_id").unionByName(
-        per_day.select("event_date", "user_id")
-    ).distinct()
-    stacked = keys.join(per_day, ["event_date", "user_id"], "left")
-    w = Window.partitionBy("user_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    asof = stacked.select(
-        "event_date", "user_id", *[F.last(a, ignorenulls=True).over(w).alias(a) for a in attrs]
-    )
-    out = facts.join(asof, ["event_date", "user_id"], "left")
-    return _activity_columns(out)
-
-
-def _activity_columns(out: DataFrame) -> DataFrame:
-    return out.select(
-        "event_date",
-        "user_id",
-        F.col("gender.v").alias("gender"),
-        F.col("age.v").alias("age"),
-        F.col("os.v").alias("os"),
-        "views",
-        "likes",
-        "messages_received",
-        "messages_sent",
-        "users_received",
-        "users_sent",
-    )
+    else:
+        if history is None:
+            so_far = up_to_utc_day("time", max(dates)) if dates else F.lit(True)
+            history = attribute_history(feed.where(so_far), messages.where(so_far), attrs)
+        out = attributes_on(facts, history, attrs)
+    return out.select("event_date", "user_id", *attrs, "views", "likes", *MESSAGE_MEASURES)
 
 
 def dimension_slices(activity: DataFrame) -> DataFrame:

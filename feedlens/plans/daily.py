@@ -17,6 +17,7 @@ from feedlens import storage
 from feedlens.functions.timecols import in_utc_days, to_date, utc_date
 from feedlens.operators import dimension as dim
 from feedlens.operators import etl, ingest, reports
+from feedlens.plans.activity_log import shared_logs, user_attribute_history
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages
 
 DEFAULT_AS_OF = dt.date(2025, 5, 12)
@@ -27,21 +28,15 @@ def _out(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
 
 
 def user_feed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.user_feed_daily(read_feed(spark, data_dir))
+    return etl.user_feed_daily(shared_logs(spark, data_dir)[0])
 
 
 def user_message_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.user_message_daily(read_messages(spark, data_dir))
+    return etl.user_message_daily(shared_logs(spark, data_dir)[1])
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir))
-
-
-def _store_slices(spark: SparkSession, slices: DataFrame, path: str) -> DataFrame:
-    storage.ensure_table(spark, path, etl.SLICE_SCHEMA, ["event_date"])
-    storage.replace_partitions(slices, path, ["event_date"])
-    return storage.read_table(spark, path, etl.SLICE_SCHEMA)
+    return etl.user_activity_daily(*shared_logs(spark, data_dir), history=user_attribute_history(spark, data_dir))
 
 
 def user_slices_daily_etl(
@@ -54,13 +49,16 @@ def user_slices_daily_etl(
     """Slices of the day before ``as_of``, stored as that date's partition of the slice table.
 
     With ``dimension_path`` (a user dimension kept by ``upsert_user_dimension_day`` up to and
-    including that day, and no later) the as-of attributes are read from it instead of from the
-    whole log history.
+    including that day, and no later) the as-of attributes are read from it instead of from the stored
+    attribute history.
     """
     day = to_date(as_of) - dt.timedelta(days=1)
-    attributes = dim.finish(spark.read.parquet(dimension_path)) if dimension_path else None
-    activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir), [day], attributes)
-    slices = etl.dimension_slices(activity.where(F.col("event_date") == F.lit(day)))
+    feed, messages = [log.where(F.col("event_date") == F.lit(day)) for log in shared_logs(spark, data_dir, out_dir)]
+    if dimension_path:
+        activity = etl.user_activity_daily(feed, messages, [day], attributes=dim.finish(spark.read.parquet(dimension_path)))
+    else:
+        activity = etl.user_activity_daily(feed, messages, [day], history=user_attribute_history(spark, data_dir, out_dir))
+    slices = etl.dimension_slices(activity)
     path = f"{_out(spark, data_dir, out_dir)}/user_slices"
     storage.replace_partition(slices, path, "event_date", day)
     stored = storage.read_table(spark, path, etl.SLICE_SCHEMA)
@@ -68,15 +66,22 @@ def user_slices_daily_etl(
 
 
 def user_slices_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every day's slices at once; replaces the stored partitions of those days only."""
-    activity = etl.user_activity_daily(read_feed(spark, data_dir), read_messages(spark, data_dir))
-    slices = etl.dimension_slices(activity)
+    """Slices of every day of the logs at once, each replacing that day's stored partition.
+
+    A day of the logs without any activity (only messages without a receiver) has no slices: what an
+    earlier run stored for it is replaced by nothing. Partitions of other days stay.
+    """
+    feed, messages = shared_logs(spark, data_dir, out_dir)
+    history = user_attribute_history(spark, data_dir, out_dir)
     path = f"{_out(spark, data_dir, out_dir)}/user_slices"
-    slices = slices.persist()
-    written = [r[0] for r in slices.select("event_date").distinct().collect()]
-    stored = _store_slices(spark, slices, path)
-    slices.unpersist()
-    return stored.where(F.col("event_date").isin(written))
+    storage.ensure_table(spark, path, etl.SLICE_SCHEMA, ["event_date"])
+    storage.replace_partitions(etl.dimension_slices(etl.user_activity_daily(feed, messages, history=history)), path, ["event_date"])
+    to_someone = F.col("receiver_id").isNotNull()
+    rows = feed.select("event_date", F.lit(True).alias("active")).unionByName(messages.select("event_date", to_someone.alias("active")))
+    days = {r["event_date"]: r["active"] for r in rows.groupBy("event_date").agg(F.max("active").alias("active")).collect()}
+    for day in [d for d, active in days.items() if not active]:
+        storage.replace_partition(spark.createDataFrame([], etl.SLICE_SCHEMA), path, "event_date", day)
+    return storage.read_table(spark, path, etl.SLICE_SCHEMA).where(F.col("event_date").isin(list(days)))
 
 
 FEED_REPORT_SCHEMA = T.StructType(
@@ -115,7 +120,7 @@ def feed_daily_report(
     spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     as_of = to_date(as_of)
-    report = reports.feed_daily_report(read_feed(spark, data_dir), as_of)
+    report = reports.feed_daily_report(shared_logs(spark, data_dir, out_dir)[0], as_of)
     return _store_report(spark, report, f"{_out(spark, data_dir, out_dir)}/feed_daily_report", FEED_REPORT_SCHEMA, as_of)
 
 
@@ -123,12 +128,12 @@ def app_daily_report(
     spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     as_of = to_date(as_of)
-    report = reports.app_daily_report(read_feed(spark, data_dir), read_messages(spark, data_dir), as_of)
+    report = reports.app_daily_report(*shared_logs(spark, data_dir, out_dir), as_of)
     return _store_report(spark, report, f"{_out(spark, data_dir, out_dir)}/app_daily_report", APP_REPORT_SCHEMA, as_of)
 
 
 def kpi_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.kpi_week_over_week(read_feed(spark, data_dir), read_messages(spark, data_dir))
+    return reports.kpi_week_over_week(*shared_logs(spark, data_dir))
 
 
 def daily_jobs_entry(
@@ -180,7 +185,7 @@ def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dim.user_dimension(read_feed(spark, data_dir), read_messages(spark, data_dir))
+    return dim.user_dimension(*shared_logs(spark, data_dir))
 
 
 DIMENSION_PARTS = 16
@@ -212,7 +217,7 @@ def upsert_user_dimension_day(
 
 def user_dimension_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily upsert for every date of the logs, in date order; return the stored table."""
-    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    feed, messages = shared_logs(spark, data_dir, out_dir)
     path = f"{_out(spark, data_dir, out_dir)}/user_dimension"
     days = sorted(
         r[0]
@@ -231,5 +236,5 @@ def user_dimension_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str
 def report_messages(spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Texts of both morning reports for ``as_of`` (feed summary, one line per app KPI)."""
     as_of = to_date(as_of)
-    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    feed, messages = shared_logs(spark, data_dir)
     return reports.report_messages(reports.feed_daily_report(feed, as_of), reports.app_daily_report(feed, messages, as_of))

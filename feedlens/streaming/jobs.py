@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from feedlens import storage
 from feedlens.operators import anomaly as an
 from feedlens.operators import etl
-from feedlens.operators.common import distinct_rows, is_like, is_view
+from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
 from feedlens.operators.engagement import user_day_flags
 from feedlens.operators.ingest import clean_feed, clean_messages
-from feedlens.functions.timecols import utc_date
+from feedlens.functions.timecols import clock_label, quarter_hour_start, utc_date
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules
 from feedlens.streaming.store import (
     STORED_FEED_SCHEMA,
@@ -92,6 +92,105 @@ def stream_ingest_message_actions(spark: SparkSession, data_dir: str, out_dir: s
     return _ingest_table(spark, data_dir, "messages", out_dir, checkpoint, max_files)
 
 
+# Bucket metrics and alerts ------------------------------------------------------------------------
+
+MONITOR_SCHEMA = "ts timestamp, hm string, feed_users bigint, likes bigint, views bigint, ctr double, message_users bigint, messages_sent bigint, event_date date"
+ALERT_SCHEMA = "metric string, ts timestamp, value double, low double, up double, deviation double"
+
+
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """Every log row once, and every user once per log and 15-minute bucket (``is_visit``).
+
+    The state of the stream remembers both, keyed by the row and by (log, bucket, user). It has no
+    watermark, so rows count however late they are, and each batch does work for its own rows only. The
+    state grows with the distinct rows; a long-running job keeps it on disk with Spark's RocksDB state store.
+    """
+    visit = {"log": F.col("log"), "user_id": F.col("user_id"), "time": quarter_hour_start("time")}
+    row = F.struct(*stream.columns, F.lit(False).alias("is_visit"))
+    user = F.struct(*[visit.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in stream.schema], F.lit(True).alias("is_visit"))
+    return stream.select(F.explode(F.array(row, user)).alias("r")).select("r.*").dropDuplicates()
+
+
+def _bucket_changes(new: DataFrame) -> DataFrame:
+    """How much the batch adds to the counts of each bucket."""
+    in_feed, visit = F.col("log") == "feed", F.col("is_visit")
+    return new.groupBy(quarter_hour_start("time").alias("ts")).agg(
+        F.count_if(visit & in_feed).alias("feed_users"),
+        F.count_if(~visit & is_like()).alias("likes"),
+        F.count_if(~visit & is_view()).alias("views"),
+        F.count_if(visit & ~in_feed).alias("message_users"),
+        F.count_if(~visit & F.col("receiver_id").isNotNull()).alias("messages_sent"),
+    )
+
+
+def _buckets(changes: DataFrame) -> DataFrame:
+    """Bucket rows from all changes; the metrics of a log without users in a bucket are null."""
+    counts = ["feed_users", "likes", "views", "message_users", "messages_sent"]
+    total = changes.groupBy("ts").agg(*[F.sum(c).alias(c) for c in counts])
+    known = {c: F.when(F.col("message_users" if c.startswith("message") else "feed_users") > 0, F.col(c)).alias(c) for c in counts}
+    return total.select("ts", *known.values()).select(
+        "ts", clock_label("ts").alias("hm"), "feed_users", "likes", "views", ratio(F.col("likes"), F.col("views")).alias("ctr"), "message_users", "messages_sent", utc_date("ts").alias("event_date")
+    )
+
+
+def start_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = "monitor_metrics",
+    rules: DataFrame | None = None,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+    available_now: bool = True,
+):
+    """Keep the 15-minute metrics, and with ``rules`` the alerts, current from both logs.
+
+    A batch stores its changes under its own number, so a batch that runs again after a failure replaces them
+    instead of counting twice; the bucket rows of the touched days are sums of the stored changes.
+    """
+    out, cp = _locations(spark, data_dir, job, out_dir, checkpoint)
+
+    def batch(new: DataFrame, batch_id: int) -> None:
+        # One action only: running a stateful batch twice would update its state twice.
+        changes = _bucket_changes(new).withColumns({"event_date": utc_date("ts"), "batch_id": F.lit(batch_id)})
+        storage.replace_partitions(changes, f"{out}/changes", ["event_date", "batch_id"])
+        stored = spark.read.schema(changes.schema).parquet(f"{out}/changes")
+        days = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
+        storage.replace_partitions(_buckets(stored.where(F.col("event_date").isin(days))), f"{out}/monitor_metrics", ["event_date"])
+        if rules is not None:
+            _store_alerts(spark, out, rules, input_ends=available_now)
+
+    stream = _first_occurrences(both_logs_stream(spark, data_dir, max_files))
+    return _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", cp), available_now).start()
+
+
+def _store_alerts(spark: SparkSession, out: str, rules: DataFrame, input_ends: bool) -> None:
+    """Alerts of all closed buckets. In a continuous run the latest bucket still fills, and a partial
+    count would look like an outage, so it waits; at the end of the input every bucket is closed.
+
+    The bucket series is small (one row per 15 minutes) and a late row can change the bands of later
+    buckets, so the alert table is rebuilt from the whole series.
+    """
+    metrics = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out}/monitor_metrics")
+    if not input_ends:
+        metrics = metrics.where(F.col("ts") < metrics.agg(F.max("ts")).first()[0])
+    an.alert_history(an.metric_series(metrics), rules).write.mode("overwrite").parquet(f"{out}/alerts")
+
+
+def stream_monitor_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    _run(start_monitor(spark, data_dir, "monitor_metrics", None, out_dir, checkpoint, max_files))
+    out, _ = _locations(spark, data_dir, "monitor_metrics", out_dir, checkpoint)
+    t = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out}/monitor_metrics")
+    return t.select("ts", "event_date", "hm", "feed_users", "likes", "views", "ctr", "message_users", "messages_sent")
+
+
+def alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
+    rules = read_alert_rules(spark, data_dir)
+    _run(start_monitor(spark, data_dir, "alert_stream", rules, out_dir, checkpoint, max_files))
+    out, _ = _locations(spark, data_dir, "alert_stream", out_dir, checkpoint)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+
+
 # Derived tables over both logs --------------------------------------------------------------------
 
 Updater = Callable[[SparkSession, str, list], None]
@@ -111,34 +210,6 @@ def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=
     return feed.drop("event_date"), msgs.drop("event_date")
 
 
-def update_monitor_metrics(spark: SparkSession, out: str, dates: list) -> None:
-    """Recompute the 15-minute buckets of the touched dates and replace those partitions."""
-    feed, msgs = _stored_rows(spark, out, dates)
-    metrics = an.monitor_metrics(feed, msgs)
-    storage.replace_partitions(metrics, f"{out}/monitor_metrics", ["event_date"])
-
-
-MONITOR_SCHEMA = "ts timestamp, hm string, feed_users bigint, likes bigint, views bigint, ctr double, message_users bigint, messages_sent bigint, event_date date"
-
-
-def _make_alert_updater(rules: DataFrame, input_ends: bool = True) -> Updater:
-    """Alerts of all closed buckets. In a continuous run the latest bucket still fills, and a partial
-    count would look like an outage, so it waits; at the end of the input every bucket is closed."""
-
-    def update(spark: SparkSession, out: str, dates: list) -> None:
-        update_monitor_metrics(spark, out, dates)
-        metrics = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out}/monitor_metrics")
-        # The bucket series is small (one row per 15 minutes); alerts of later buckets depend on
-        # earlier ones, so the alert table is rebuilt from the whole series after every batch.
-        if not input_ends:
-            metrics = metrics.where(F.col("ts") < metrics.agg(F.max("ts")).first()[0])
-        alerts = an.alert_history(an.metric_series(metrics), rules)
-        storage.checkpoint_dir(spark)
-        alerts.checkpoint(eager=True).write.mode("overwrite").parquet(f"{out}/alerts")
-
-    return update
-
-
 def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
     """Recompute users and action counts of the touched dates and replace those partitions."""
     feed, msgs = _stored_rows(spark, out, dates)
@@ -160,26 +231,24 @@ def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
     storage.replace_partitions(kpis, f"{out}/daily_kpis", ["event_date"])
 
 
-def update_slices(spark: SparkSession, out: str, dates: list, batch_users: DataFrame | None = None) -> None:
-    """Recompute the slices of the touched dates (and later dates of the batch's users)."""
-    affected = set(dates)
-    if batch_users is not None and dates:
-        first = min(dates)
-        feed, msgs = _stored_rows(spark, out, after=first)
-        active = (
-            feed.select("user_id", "time")
-            .unionByName(msgs.select("user_id", "time"))
-            .unionByName(msgs.select(F.col("receiver_id").alias("user_id"), "time"))
-            .join(batch_users, "user_id", "left_semi")
-            .select(utc_date("time").alias("d"))
-            .where(F.col("d") > F.lit(first))
-            .distinct()
-        )
-        affected |= {r[0] for r in active.collect()}
-    days = sorted(affected)
+def update_slices(spark: SparkSession, out: str, dates: list, batch_days: DataFrame) -> None:
+    """Recompute the slices of the touched dates, and of later dates on which a user is active whose
+    attributes the batch can have changed: after that user's own earliest date in the batch."""
+    earliest = batch_days.groupBy("user_id").agg(F.min("event_date").alias("earliest"))
+    feed, msgs = _stored_rows(spark, out, after=min(dates))
+    active = (
+        feed.select("user_id", "time")
+        .unionByName(msgs.select("user_id", "time"))
+        .unionByName(msgs.select(F.col("receiver_id").alias("user_id"), "time"))
+        .select("user_id", utc_date("time").alias("d"))
+        .join(earliest, "user_id")
+        .where(F.col("d") > F.col("earliest"))
+        .select("d")
+        .distinct()
+    )
+    days = sorted(set(dates) | {r[0] for r in active.collect()})
     feed, msgs = _stored_rows(spark, out, upto=max(days))
-    activity = etl.user_activity_daily(feed, msgs, days)
-    slices = etl.dimension_slices(activity.where(F.col("event_date").isin(days)))
+    slices = etl.dimension_slices(etl.user_activity_daily(feed, msgs, days))
     storage.replace_partitions(slices, f"{out}/slices", ["event_date"])
 
 
@@ -192,7 +261,7 @@ def start_derived(
     checkpoint: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
-    pass_users: bool = False,
+    pass_user_days: bool = False,
 ):
     """Stream both logs into the distinct-row store and run ``updater`` on the touched dates."""
     out, cp = _locations(spark, data_dir, job, out_dir, checkpoint)
@@ -204,9 +273,9 @@ def start_derived(
         touched |= set(append_distinct(spark, msgs, f"{out}/message_rows", STORED_MESSAGE_SCHEMA))
         touched = sorted(d for d in touched if d is not None)
         if touched:
-            if pass_users:
-                users = feed.select("user_id").unionByName(msgs.select("user_id")).distinct()
-                updater(spark, out, touched, users)
+            if pass_user_days:
+                rows = feed.select("user_id", "time").unionByName(msgs.select("user_id", "time"))
+                updater(spark, out, touched, rows.select("user_id", utc_date("time").alias("event_date")))
             else:
                 updater(spark, out, touched)
         df.unpersist()
@@ -215,20 +284,6 @@ def start_derived(
     return _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", cp), available_now).start()
 
 
-def stream_monitor_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    _run(start_derived(spark, data_dir, "monitor_metrics", update_monitor_metrics, out_dir, checkpoint, max_files))
-    out, _ = _locations(spark, data_dir, "monitor_metrics", out_dir, checkpoint)
-    t = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out}/monitor_metrics")
-    return t.select("ts", "event_date", "hm", "feed_users", "likes", "views", "ctr", "message_users", "messages_sent")
-
-
-def alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    rules = read_alert_rules(spark, data_dir)
-    _run(start_derived(spark, data_dir, "alert_stream", _make_alert_updater(rules), out_dir, checkpoint, max_files))
-    out, _ = _locations(spark, data_dir, "alert_stream", out_dir, checkpoint)
-    return spark.read.schema("metric string, ts timestamp, value double, low double, up double, deviation double").parquet(f"{out}/alerts")
-
-
 def stream_daily_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     _run(start_derived(spark, data_dir, "daily_kpis", update_daily_kpis, out_dir, checkpoint, max_files))
     out, _ = _locations(spark, data_dir, "daily_kpis", out_dir, checkpoint)
@@ -238,6 +293,6 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def incremental_slices_update(spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    _run(start_derived(spark, data_dir, "slices", update_slices, out_dir, checkpoint, max_files, pass_users=True))
+    _run(start_derived(spark, data_dir, "slices", update_slices, out_dir, checkpoint, max_files, pass_user_days=True))
     out, _ = _locations(spark, data_dir, "slices", out_dir, checkpoint)
     return storage.read_table(spark, f"{out}/slices", etl.SLICE_SCHEMA)

@@ -125,3 +125,61 @@ def test_batch_replayed_after_a_failure_writes_nothing_twice(spark, staged, tmp_
     users = {r["event_date"]: r for r in eng.dau_by_product(read_feed(spark, odd), read_messages(spark, odd)).collect()}
     assert set(kpis) == set(users)
     assert all(kpis[d]["feed_users"] == users[d]["feed_users"] for d in users)
+
+
+def test_bucket_metrics_survive_a_batch_that_fails_after_storing_its_changes(spark, staged, tmp_path, odd, monkeypatch):
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    data = staged(CHUNKS)
+    buckets, calls = jobs._buckets, {"n": 0}
+
+    def failing_once(changes):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # A failure made up for the test: the changes are stored, the batch is not committed.
+            raise RuntimeError("lost after the changes were written")
+        return buckets(changes)
+
+    monkeypatch.setattr(jobs, "_buckets", failing_once)
+    with pytest.raises(Exception):
+        jobs.stream_monitor_metrics(spark, data, out_dir=out, checkpoint=cp, max_files=1)
+    got = jobs.stream_monitor_metrics(spark, data, out_dir=out, checkpoint=cp, max_files=1)
+    want = alert_jobs.monitor_metrics_15min(spark, odd)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_a_running_alert_stream_waits_for_the_latest_bucket(spark, odd, tmp_path):
+    from feedlens.sources import read_alert_rules
+
+    metrics = alert_jobs.monitor_metrics_15min(spark, odd)
+    last = metrics.agg({"ts": "max"}).first()[0]
+    metrics.write.partitionBy("event_date").parquet(str(tmp_path / "monitor_metrics"))
+    rules = read_alert_rules(spark, odd)
+    found = {}
+    for ends in (True, False):
+        jobs._store_alerts(spark, str(tmp_path), rules, input_ends=ends)
+        found[ends] = rows_of_spark(spark.read.schema(jobs.ALERT_SCHEMA).parquet(str(tmp_path / "alerts")), ["metric", "ts"])
+    assert found[False] == [r for r in found[True] if r[1] < last]
+
+
+def test_a_late_row_rewrites_only_days_of_its_own_user(spark, tmp_path):
+    """Users and times are made up: user 1 reports late for day 2, user 2 only for day 5."""
+    import datetime as dt
+
+    from feedlens.sources import FEED_SCHEMA
+
+    day = lambda n: dt.datetime(2025, 3, n, 12, tzinfo=dt.timezone.utc)
+    row = lambda user, n: (user, 7, "view", day(n), 0, 1, 30, "iOS", "ads")
+    data = tmp_path / "in"
+    spark.createDataFrame([], read_messages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).schema).write.parquet(str(data / "message_actions.parquet"))
+    run = lambda: jobs.incremental_slices_update(spark, str(data), out_dir=str(tmp_path / "out")).count()
+    put = lambda rows: spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(str(data / "feed_actions.parquet"))
+    put([row(1, 3), row(1, 6), row(2, 4)])
+    run()
+    slices = tmp_path / "out" / "streams" / "slices" / "slices"
+    files = lambda: {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in slices.glob("event_date=*")}
+    before = files()
+    put([row(1, 5), row(2, 8)])
+    run()
+    after = files()
+    changed = {d for d in after if before.get(d) != after[d]}
+    assert changed == {f"event_date=2025-03-0{n}" for n in (5, 6, 8)}
