@@ -107,7 +107,7 @@ def user_activity_daily(
     else:
         if history is None:
             so_far = up_to_utc_day("time", max(dates)) if dates else F.lit(True)
-            history = attribute_history(feed.where(so_far), messages.where(so_far), attrs)
+            history = attribute_history([feed.where(so_far), messages.where(so_far)], attrs)
         out = attributes_on(facts, history, attrs)
     return out.select("event_date", "user_id", *attrs, "views", "likes", *MESSAGE_MEASURES)
 

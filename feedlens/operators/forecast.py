@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.timecols import MICROS_PER_HOUR, hour_start
 from feedlens.operators.common import distinct_rows
+from feedlens.storage import checkpoint_dir
 
 SEASON = 24
 DAMPING = 0.8
@@ -145,6 +146,17 @@ def fit_forecast(
     )
 
 
+def fit_scaled(y: np.ndarray, horizon: int, trend: str, standardize: bool, **options) -> pd.DataFrame:
+    """``fit_forecast`` on the values or, with ``standardize``, on their z-scores, mapped back."""
+    mean, sd = (y.mean(), y.std(ddof=1)) if standardize and len(y) > 1 else (0.0, 1.0)
+    sd = sd if sd and np.isfinite(sd) else 1.0
+    fc = fit_forecast((y - mean) / sd, horizon, trend=trend, **options)
+    for c in ["prediction", "lower", "upper", "trend"]:
+        fc[c] = fc[c] * sd + mean
+    fc["seasonality"] *= sd
+    return fc
+
+
 def _seed_of(*keys) -> int:
     return zlib.crc32(repr(keys).encode())
 
@@ -158,6 +170,9 @@ def hourly_counts(feed: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = by or []
     rows = distinct_rows(feed).withColumn("ts", hour_start("time"))
     counts = rows.groupBy(*by, "ts").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    # A few thousand rows for any size of the log: kept, so that their span and grid do not read it again.
+    checkpoint_dir(feed.sparkSession)
+    counts = counts.checkpoint(eager=True)
     span = counts.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
     if span is None or span["lo"] is None:
         return counts.select(*by, "ts", "value")
@@ -202,14 +217,11 @@ def forecast_series(
         pdf = pdf.sort_values("ts")
         y = pdf["value"].astype(float).fillna(0.0).to_numpy()
         keys = tuple(pdf[k].iloc[0] for k in by)
-        mean, sd = (y.mean(), y.std(ddof=1)) if standardize and len(y) > 1 else (0.0, 1.0)
-        sd = sd if sd and np.isfinite(sd) else 1.0
-        fc = fit_forecast((y - mean) / sd, horizon, SEASON, damping, trend, seed=seed + _seed_of(*keys))
+        fc = fit_scaled(y, horizon, trend, standardize, damping=damping, seed=seed + _seed_of(*keys))
         last = pd.Timestamp(pdf["ts"].iloc[-1])
         out = pd.DataFrame({"ts": last + pd.to_timedelta(fc["step"], unit="h")})
-        for c in ["prediction", "lower", "upper", "trend"]:
-            out[c] = fc[c].to_numpy() * sd + (mean if c != "seasonality" else 0.0)
-        out["seasonality"] = fc["seasonality"].to_numpy() * sd
+        for c in ["prediction", "lower", "upper", "trend", "seasonality"]:
+            out[c] = fc[c].to_numpy()
         for k in by:
             out[k] = pdf[k].iloc[0]
         return out[[f.name for f in schema.fields]]
@@ -219,8 +231,9 @@ def forecast_series(
     return series.groupBy(*by).applyInPandas(run, schema)
 
 
-def backtest_folds(series: DataFrame, train: int = TRAIN, test: int = TEST, step: int = STEP) -> DataFrame:
-    """Rolling folds: fold k trains on steps [k*step, k*step+train) and tests on the next ``test``.
+def backtest_folds(series: DataFrame, train: int = TRAIN, test: int = TEST, step: int = STEP, expanding: bool = False) -> DataFrame:
+    """Folds of a series: fold k trains on steps [k*step, k*step+train) and tests on the next ``test``.
+    ``expanding`` folds have the same test steps but train on everything before them.
 
     The step index comes from the timestamp of the gap-free hourly grid, so no window is needed;
     each step is exploded to the folds it belongs to.
@@ -231,7 +244,7 @@ def backtest_folds(series: DataFrame, train: int = TRAIN, test: int = TEST, step
     last_fold = (span["n"] - train - test) // step
     s = series.withColumn("idx", ((F.unix_micros("ts") - F.lit(span["lo"])) / F.lit(MICROS_PER_HOUR)).cast("long"))
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("idx") - train - test + 1) / step)).cast("int")
-    k_hi = F.least(F.lit(last_fold), F.floor(F.col("idx") / step)).cast("int")
+    k_hi = F.lit(last_fold).cast("int") if expanding else F.least(F.lit(last_fold), F.floor(F.col("idx") / step)).cast("int")
     s = s.withColumn("fold", F.explode(F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi))))
     role = F.when(F.col("idx") < F.col("fold") * step + train, "train").otherwise("test")
     return s.select(F.col("fold").cast("int").alias("fold"), "ts", role.alias("role"), "value")
@@ -305,6 +318,46 @@ def damping_tuning(rows: DataFrame) -> DataFrame:
     return per_damping.select("damping", "smape", (rank == F.min(rank).over(Window.partitionBy())).alias("is_best"))
 
 
+#: The two forecast models: whether the series is standardized first, by global trend.
+MODELS = {"linear": False, "loglinear": True}
+
+
+def model_selection(series: DataFrame) -> DataFrame:
+    """Both models on rolling and expanding folds, scored on counts; the lowest mean sMAPE is best.
+
+    Every (model, window, fold) is fitted in its own task on its training steps only. A score is the mean over
+    the folds in which it is defined. Ties go to the linear model, then to rolling windows.
+    """
+    windows = [backtest_folds(series, expanding=e).withColumn("window_type", F.lit("expanding" if e else "rolling")) for e in (False, True)]
+    folds = windows[0].unionByName(windows[1]).withColumn("model", F.explode(F.array(*map(F.lit, MODELS))))
+    keys = ["model", "window_type", "fold"]
+    schema = "model string, window_type string, fold int, actual double, prediction double, train_change double"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts")
+        train = pdf["value"][pdf["role"] == "train"].to_numpy(dtype=float)
+        test = pdf["value"][pdf["role"] == "test"].to_numpy(dtype=float)
+        model = pdf["model"].iloc[0]
+        fc = fit_scaled(train, len(test), model, MODELS[model], draws=1)
+        out = pd.DataFrame({"actual": test, "prediction": fc["prediction"].to_numpy(), "train_change": np.mean(np.diff(train) ** 2)})
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})[[c.split()[0] for c in schema.split(", ")]]
+
+    y, f = F.col("actual"), F.col("prediction")
+    error, mse = F.abs(y - f), F.avg((y - f) * (y - f))
+    scores = {
+        "smape": F.avg(smape_term(y, f)),
+        "wmape": F.try_divide(F.sum(error), F.sum(F.abs(y))),
+        "mape": F.avg(F.try_divide(error, F.abs(y))),
+        "mae": F.avg(error),
+        "mse": mse,
+        "rmsse": F.sqrt(F.try_divide(mse, F.max("train_change"))),
+    }
+    per_fold = folds.groupBy(*keys).applyInPandas(run, schema).groupBy(*keys).agg(*[e.alias(c) for c, e in scores.items()])
+    per_model = per_fold.groupBy("model", "window_type").agg(F.count(F.lit(1)).cast("int").alias("folds"), *[F.avg(c).alias(c) for c in scores])
+    order = Window.orderBy(F.asc_nulls_last("smape"), F.col("model") != "linear", F.col("window_type") != "rolling")
+    return per_model.withColumn("is_best", F.row_number().over(order) == 1)
+
+
 def peak_summary(forecast: DataFrame) -> DataFrame:
     """Daily maximum of the prediction and its upper bound, and the mean trend, per UTC date."""
     from feedlens.functions.timecols import utc_date

@@ -8,6 +8,10 @@ predictions use no post-period value: the filter only predicts there. Missing da
 periods, or a day without a defined metric) are skipped by the update while the seasonal position
 still advances.
 
+The fit of a pre-period day is what all other pre-period days, earlier and later, say about it: a backward
+pass over the filter's results takes the day's own value out. So the first week, for which the filter alone
+knows nothing, gets intervals as narrow as the others, and each interval is a fair test of its day.
+
 Intervals of the cumulative effect come from simulating the state-space model forward from the
 filtered state at the end of the pre period, seeded by the series key.
 """
@@ -28,6 +32,8 @@ from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
 _LEVEL_RATIOS = [0.0, 1e-3, 1e-2, 0.05, 0.2, 1.0]
 _SEASON_RATIOS = [0.0, 1e-3, 1e-2, 0.1]
 DRAWS = 1000
+#: Variance of the state before the first day, in units of the standardized metric.
+UNINFORMED = 1e6
 
 
 def _system(season: int, q_level: float, q_season: float):
@@ -50,39 +56,52 @@ def _system(season: int, q_level: float, q_season: float):
 
 
 def _filter(y: np.ndarray, observed: np.ndarray, season: int, q_level: float, q_season: float):
-    """Kalman filter with unit observation variance.
+    """Kalman filter with unit observation variance and an uninformed start.
 
-    Returns the final state, loglik pieces and, per step, the one-step-ahead prediction of the
-    observation and its variance: the fit in the pre period, the forecast after it.
+    Returns per step the predicted state and its covariance, and the terms of the likelihood.
     """
     tm, z, q = _system(season, q_level, q_season)
     k = len(z)
-    a = np.zeros(k)
-    p = np.eye(k) * 1e6
-    n = len(y)
-    fit_mean = np.zeros(n)
-    fit_var = np.zeros(n)
-    sum_v2f, sum_logf, used = 0.0, 0.0, 0
-    diffuse = k + 1
-    seen = 0
-    for t in range(n):
+    a, p = np.zeros(k), np.eye(k) * UNINFORMED
+    states, covs = np.zeros((len(y), k)), np.zeros((len(y), k, k))
+    sum_v2f, sum_logf, seen = 0.0, 0.0, 0
+    for t in range(len(y)):
         if t > 0:
-            a = tm @ a
-            p = tm @ p @ tm.T + q
-        fit_mean[t] = z @ a
-        fit_var[t] = z @ p @ z + 1.0
+            a, p = tm @ a, tm @ p @ tm.T + q
+        states[t], covs[t] = a, p
         if observed[t]:
             f = z @ p @ z + 1.0
             v = y[t] - z @ a
             gain = p @ z / f
-            a = a + gain * v
-            p = p - np.outer(gain, z @ p)
+            a, p = a + gain * v, p - np.outer(gain, z @ p)
             seen += 1
-            if seen > diffuse:
+            if seen > k + 1:
                 sum_v2f += v * v / f
                 sum_logf += np.log(f)
-                used += 1
-    return a, p, fit_mean, fit_var, sum_v2f, sum_logf, used, (tm, z, q)
+    return states, covs, sum_v2f, sum_logf, max(0, seen - k - 1), (tm, z, q)
+
+
+def _from_other_days(y: np.ndarray, observed: np.ndarray, states: np.ndarray, covs: np.ndarray, tm: np.ndarray, z: np.ndarray):
+    """Mean and variance of each day's value given the observed values of all other days.
+
+    ``r`` and ``n`` carry backwards what later days add to the filter's knowledge.
+    """
+    mean, var = np.zeros(len(y)), np.zeros(len(y))
+    r, n = np.zeros(len(z)), np.zeros((len(z), len(z)))
+    for t in reversed(range(len(y))):
+        a, p = states[t], covs[t]
+        if observed[t]:
+            f = z @ p @ z + 1.0
+            gain = tm @ p @ z / f
+            weight = 1.0 / f + gain @ n @ gain
+            surprise = (y[t] - z @ a) / f - gain @ r
+            mean[t], var[t] = y[t] - surprise / weight, 1.0 / weight
+            keep = tm - np.outer(gain, z)
+            r, n = z * surprise + tm.T @ r, np.outer(z, z) / f + keep.T @ n @ keep
+        else:
+            r, n = tm.T @ r, tm.T @ n @ tm
+            mean[t], var[t] = z @ (a + p @ r), z @ (p - p @ n @ p) @ z + 1.0
+    return mean, var
 
 
 def fit_impact(y: np.ndarray, is_pre: np.ndarray, season: int, seed: int, draws: int = DRAWS):
@@ -97,45 +116,34 @@ def fit_impact(y: np.ndarray, is_pre: np.ndarray, season: int, seed: int, draws:
     best = None
     for ql in _LEVEL_RATIOS:
         for qs in _SEASON_RATIOS:
-            res = _filter(ys, observed, season, ql, qs)
-            used = res[6]
-            if used == 0:
-                ll = 0.0
-            else:
-                sigma2 = res[4] / used
-                ll = -0.5 * (used * np.log(max(sigma2, 1e-300)) + res[5])
+            fit = _filter(ys, observed, season, ql, qs)
+            _, _, sum_v2f, sum_logf, used, _ = fit
+            ll = -0.5 * (used * np.log(max(sum_v2f / used, 1e-300)) + sum_logf) if used else 0.0
             if best is None or ll > best[0] + 1e-12:
-                best = (ll, ql, qs, res)
-    _, ql, qs, (a, p, fit_mean, fit_var, sum_v2f, _, used, (tm, z, q)) = best
-    sigma2 = sum_v2f / used if used else 1.0
-    sigma2 = max(sigma2, 1e-12)
-    # Simulate the post period from the filtered state after the last pre day.
-    last_pre = int(np.max(np.nonzero(is_pre)[0])) if is_pre.any() else -1
-    a_end, p_end = _state_at(ys, observed, season, ql, qs, last_pre)
-    rng = np.random.default_rng(seed)
-    k = len(z)
-    cov = (p_end + p_end.T) / 2 * sigma2
-    jitter = np.eye(k) * 1e-12
-    states = rng.multivariate_normal(a_end, cov + jitter, size=draws, method="eigh")
-    n = len(y)
+                best = (ll, fit)
+    states, covs, sum_v2f, _, used, (tm, z, q) = best[1]
+    sigma2 = max(sum_v2f / used, 1e-12) if used else 1.0
+    n, k = len(y), len(z)
+    mean, var = states @ z, np.einsum("i,tij,j->t", z, covs, z) + 1.0
+    first_post = int(np.max(np.nonzero(is_pre)[0])) + 1 if is_pre.any() else 0
+    pre = slice(0, first_post)
+    mean[pre], var[pre] = _from_other_days(ys[pre], observed[pre], states[pre], covs[pre], tm, z)
+
+    # Simulate the days after the pre period from what the filter knows then.
     paths = np.full((draws, n), np.nan)
-    chol_q = np.sqrt(np.diag(q) * sigma2)
-    for t in range(last_pre + 1, n):
-        states = states @ tm.T + rng.standard_normal((draws, k)) * chol_q
-        paths[:, t] = states @ z + rng.standard_normal(draws) * np.sqrt(sigma2)
-    pred = fit_mean * sd + mu
-    half = 1.959963984540054 * np.sqrt(fit_var * sigma2) * sd
+    if first_post < n:
+        rng = np.random.default_rng(seed)
+        cov = (covs[first_post] + covs[first_post].T) / 2 * sigma2 + np.eye(k) * 1e-12
+        drawn = rng.multivariate_normal(states[first_post], cov, size=draws, method="eigh")
+        for t in range(first_post, n):
+            if t > first_post:
+                drawn = drawn @ tm.T + rng.standard_normal((draws, k)) * np.sqrt(np.diag(q) * sigma2)
+            paths[:, t] = drawn @ z + rng.standard_normal(draws) * np.sqrt(sigma2)
+    pred = mean * sd + mu
+    half = 1.959963984540054 * np.sqrt(var * sigma2) * sd
     return pred, pred - half, pred + half, paths * sd + mu
 
 
-def _state_at(ys, observed, season, ql, qs, last):
-    if last < 0:
-        tm, z, q = _system(season, ql, qs)
-        return np.zeros(len(z)), np.eye(len(z)) * 1e6
-    res = _filter(ys[: last + 1], observed[: last + 1], season, ql, qs)
-    return res[0], res[1]
-
-
 def _seed_of(*keys) -> int:
     return zlib.crc32(repr(keys).encode())
 
@@ -158,12 +166,13 @@ def window_series(daily: DataFrame, windows: DataFrame, by: list[str] | None = N
     periods are marked so the model treats them as missing.
     """
     by = by or []
-    days = windows.select(
-        "window_id", "metric", "pre_start", "pre_end", "post_start", "post_end", "season",
-        F.explode(F.sequence("pre_start", "post_end", F.expr("INTERVAL 1 DAY"))).alias("event_date"),
-    )
+    days = F.explode(F.sequence("pre_start", "post_end", F.expr("INTERVAL 1 DAY"))).alias("event_date")
     if by:
-        days = _expand_segments(days, daily.select(*by).distinct(), by)
+        # Windows are configuration, segments come from clients: each segment is expanded by the windows.
+        literal = [F.struct(*[F.lit(w[f.name]).cast(f.dataType).alias(f.name) for f in windows.schema]) for w in windows.collect()]
+        empty = F.array().cast(T.ArrayType(windows.schema))
+        windows = daily.select(*by).distinct().select(*by, F.inline(F.array(*literal) if literal else empty))
+    days = windows.select(*by, "window_id", "metric", "pre_start", "pre_end", "post_start", "post_end", "season", days)
     keys = [*by, "event_date"]
     joined = days.alias("d").join(
         daily.alias("m"), [F.col(f"d.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys], "left"
@@ -189,13 +198,6 @@ def window_series(daily: DataFrame, windows: DataFrame, by: list[str] | None = N
     )
 
 
-def _expand_segments(days: DataFrame, segments: DataFrame, by: list[str]) -> DataFrame:
-    """Every window day for every segment: the (small) segment list is folded into an array."""
-    seg_list = [tuple(r) for r in segments.collect()]
-    arr = F.array(*[F.struct(*[F.lit(v).cast(segments.schema[k].dataType).alias(k) for k, v in zip(by, row)]) for row in seg_list])
-    return days.select("*", F.explode(arr).alias("_seg")).select(*days.columns, *[F.col(f"_seg.{k}").alias(k) for k in by])
-
-
 def impact_daily(series: DataFrame, by: list[str]) -> DataFrame:
     """Per (series, date): actual, predicted, 95% interval, point and cumulative effect."""
     key_fields = [f for f in series.schema.fields if f.name in by]

@@ -108,6 +108,6 @@ def user_attribute_history(spark: SparkSession, data_dir: str, out_dir: str | No
     state = _input_files(spark, data_dir).agg(F.sum(F.xxhash64(*FILE_KEY).cast("decimal(38,0)"))).first()[0]
     version = f"{path}/inputs={state}"
     if not storage.path_exists(spark, version) or not storage.path_exists(spark, f"{path}/_SUCCESS"):
-        rows = hist.attribute_history(feed, messages).withColumn("inputs", F.lit(str(state)))
+        rows = hist.attribute_history([feed, messages]).withColumn("inputs", F.lit(str(state)))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("inputs").parquet(path)
     return spark.read.schema(hist.HISTORY_SCHEMA).parquet(path).select(*hist.HISTORY_SCHEMA.fieldNames())

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedlens import storage
+from feedlens.operators import experiment_checks as checks
 from feedlens.operators import experiments as ex
 from feedlens.operators import resampling as rs
+from feedlens.plans.activity_log import shared_logs
 from feedlens.sources import read_experiments, read_feed
 
 
@@ -131,3 +133,16 @@ def aa_pvalue_histogram(
     spark: SparkSession, data_dir: str, trials: int = 10000, size: int = 500, seed: int = rs.DEFAULT_SEED
 ) -> DataFrame:
     return rs.pvalue_histogram(aa_trial_pvalues(spark, data_dir, trials, size, seed))
+
+
+def experiment_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group sizes, users in both groups and earlier differences, to look at before any test."""
+    return checks.experiment_validity_check(shared_logs(spark, data_dir)[0], read_experiments(spark, data_dir))
+
+
+def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect on CTR per gender, OS and source, with p-values corrected per experiment."""
+    feed, experiments = shared_logs(spark, data_dir)[0], read_experiments(spark, data_dir).where("control_group IS NOT NULL")
+    storage.checkpoint_dir(spark)
+    units = checks.unit_segments(ex.experiment_units(feed, experiments), feed, experiments).checkpoint(eager=True)
+    return checks.experiment_segment_effects(units, experiments)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import engagement as eng
+from feedlens.operators import retention
+from feedlens.plans.activity_log import shared_logs
 from feedlens.sources import read_feed, read_messages
 
 
@@ -58,3 +60,13 @@ def metric_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng.metric_standardize(eng.metric_series_long(read_feed(spark, data_dir)))
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of new users by first active day and source, to see whom a campaign really won."""
+    return retention.user_retention_cohorts(*shared_logs(spark, data_dir))
+
+
+def weekly_audience_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the weekly audience grows or shrinks: new, retained, returned and lost users."""
+    return retention.weekly_audience_change(*shared_logs(spark, data_dir))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import forecast as fc
 from feedlens.operators import impact as im
-from feedlens.sources import read_feed, read_impact_windows
+from feedlens.plans.activity_log import shared_logs
+from feedlens.sources import read_impact_windows
 
 DAMPING_GRID = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.hourly_counts(read_feed(spark, data_dir))
+    return fc.hourly_counts(shared_logs(spark, data_dir)[0])
 
 
 def backtest_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def loglinear_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = fc.hourly_counts(read_feed(spark, data_dir), ["os", "source"])
+    series = fc.hourly_counts(shared_logs(spark, data_dir)[0], ["os", "source"])
     return fc.forecast_series(series, ["os", "source"], fc.HORIZON, fc.DAMPING)
 
 
@@ -54,11 +55,16 @@ def forecast_damping_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.damping_tuning(_backtest(spark, data_dir, DAMPING_GRID))
 
 
+def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the two forecasts to use, by backtests on the same rolling and expanding folds."""
+    return fc.model_selection(_hourly(spark, data_dir))
+
+
 def _window_series(spark: SparkSession, data_dir: str, study: str | None, by: list[str] | None = None) -> DataFrame:
     windows = read_impact_windows(spark, data_dir)
     if study:
         windows = windows.where(F.col("study") == study)
-    daily = im.daily_feed_metrics(read_feed(spark, data_dir), by)
+    daily = im.daily_feed_metrics(shared_logs(spark, data_dir)[0], by)
     return im.window_series(daily, windows, by)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import forecast as fc
 from feedlens.operators import impact as im
 from feedlens.plans import model_jobs
+from feedlens.sources import read_feed
 
 
 def _smape(y, f):
@@ -66,7 +67,7 @@ def test_hourly_forecast_laws(spark, sf001):
 
 
 def test_holdout_beats_seasonal_naive(spark, sf001):
-    series = fc.hourly_counts(model_jobs.read_feed(spark, sf001)).toPandas().sort_values("ts")
+    series = fc.hourly_counts(read_feed(spark, sf001)).toPandas().sort_values("ts")
     y = series["value"].to_numpy()
     out = fc.fit_forecast(y[:-96], 96)
     naive = np.resize(y[-96 - 24 : -96], 96)
@@ -78,7 +79,7 @@ def test_backtest_folds_and_scores(spark, sf001):
     per = folds.groupby(["fold", "role"]).size().unstack()
     assert (per["train"] == 480).all() and (per["test"] == 96).all()
     assert len(per) == (70 * 24 - 576) // 96 + 1
-    rows = fc.backtest(fc.backtest_folds(fc.hourly_counts(model_jobs.read_feed(spark, sf001)))).toPandas()
+    rows = fc.backtest(fc.backtest_folds(fc.hourly_counts(read_feed(spark, sf001)))).toPandas()
     model = rows.groupby("fold").apply(lambda g: _smape(g["actual"], g["prediction"]), include_groups=False).mean()
     naive = rows.groupby("fold").apply(lambda g: _smape(g["actual"], g["naive"]), include_groups=False).mean()
     assert model <= 1.25 * naive
@@ -144,7 +145,7 @@ def test_backtest_law_on_larger_data(spark):
     from compare import data_dir
 
     path = data_dir("sf0.1")
-    y = fc.hourly_counts(model_jobs.read_feed(spark, path)).toPandas().sort_values("ts")["value"].to_numpy()
+    y = fc.hourly_counts(read_feed(spark, path)).toPandas().sort_values("ts")["value"].to_numpy()
     model, naive = [], []
     for k in range((len(y) - 576) // 96 + 1):
         train, test = y[96 * k : 96 * k + 480], y[96 * k + 480 : 96 * k + 576]
@@ -153,3 +154,68 @@ def test_backtest_law_on_larger_data(spark):
     assert np.mean(model) <= 1.25 * np.mean(naive)
     hold = fc.fit_forecast(y[:-96], 96, draws=1)["prediction"]
     assert _smape(y[-96:], hold) <= 1.25 * _smape(y[-96:], np.resize(y[-120:-96], 96))
+
+
+def test_impact_intervals_hold_planted_days():
+    """Random-walk levels with a weekly season and noise: about 95% of the days lie inside, in the first
+    week as well, and no day's interval is much wider than the others."""
+    from feedlens.operators.impact import fit_impact
+
+    rng = np.random.default_rng(11)
+    inside, width = [], []
+    for i in range(80):
+        n = 48
+        y = 100 + np.cumsum(rng.normal(0, 1, n)) + np.resize(rng.normal(0, 5, 7), n) + rng.normal(0, 3, n)
+        y[[3, 20]] = np.nan
+        _, low, high, _ = fit_impact(y, np.arange(n) < 41, 7, i, draws=2)
+        inside.append(np.where(np.isnan(y), np.nan, (low <= y) & (y <= high)))
+        width.append(high - low)
+    inside, width = np.array(inside), np.mean(width, axis=0)
+    assert 0.92 <= np.nanmean(inside[:, :41]) <= 0.98
+    assert 0.90 <= np.nanmean(inside[:, :7]) <= 0.99
+    assert width[:41].max() < 1.5 * width[:41].min() < 1.5 * 6 * 3
+
+
+def test_model_selection_laws_and_best_model(spark, sf001):
+    rows = model_jobs.forecast_model_selection(spark, sf001).collect()
+    assert {(r.model, r.window_type) for r in rows} == {(m, w) for m in ("linear", "loglinear") for w in ("rolling", "expanding")}
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1 and best[0].smape == min(r.smape for r in rows)
+    for r in rows:
+        assert 0 <= r.smape <= 2 and r.mse >= r.mae**2 and r.folds == rows[0].folds
+    scores = {r.fold: r for r in model_jobs.forecast_backtest_scores(spark, sf001).collect() if r.fold >= 0}
+    rolling = next(r for r in rows if (r.model, r.window_type) == ("linear", "rolling"))
+    assert rolling.smape == pytest.approx(np.mean([s.smape for s in scores.values()]))
+    assert rolling.wmape == pytest.approx(np.mean([s.wmape for s in scores.values()]))
+    naive = model_jobs._backtest(spark, sf001).selectExpr("fold", "2 * abs(actual - naive) / nullif(abs(actual) + abs(naive), 0) AS s").fillna(0)
+    assert best[0].smape <= 1.25 * np.mean([r[0] for r in naive.groupBy("fold").avg("s").select("avg(s)").collect()])
+
+
+def test_expanding_folds_train_on_everything_before(spark):
+    import datetime as dt
+
+    from feedlens.operators import forecast as fc
+
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    series = spark.createDataFrame([(start + dt.timedelta(hours=i), float(i)) for i in range(700)], "ts timestamp, value double")
+    got = {}
+    for r in fc.backtest_folds(series, expanding=True).collect():
+        got.setdefault((r.fold, r.role), []).append(int(r.value))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        (k, role): list(steps) for k in (0, 1) for role, steps in (("train", range(96 * k + 480)), ("test", range(96 * k + 480, 96 * k + 576)))
+    }
+    assert fc.model_selection(series.limit(100)).count() == 0
+
+
+def test_forecast_intervals_hold_most_test_hours(spark, sf001):
+    """The 90% interval of each fold over its test hours, without the folds that see the campaign begin."""
+    from feedlens.operators import forecast as fc
+
+    inside = []
+    for _, fold in fc.backtest_folds(model_jobs._hourly(spark, sf001)).toPandas().groupby("fold"):
+        fold = fold.sort_values("ts")
+        test = fold[fold.role == "test"]
+        if not (test.ts.min() <= pd.Timestamp("2025-04-13") <= test.ts.max()):
+            forecast = fc.fit_forecast(fold[fold.role == "train"].value.to_numpy(), len(test), seed=1)
+            inside.append(((forecast.lower.to_numpy() <= test.value) & (test.value <= forecast.upper.to_numpy())).mean())
+    assert 0.8 <= np.mean(inside) <= 0.98
