@@ -16,11 +16,11 @@ SPACES = " \t\n\x0b\x0c\r"
 SPACES_PATTERN = r"[\x20\x09-\x0D]+"
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, *partition_by: str) -> DataFrame:
     """``df`` written once, as a table in the shared checkpoint folder, so later steps neither
     recompute it nor lose it with an executor, and Spark knows its size."""
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

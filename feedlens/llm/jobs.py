@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, licenses, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup, token_files
+from feedlens.llm import filter_audit, fingerprints, licenses, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules, substring_dedup, token_files, word_codec
 from feedlens.storage import checkpoint_dir
 
 #: Weights dealt to the sources by name, over and over.
@@ -79,3 +79,15 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without 20-word passages that occur earlier."""
     return substring_dedup.remove_repeated_substrings(documents(spark, data_dir), window=20)
+
+
+def recoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's ids and of the text decoded from them."""
+    coded = word_codec.recode_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove from each source in every order, and the labelled documents lost."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return filter_audit.audit_filters(documents(spark, data_dir), labels)
