@@ -1,11 +1,12 @@
 """Encoding and decoding a corpus through a table of its distinct words.
 
-A corpus repeats its words so often that almost all tokenizer work is repetition. Here every distinct
-word is encoded once, and decoded once by a join of its ids with the vocabulary; documents are put
-together from the results by position. This needs a tokenizer whose tokens never depend on what stands
-beyond white space, and whose decoded tokens are joined by spaces (one without a decoder).
+A corpus repeats its words so often that almost all tokenizer work is repetition. Here words are gathered
+with their places, every distinct word is encoded once, and its ids go back to all its places. Texts are decoded
+by joining ids with the vocabulary, which is small enough to send to every worker. This needs a tokenizer
+whose tokens never depend on what stands beyond white space, and whose decoded tokens are joined by spaces (one
+without a decoder).
 
-Documents stay in batches of a few MB of text. A batch holds its own distinct words and, for every word of
+Documents stay in batches of some MB of text. A batch holds its own distinct words and, for every word of
 its documents, the place in that list. So only distinct words per batch are shuffled, not occurrences: a
 word in every document costs one row per batch.
 
@@ -26,12 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import materialized, process_cache
+from feedlens.llm.common import materialized
 from feedlens.llm.tokens import read_definition
 
 #: Text of one batch in bytes, and its number of documents.
-BATCH_BYTES, BATCH_DOCS = 8 << 20, 50_000
-WORDS_PER_CALL = 4096
+BATCH_BYTES, BATCH_DOCS = 24 << 20, 50_000
 
 BATCHES = "batch long, doc_ids array<long>, n_words array<int>, codes binary, words array<string>"
 
@@ -48,6 +48,16 @@ def _slices(texts: pa.Array, batch_bytes: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed byte by byte: first the low bytes of all, then the next ones."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+
+
 def word_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Documents in batches: the distinct words of each and, for every word in order, its place among them."""
 
@@ -58,8 +68,7 @@ def word_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
                 part = block.slice(first, last - first)
                 lists = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), ""))
                 words = lists.flatten().dictionary_encode()
-                kind = "<u2" if len(words.dictionary) <= 1 << 16 else "<u4"
-                codes = words.indices.to_numpy(zero_copy_only=False).astype(kind).tobytes()
+                codes = _packed(words.indices.to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_pydict(
                     {"batch": [number], "doc_ids": [part.column("doc_id")], "n_words": [pc.list_value_length(lists)], "codes": [codes], "words": [words.dictionary]},
                     pa.schema([("batch", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.list_(pa.string()))]),
@@ -70,83 +79,83 @@ def word_batches(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
 
 
 def encode_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Ids of each distinct ``word``, by the library itself."""
+    """Ids of each (batch, place, word) row; every distinct word is encoded once.
+
+    Rows are grouped by word and sorted, so equal words stand together. Results are packed per batch.
+    """
     definition = words.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def encode(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        known = process_cache("word_tokenizers")
-        key = hash(definition.value)
-        if key not in known:
-            tokenizer = known[key] = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for block in blocks:
-            for i in range(0, block.num_rows, WORDS_PER_CALL):
-                part = block.column(0).slice(i, WORDS_PER_CALL)
-                ids = [e.ids for e in known[key].encode_batch_fast(part.to_pylist(), add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays([part, pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
-
-
-def vocabulary(spark, tokenizer_path: str) -> DataFrame:
-    """The pieces of a tokenizer by id; as many rows as its vocabulary has entries."""
+            if not block.num_rows:
+                continue
+            distinct = block.column("word").dictionary_encode()
+            encodings = tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
+            batch = block.column("batch").to_numpy()
+            order = np.argsort(batch, kind="stable")
+            ids = pa.array([e.ids for e in encodings], pa.list_(pa.uint32())).take(distinct.indices.take(pa.array(order)))
+            sizes, places = pc.list_value_length(ids).to_numpy(), block.column("place").to_numpy()[order]
+            starts = np.flatnonzero(np.diff(batch[order], prepend=-1))
+            ends = np.append(starts[1:], len(order))
+            packs = [(_packed(places[a:b]), _packed(sizes[a:b]), _packed(ids.slice(a, b - a).flatten().to_numpy())) for a, b in zip(starts, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch[order][starts]), pa.array(ends - starts, pa.int32()), *[pa.array(column, pa.binary()) for column in zip(*packs)]],
+                ["of_batch", "n", "places", "sizes", "ids"],
+            )
+
+    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "of_batch long, n int, places binary, sizes binary, ids binary")
+
+
+def vocabulary(tokenizer_path: str) -> pa.Array:
+    """The pieces of a tokenizer in order of their ids."""
     from tokenizers import Tokenizer
 
     pieces = Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True)
-    return spark.createDataFrame(pa.table({"id": pa.array(pieces.values(), pa.int32()), "piece": list(pieces)}))
+    by_id = {i: piece for piece, i in pieces.items()}
+    return pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)], pa.string())
 
 
-def decode_ids(encoded: DataFrame, key: str, pieces: DataFrame) -> DataFrame:
-    """Decoded text of each ``key``: its ids joined with the vocabulary, pieces in order between spaces.
-    Keys without ids have no row."""
-    tokens = encoded.select(key, F.posexplode("ids").alias("place", "id")).join(F.broadcast(pieces), "id")
-    ordered = F.array_sort(F.collect_list(F.struct("place", "id", "piece")))
-    return tokens.groupBy(key).agg(ordered.alias("tokens")).select(
-        key, F.col("tokens.id").alias("ids"), F.array_join("tokens.piece", " ").alias("decoded")
-    )
+def decode_ids(ids: np.ndarray, n_tokens: np.ndarray, pieces: pa.Array) -> pa.Array:
+    """Texts of documents whose ids stand one after another: each id's piece, with spaces between."""
+    ends = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(pa.array(ids))), " ")
 
 
-def _assemble(batch: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids and decoded text of the documents of one batch from those of its words."""
+def _assemble(batch: pa.Table, words: pa.Table, pieces: pa.Array) -> pa.Table:
+    """Ids and decoded text of the documents of one batch from the ids of its words."""
     n_words = batch["n_words"].combine_chunks().flatten().to_numpy()
-    data = batch["codes"][0].as_buffer()
-    codes = np.frombuffer(data, f"<u{len(data) // max(1, int(n_words.sum()))}") if len(data) else np.zeros(0, np.int64)
-    place = words["place"].to_numpy()
-    ids = words["ids"].combine_chunks()
-    sizes = pc.list_value_length(ids).to_numpy()
-    row_of = np.full(int(max(codes.max(initial=0), place.max(initial=0))) + 1, -1)
-    row_of[place] = np.arange(len(place))
-
-    rows = row_of[codes]
-    doc_of = np.repeat(np.arange(len(n_words)), n_words)[rows >= 0]  # words without ids drop out
-    rows = rows[rows >= 0]
-    lengths = sizes[rows].astype(np.int64)
-    starts = (np.cumsum(sizes) - sizes)[rows]
-    at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    tokens = ids.flatten().to_numpy()[at].astype("<u4")
-    n_tokens = np.bincount(doc_of, lengths, len(n_words)).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(n_tokens)])
-    words_before = np.concatenate([[0], np.cumsum(np.bincount(doc_of, minlength=len(n_words)))]).astype(np.int32)
-    texts = pa.ListArray.from_arrays(words_before, words["decoded"].combine_chunks().take(pa.array(rows)))
+    codes = _unpacked(batch["codes"][0].as_py(), int(n_words.sum()))
+    packs = [(_unpacked(r["places"], r["n"]), s := _unpacked(r["sizes"], r["n"]), _unpacked(r["ids"], int(s.sum()))) for r in words.to_pylist()]
+    places, sizes, ids = [np.concatenate([p[i] for p in packs] or [np.zeros(0, np.uint32)]).astype(np.int32) for i in range(3)]
+    size_of, start_of = np.zeros((2, len(places)), np.int32)
+    size_of[places], start_of[places] = sizes, np.cumsum(sizes) - sizes
+
+    lengths = size_of[codes]
+    before = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    at = np.repeat(start_of[codes] - before[:-1], lengths) + np.arange(before[-1], dtype=np.int32)
+    tokens = ids[at]
+    ends = before[np.concatenate([[0], np.cumsum(n_words)])]
+    n_tokens = np.diff(ends)
     return pa.table(
         {
             "doc_id": batch["doc_ids"].combine_chunks().flatten(),
-            "n_tokens": n_tokens,
-            "ids": pa.Array.from_buffers(pa.binary(), len(n_words), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(tokens)]),
-            "decoded": pc.binary_join(texts, " "),
+            "n_tokens": n_tokens.astype(np.int64),
+            "ids": pa.Array.from_buffers(pa.binary(), len(n_words), [None, pa.py_buffer(ends * 4), pa.py_buffer(tokens.astype("<u4"))]),
+            "decoded": decode_ids(tokens, n_tokens, pieces),
         }
     )
 
 
 def recode_documents(docs: DataFrame, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per document: n_tokens, its ids (little-endian, 4 bytes each) and the text decoded from them."""
-    batches = materialized(word_batches(docs, batch_bytes))
-    words = batches.select(F.explode("words").alias("word")).distinct()
-    known = materialized(decode_ids(encode_words(words, tokenizer_path), "word", vocabulary(docs.sparkSession, tokenizer_path)))
-    parts = batches.select("batch", F.posexplode("words").alias("place", "word")).join(known, "word").select(F.col("batch").alias("of_batch"), "place", "ids", "decoded")
-    grouped = batches.drop("words").groupBy("batch").cogroup(parts.groupBy("of_batch"))
-    return grouped.applyInArrow(_assemble, "doc_id long, n_tokens long, ids binary, decoded string")
+    batches = materialized(word_batches(docs, batch_bytes), compression="zstd")
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_path))
+    encoded = encode_words(batches.select("batch", F.posexplode("words").alias("place", "word")), tokenizer_path)
+    grouped = batches.drop("words").groupBy("batch").cogroup(encoded.groupBy("of_batch"))
+    return grouped.applyInArrow(lambda batch, words: _assemble(batch, words, pieces.value), "doc_id long, n_tokens long, ids binary, decoded string")

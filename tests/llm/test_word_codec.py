@@ -43,8 +43,8 @@ def test_documents_are_split_into_batches_of_limited_size(spark):
     assert_as_library(docs, batch_bytes=2000)
 
 
-def test_whole_documents_decode_through_the_vocabulary(spark):
+def test_ids_decode_through_the_vocabulary():
     tokenizer = Tokenizer.from_file(WORD_BPE)
-    rows = [(i, tokenizer.encode(prose(i, 20), add_special_tokens=False).ids) for i in range(5)]
-    decoded = word_codec.decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), "doc_id", word_codec.vocabulary(spark, WORD_BPE))
-    assert {r.doc_id: r.decoded for r in decoded.collect()} == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in rows}
+    rows = [tokenizer.encode(prose(i, 20 * i), add_special_tokens=False).ids for i in range(5)]
+    decoded = word_codec.decode_ids(np.array(sum(rows, []), "<u4"), np.array([len(r) for r in rows]), word_codec.vocabulary(WORD_BPE))
+    assert decoded.to_pylist() == [tokenizer.decode(ids, skip_special_tokens=False) for ids in rows]
