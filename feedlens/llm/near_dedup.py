@@ -26,15 +26,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import materialized
+from feedlens.llm.common import materialized, release_caches
 from feedlens.llm.graph import components
 from feedlens.llm.wordhash import gram_hashes, hash_words, mix, slices
 
 #: Lists up to this length give all pairs, longer ones first pairs with HUBS typical members.
 SHORT_LIST = 64
 HUBS = 16
-#: Members of a long list that are compared with as many others at a time.
+#: Members of a long list that are compared with as many others at a time, and values counted at once.
 BLOCK = 512
+VALUES_AT_ONCE = 4096
+#: Standard deviations that an estimate may lie below the threshold.
+MARGIN = 5
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -54,6 +57,7 @@ def sketches(docs: DataFrame, n_words: int, k: int) -> DataFrame:
     """Set size, a 128-bit signature of the whole set and its ``k`` smallest hashes per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches()
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), n_words)
@@ -70,10 +74,10 @@ def sketches(docs: DataFrame, n_words: int, k: int) -> DataFrame:
 
 def least_overlap(n: Column, k: int, threshold: float) -> Column:
     """Values that the sketch of a set of size ``n`` shares with any linked one: exact while both
-    sketches hold whole sets, else four standard deviations below the expected number."""
+    sketches hold whole sets, else ``MARGIN`` standard deviations below the expected number."""
     size = F.least(n, F.lit(k))
     exact = F.ceil(threshold * size - 1e-9)
-    likely = F.floor(threshold * size - 4 * F.sqrt(threshold * (1 - threshold) * size))
+    likely = F.floor(threshold * size - MARGIN * F.sqrt(threshold * (1 - threshold) * size))
     return F.greatest(F.when(n <= threshold * k, exact).otherwise(likely), F.lit(1))
 
 
@@ -104,9 +108,10 @@ def candidate_pairs(keys: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def unmet_pairs(keys: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b) that share a long list and enough of their sketches, but are in different
-    components of ``groups``.
+def unmet_members(keys: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Blocks of members of long lists with the pairs to compare: those that share enough of their sketches
+    but are in different components of ``groups``. A row has the block's ``members`` and, as places in that
+    list, the pairs ``x``, ``y``.
 
     The members of a list's largest component need no comparison with each other, so they form
     blocks of their own; all other pairs of blocks are compared."""
@@ -130,22 +135,71 @@ def unmet_pairs(keys: DataFrame, nodes: DataFrame, groups: DataFrame, k: int, th
         x, y = np.flatnonzero(block == low), np.flatnonzero(block == high)
         sketch = part.column("sketch").combine_chunks()
         owner = np.repeat(np.arange(len(node)), np.diff(sketch.offsets.to_numpy()))
-        _, place, often = np.unique(sketch.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        shared = often > 1
-        held = np.zeros((len(node), int(shared.sum())), np.float32)
-        inside = shared[place]
-        held[owner[inside], (np.cumsum(shared) - 1)[place[inside]]] = 1
-        enough = held[x] @ held[y].T >= np.maximum(least[x][:, None], least[y])
+        common = common_values(sketch.flatten().to_numpy(), owner, x, y)
+        enough = common >= np.maximum(least[x][:, None], least[y])
         enough &= component[x][:, None] != component[y]
         enough &= np.minimum(size[x][:, None], size[y]) >= threshold * np.maximum(size[x][:, None], size[y]) - 1e-9
-        i, j = np.nonzero(enough)
+        i, j = x[np.nonzero(enough)[0]], y[np.nonzero(enough)[1]]
         values = [set(v) for v in part.column("values").to_pylist()] if len(i) else []
         # A pair that shares several lists counts in the first of them.
-        found = [(node[a], node[b]) for a, b in zip(x[i], y[j]) if min(values[a] & values[b]) == value]
+        first = np.array([a < b or low != high for a, b in zip(i, j)], bool)
+        first[first] = [min(values[a] & values[b]) == value for a, b in zip(i[first], j[first])]
+        used, ends = np.unique(np.concatenate([i[first], j[first]]), return_inverse=True)
+        rows = [] if not len(used) else [{"block": f"{value}:{low}:{high}", "members": node[used], "x": ends[: first.sum()], "y": ends[first.sum() :]}]
+        kinds = pa.schema([("block", pa.string()), ("members", pa.list_(pa.int64())), ("x", pa.list_(pa.int32())), ("y", pa.list_(pa.int32()))])
+        return pa.Table.from_pylist(rows, kinds)
+
+    return met.groupBy("value", "low", "high").applyInArrow(compare, "block string, members array<long>, x array<int>, y array<int>")
+
+
+def common_values(values: np.ndarray, owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many values each of the owners ``x`` shares with each of ``y``."""
+    _, place, often = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.where(often > 1, np.cumsum(often > 1) - 1, -1)[place]
+    total = np.zeros((len(x), len(y)), np.float32)
+    for first in range(0, int((often > 1).sum()), VALUES_AT_ONCE):
+        inside = (column >= first) & (column < first + VALUES_AT_ONCE)
+        held = np.zeros((int(owner.max()) + 1, VALUES_AT_ONCE), np.float32)
+        held[owner[inside], column[inside] - first] = 1
+        total += held[x] @ held[y].T
+    return total
+
+
+def joining_links(blocks: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """Links among the pairs of each block, by full shingle sets: as many as join what the block can join."""
+    members = blocks.select("block", F.explode("members").alias("node"))
+    sets = members.select("node").distinct()
+    sent = members.withColumnRenamed("block", "of_block").join(full_sets(sets, nodes, docs, n_words), "node")
+
+    def link(block: pa.Table, parts: pa.Table) -> pa.Table:
+        members = np.array(block["members"][0].as_py())
+        x, y = (np.array(block[c][0].as_py()) for c in ("x", "y"))
+        shingles = dict(zip(parts["node"].to_pylist(), parts["shingles"]))
+        held = [np.frombuffer(shingles[m].as_buffer(), np.uint64) for m in members.tolist()]
+        sizes = np.array([len(h) for h in held])
+        _, values = np.unique(np.concatenate(held), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        group, found = np.arange(len(members)), []
+        order = np.argsort(x, kind="stable")
+        for i, partners in zip(*_runs(x[order], y[order])):
+            seen = np.zeros(values.max() + 1, bool)
+            seen[values[starts[i] : starts[i] + sizes[i]]] = True
+            common = np.add.reduceat(seen[values], starts, dtype=np.int64)[partners]
+            close = 100 * common >= round(100 * threshold) * (sizes[i] + sizes[partners] - common)
+            for j in partners[close]:
+                if group[i] != group[j]:
+                    found.append((members[i], members[j]))
+                    group[group == group[j]] = group[i]
         ends = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
 
-    return met.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return blocks.groupBy("block").cogroup(sent.groupBy("of_block")).applyInArrow(link, "a long, b long")
+
+
+def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys of a sorted array, each with its values."""
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, np.split(values, first[1:])
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame, k: int, threshold: float) -> DataFrame:
@@ -158,18 +212,26 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, k: int, threshold: float) -
     both = both.select("a", "b", "sketch_a", "sketch_b", flipped(union).alias("union"))
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), F.col("union")))
     size = F.size("union")
-    return both.where(common >= threshold * size - 4 * F.sqrt(threshold * (1 - threshold) * size)).select("a", "b")
+    return both.where(common >= threshold * size - MARGIN * F.sqrt(threshold * (1 - threshold) * size)).select("a", "b")
 
 
-def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+def full_sets(asked: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
+    """Whole shingle sets of the asked nodes, from their texts."""
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [s.tobytes() for s in shingle_sets(part.column("text"), n_words)]
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
+    places = nodes.join(asked, "node").select("node", F.col("first_id").alias("id_key"), "text_key")
+    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(0)).alias("id_key"), F.xxhash64("text").alias("text_key"), "text")
+    return materialized(texts.join(places, ["id_key", "text_key"]).select("node", "text").dropDuplicates(["node"]).mapInArrow(run, "node long, shingles binary"))
+
+
+def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -182,10 +244,7 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n_words: i
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    places = nodes.join(asked, "node").select("node", F.col("first_id").alias("id_key"), "text_key")
-    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(0)).alias("id_key"), F.xxhash64("text").alias("text_key"), "text")
-    sets = texts.join(places, ["id_key", "text_key"]).select("node", "text").mapInArrow(full_sets, "node long, shingles binary")
-    sets = materialized(sets)
+    sets = full_sets(asked, nodes, docs, n_words)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
@@ -199,10 +258,11 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, k
     nodes = rows.where("n_shingles > 0").groupBy(*signs, "n_shingles").agg(F.min("doc_id").alias("smallest"), F.min(known).alias("first_id"), F.min_by("text_key", known).alias("text_key"), F.min_by("sketch", known).alias("sketch"))
     nodes = materialized(nodes.withColumn("node", F.monotonically_increasing_id()))
     keys = rare_values(nodes, k, threshold)
-    linked = lambda pairs: materialized(linked_pairs(materialized(likely_pairs(pairs, nodes, k, threshold)), nodes, docs, n_words, threshold))
-    links = linked(candidate_pairs(keys, threshold))
+    likely = materialized(likely_pairs(candidate_pairs(keys, threshold), nodes, k, threshold))
+    links = materialized(linked_pairs(likely, nodes, docs, n_words, threshold))
     groups = components(links)
-    more = linked(unmet_pairs(keys, nodes, groups, k, threshold))
+    blocks = materialized(unmet_members(keys, nodes, groups, k, threshold))
+    more = materialized(joining_links(blocks, nodes, docs, n_words, threshold))
     if not more.isEmpty():
         groups = components(links.union(more))
     labelled = materialized(nodes.select(*signs, "node", "smallest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
