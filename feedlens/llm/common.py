@@ -34,3 +34,10 @@ def process_cache(name: str) -> dict:
     """A dictionary that lives as long as the Python worker process, across its tasks."""
     module = sys.modules.setdefault("feedlens_worker_cache", types.ModuleType("feedlens_worker_cache"))
     return module.__dict__.setdefault(name, {})
+
+
+def release_caches() -> None:
+    """Forget what earlier steps remembered in this worker process: Spark reuses workers, and tokenizer
+    tables are of no use to other operators."""
+    if "feedlens_worker_cache" in sys.modules:
+        del sys.modules["feedlens_worker_cache"]

@@ -36,9 +36,11 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
-    "all rights reserved": "all-rights-reserved",
 }
 
+#: Words that tell licenses apart; an error in one of them would name another license.
+NAMING_WORDS = {"apache", "mit", "gnu", "mozilla", "creative", "commons"}
+
 SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label:string,first_word:long,last_word:long,errors:int>>"
 
 
@@ -62,10 +64,11 @@ class Scanner:
 
         self.phrases = [(f" {p} ".encode(), label) for p, label in phrases.items()]
         self.table = word_table()
-        self.notices = []
+        self.notices, self.names = [], []
         seeds: dict[str, list[tuple[int, int]]] = {}
         for k, (notice, label) in enumerate(notices.items()):
             errors = int(len(notice) * error_share)
+            self.names.append(NAMING_WORDS & set(notice.split()))
             self.notices.append((label, len(notice), errors, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")))
             for offset, piece in pieces(notice, errors):
                 seeds.setdefault(piece, []).append((k, offset))
@@ -102,6 +105,8 @@ class Scanner:
             label = self.notices[k][0]
             for low, high in spans:
                 for m in self.matches(k, text, low, min(high, len(text))):
+                    if not self.names[k] <= set(m.group().split()):
+                        continue
                     first = text.count(" ", 0, m.start() + 1) - 1
                     found.append((label, first, first + m.group().strip().count(" "), sum(m.fuzzy_counts)))
         return found

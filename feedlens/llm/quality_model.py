@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.llm.common import release_caches
 from feedlens.llm.wordhash import gram_hashes, hash_words, slices
 
 WORD_BITS = 18
@@ -185,6 +186,7 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float, float, float]
     names = [c for c in docs.columns if c not in ("score", "predicted")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_caches()
         for batch in batches:
             for part in slices(batch, "text"):
                 doc, feature = text_features(part.column("text"))

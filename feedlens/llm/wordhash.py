@@ -58,15 +58,15 @@ def powers(n: int, base: np.uint64) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of about ``max_bytes`` of text, so that memory does not follow the batch
-    size; a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20, max_rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of about ``max_bytes`` of text and at most ``max_rows`` texts, so that memory does
+    not follow the batch size; a longer text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes)
     at = 0
     while at < len(total):
         before = total[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(total, before + max_bytes, "right")))
+        end = max(at + 1, min(at + max_rows, int(np.searchsorted(total, before + max_bytes, "right"))))
         yield batch.slice(at, end - at)
         at = end
 

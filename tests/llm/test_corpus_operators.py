@@ -21,7 +21,6 @@ BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def library_ids(path, text, end_id):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
@@ -29,6 +28,15 @@ def crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
 
+def test_special_tokens_and_pieces_as_the_library_has_them():
+    from feedlens.llm.tokens import TextEncoder, read_definition
+
+    for path in (WORD_BPE, BYTE_BPE):
+        encoder = TextEncoder(read_definition(path))
+        for text in ("a <|startoftext|> b", "a  <|endoftext|>\n\n b", "<|endoftext|>", "x<|endoftext|>y  ", " don't\tstop "):
+            assert [*encoder.encode(text), 1] == library_ids(path, text, 1), text
+
+
 # Mixing -------------------------------------------------------------------------------------------
 
 
@@ -247,6 +255,31 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_a_large_group_of_merely_similar_texts_gives_few_rows(spark, monkeypatch):
+    """Edited copies of one text, at most two of them linked: links and rows stay below the members."""
+    rng = np.random.default_rng(4)
+    base = prose(700, 300, 10**9).split()
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for at in rng.choice(300, 7, replace=False):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    texts.append(texts[0].replace(" ", " changed ", 1))
+    rows = {}
+    join = near_dedup.joining_links
+
+    def counted(blocks, *args):
+        links = join(blocks, *args)
+        rows.update(members=blocks.selectExpr("sum(size(members))").first()[0], links=links.count())
+        return links
+
+    monkeypatch.setattr(near_dedup, "joining_links", counted)
+    out = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(spark, enumerate(texts)), n_words=4).collect()}
+    assert out[400] == 0 and len(set(out.values())) == 400
+    assert rows["links"] <= 401 and (rows["members"] or 0) <= 401 * 48
+
+
 def test_near_copies_of_widely_shared_paragraphs_meet(spark):
     rng = np.random.default_rng(9)
     paragraphs = [prose(600 + i, 100) for i in range(24)]
@@ -337,3 +370,9 @@ def test_notices_in_a_row_are_all_found():
     row = [notice.replace("under", "undr"), notice, notice.replace("released", "releasd").replace("license", "licence"), notice]
     found = licenses.Scanner(licenses.PHRASES, licenses.NOTICES, 0.08).scan(" ".join(row))[-1]
     assert [(f["first_word"], f["last_word"], f["errors"]) for f in found] == [(0, 4, 1), (5, 9, 0), (10, 14, 2), (15, 19, 0)]
+
+
+def test_errors_in_a_license_name_are_another_license(spark):
+    rows = [(1, "Released under the MPL license"), (2, "released under the NIST license"), (3, "relaesed under the MIT license"), (4, "All rights reserved")]
+    out = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert out == {1: "", 2: "", 3: "mit", 4: ""}
