@@ -32,7 +32,7 @@ from feedlens.llm.wordhash import gram_hashes, hash_words, mix, slices
 
 #: Lists up to this length give all pairs, longer ones first pairs with HUBS typical members.
 SHORT_LIST = 64
-HUBS = 16
+HUBS = 4
 #: Members of a long list that are compared with as many others at a time, and values counted at once.
 BLOCK = 512
 VALUES_AT_ONCE = 4096
