@@ -247,7 +247,7 @@ SELECT g.ts, CAST(timezone('UTC', g.ts) AS DATE) AS event_date, strftime(timezon
 FROM g LEFT JOIN mm USING (ts)
 """
 
-_SERIES_SQL = f"""
+SERIES_SQL = f"""
 WITH mm AS ({MONITOR_METRICS_SQL})
 SELECT * FROM (UNPIVOT (SELECT ts, CAST(feed_users AS DOUBLE) AS feed_users, CAST(likes AS DOUBLE) AS likes,
         CAST(views AS DOUBLE) AS views, ctr, CAST(message_users AS DOUBLE) AS message_users,
@@ -255,8 +255,8 @@ SELECT * FROM (UNPIVOT (SELECT ts, CAST(feed_users AS DOUBLE) AS feed_users, CAS
 ON feed_users, likes, views, ctr, message_users, messages_sent INTO NAME metric VALUE value)
 """
 
-_IQR_FULL_SQL = f"""
-WITH s AS ({_SERIES_SQL}),
+IQR_FULL_SQL = f"""
+WITH s AS ({SERIES_SQL}),
 r AS (SELECT s.metric, s.ts, s.value, a.width, a.window_n,
         count(s.value) OVER w AS n_prev, avg(s.value) OVER w AS m,
         quantile_cont(s.value, 0.25) OVER w AS q1, quantile_cont(s.value, 0.75) OVER w AS q3
@@ -269,8 +269,8 @@ SELECT metric, ts, value, window_n, CASE WHEN n_prev = window_n THEN m END AS me
 FROM r
 """
 
-_SIGMA_FULL_SQL = f"""
-WITH s AS ({_SERIES_SQL}),
+SIGMA_FULL_SQL = f"""
+WITH s AS ({SERIES_SQL}),
 r AS (SELECT s.metric, s.ts, s.value, a.width, a.window_n,
         count(s.value) OVER w AS n_prev, avg(s.value) OVER w AS m, stddev_samp(s.value) OVER w AS sd
       FROM s JOIN alert_rules a ON a.metric = s.metric AND a.method = 'sigma'
@@ -282,19 +282,19 @@ SELECT metric, ts, value, window_n, CASE WHEN n_prev = window_n THEN m END AS me
 FROM r
 """
 
-IQR_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({_IQR_FULL_SQL})"
+IQR_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({IQR_FULL_SQL})"
 
-SIGMA_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({_SIGMA_FULL_SQL})"
+SIGMA_BANDS_SQL = f"SELECT metric, ts, value, low, up, is_alert FROM ({SIGMA_FULL_SQL})"
 
 ALERT_HISTORY_SQL = f"""
 SELECT metric, ts, value, low, up,
        CASE WHEN greatest(value, mean_prev) = 0 THEN NULL
             ELSE 1 - least(value, mean_prev) / greatest(value, mean_prev) END AS deviation
-FROM (SELECT * FROM ({_IQR_FULL_SQL}) UNION ALL SELECT * FROM ({_SIGMA_FULL_SQL})) WHERE is_alert
+FROM (SELECT * FROM ({IQR_FULL_SQL}) UNION ALL SELECT * FROM ({SIGMA_FULL_SQL})) WHERE is_alert
 """
 
 SMOOTHED_IQR_BANDS_SQL = f"""
-WITH b AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM ({_IQR_FULL_SQL})
+WITH b AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM ({IQR_FULL_SQL})
            WHERE low IS NOT NULL AND up IS NOT NULL)
 SELECT metric, ts, low, up,
        avg(low) OVER (PARTITION BY metric, day ORDER BY ts

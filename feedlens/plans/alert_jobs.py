@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import storage
+from feedlens.operators import alert_causes
 from feedlens.operators import anomaly as an
+from feedlens.plans.activity_log import shared_logs
 from feedlens.sources import read_alert_rules, read_feed, read_messages
 
 DEFAULT_CHECK_TIME = dt.datetime(2025, 5, 11, 12, 0, tzinfo=dt.timezone.utc)
@@ -60,3 +62,8 @@ def alert_messages(spark: SparkSession, data_dir: str, as_of: str | dt.datetime
     """Notification texts of the alert check at ``as_of``."""
     check = an.alert_check(read_feed(spark, data_dir), read_messages(spark, data_dir), read_alert_rules(spark, data_dir), as_of)
     return an.alert_messages(check)
+
+
+def alert_segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each gender, operating system and source added to every alert, for whoever looks for the cause."""
+    return alert_causes.alert_segment_breakdown(*shared_logs(spark, data_dir), read_alert_rules(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.operators import experiment_checks as checks
+from feedlens.operators import experiment_planning as planning
 from feedlens.operators import experiments as ex
 from feedlens.operators import resampling as rs
 from feedlens.plans.activity_log import shared_logs
@@ -146,3 +147,8 @@ def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.checkpoint_dir(spark)
     units = checks.unit_segments(ex.experiment_units(feed, experiments), feed, experiments).checkpoint(eager=True)
     return checks.experiment_segment_effects(units, experiments)
+
+
+def experiment_duration_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest CTR difference that one to four weeks of an experiment could detect, to plan the next one."""
+    return planning.experiment_duration_plan(shared_logs(spark, data_dir)[0])

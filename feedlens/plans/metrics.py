@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import engagement as eng
-from feedlens.operators import retention
+from feedlens.operators import posts, retention, visits
 from feedlens.plans.activity_log import shared_logs
 from feedlens.sources import read_feed, read_messages
 
@@ -70,3 +70,13 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_audience_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the weekly audience grows or shrinks: new, retained, returned and lost users."""
     return retention.weekly_audience_change(*shared_logs(spark, data_dir))
+
+
+def post_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every post did and how fast the interest in it faded, to see which content carries the feed."""
+    return posts.post_performance(shared_logs(spark, data_dir)[0])
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user across both products with their length and content: the time users spend."""
+    return visits.user_sessions(*shared_logs(spark, data_dir))

@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pytest import approx
 
 TABLES = ["feed_actions", "message_actions", "experiments", "alert_rules", "impact_windows"]
 
@@ -65,3 +66,16 @@ def assert_same(df, con, sql, columns=None):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def assert_close(df, con, sql, key):
+    """As ``assert_same`` for rows with a unique ``key``, but doubles may differ by 1e-9 instead of in their sixth digit."""
+    value = lambda v: None if v is None else approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else _norm(v)
+    rest = [c for c in df.columns if c not in key]
+    names = (rel := con.sql(sql)).columns
+    want = [dict(zip(names, r)) for r in rel.fetchall()]
+    expected = {tuple(_norm(r[k]) for k in key): [value(r[c]) for c in rest] for r in want}
+    rows = df.collect()
+    got = {tuple(_norm(r[k]) for k in key): [r[c] if isinstance(r[c], float) else _norm(r[c]) for c in rest] for r in rows}
+    assert len(rows) == len(got) and len(want) == len(expected)
+    assert got == expected
