@@ -28,18 +28,24 @@ KEY = ["id_key", "text_key"]
 BREAK = r"\n(?=[ \t\x0B\f\r]*[^ \t\n\x0B\f\r])"
 
 
-def with_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with never-null keys and ``lines``, each with the blank lines after it."""
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with keys that are never null."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumns({"id_key": F.coalesce(F.col("doc_id"), F.lit(0)), "text_key": F.xxhash64(text, F.col("doc_id").isNull()), "lines": F.split(text, BREAK)})
+    return docs.withColumns({"id_key": F.coalesce(F.col("doc_id"), F.lit(0)), "text_key": F.xxhash64(text, F.col("doc_id").isNull())})
+
+
+def with_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``lines`` of each text, each with the blank lines after it. Texts are split after
+    they are joined, so that shuffles carry them once."""
+    return docs.withColumn("lines", F.split(F.coalesce(F.col("text"), F.lit("")), BREAK))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Keys and numbers of the lines to remove, one row per document that loses any."""
     # Only the first line can be blank: blank lines at the start of a text have no line before them.
     bare = F.transform("lines", lambda x, i: F.when((i > 0) | (F.btrim(x, F.lit(SPACES)) != ""), F.substring_index(x, "\n", 1)))
-    rows = with_lines(docs.select("doc_id", "text")).select(*KEY, bare.alias("lines"))
-    hashes = rows.select(*KEY, F.transform("lines", lambda x: F.when(x.isNotNull(), F.xxhash64(x))).alias("hashes"))
+    texts = with_keys(docs.select("doc_id", "text")).select(*KEY, "text")
+    hashes = with_lines(texts).select(*KEY, bare.alias("lines")).select(*KEY, F.transform("lines", lambda x: F.when(x.isNotNull(), F.xxhash64(x))).alias("hashes"))
     pairs = F.zip_with("hashes", F.expr("slice(hashes, 2, size(hashes))"), lambda a, b: F.struct(a.alias("one"), b.alias("two")))
     found = hashes.select(*KEY, F.posexplode(pairs).alias("number", "pair")).select(*KEY, "number", "pair.*").where("one IS NOT NULL AND two IS NOT NULL")
     found = materialized(found.distinct())
@@ -48,8 +54,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = materialized(found.join(often, ["one", "two"]))
 
     asked = found.select(*KEY, F.explode(F.array("number", F.col("number") + 1)).alias("number")).groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
-    texts = rows.join(asked, KEY).select(F.explode(F.transform("numbers", lambda i: F.get("lines", i))).alias("line"))
-    distinct = texts.select(F.xxhash64("line").alias("hash"), "line").distinct()
+    compared = with_lines(texts.join(asked, KEY)).select("numbers", bare.alias("lines"))
+    compared = compared.select(F.explode(F.transform("numbers", lambda i: F.get("lines", i))).alias("line"))
+    distinct = compared.select(F.xxhash64("line").alias("hash"), "line").distinct()
     clashes = distinct.groupBy("hash").agg(F.count("*").alias("n_lines")).where("n_lines > 1").select("hash")
 
     same_text = (F.col("id_key") == F.col("first.id_key")) & (F.col("text_key") == F.col("first.text_key"))
@@ -62,7 +69,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``n_removed_lines``."""
-    rows = with_lines(docs).join(repeated_lines(docs), KEY, "left")
+    rows = with_lines(with_keys(docs).join(repeated_lines(docs), KEY, "left"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
     cleaned = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
     n_lines = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
