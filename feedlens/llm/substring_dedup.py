@@ -119,7 +119,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, with_text: boo
     """One row per document: its words, how many are removed, the SHA-256 of the kept words joined by
     spaces, and that text itself if asked for."""
     key = ["id_key", "text_key"]
-    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("id_key"), F.xxhash64(F.coalesce("text", F.lit("")), F.col("doc_id").isNull()).alias("text_key"), "text", F.col("doc_id").isNull().alias("no_id"))
+    hashed = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("id_key"), F.xxhash64(hashed, F.col("doc_id").isNull()).alias("text_key"), "text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +144,10 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, with_text: boo
                 kept_texts.append(joined.decode() if with_text else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(digests, pa.string()), pa.array(kept_texts, pa.string())], names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    rows = texts.join(repeated_windows(texts.drop("no_id"), window), key, "left")
-    rows = rows.select(F.when(~F.col("no_id"), F.col("id_key")).alias("doc_id"), "text", "repeats")
+    # Both joins take the same columns of the texts, so that Spark shuffles the texts once. The key tells a
+    # missing id from a zero.
+    rows = texts.join(repeated_windows(texts, window), key, "left")
+    has_id = (F.col("id_key") != 0) | (F.col("text_key") == F.xxhash64(hashed, F.lit(False)))
+    rows = rows.select(F.when(has_id, F.col("id_key")).alias("doc_id"), "text", "repeats")
     out = rows.mapInArrow(clean, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     return out if with_text else out.drop("kept_text")
