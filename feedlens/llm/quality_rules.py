@@ -74,30 +74,42 @@ def text_measures(docs: DataFrame, window: int = 8) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("places")
 
 
-def cascade_order(measured: DataFrame, rules: dict[str, str], sample_rows: int = 1000) -> list[str]:
-    """Rule names by rejections per second on a sample of at most ``sample_rows`` documents."""
-    sample = materialized(measured.limit(sample_rows))
-    gain = {}
-    for name, condition in rules.items():
-        rejected = sample.agg(F.count_if(F.expr(condition)))
-        rejected.first()
-        began = time.perf_counter()
-        n = rejected.first()[0]
-        gain[name] = n / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gain[name])
-
-
-def judge(docs: DataFrame, rules: dict[str, str] = RULES, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def cascade_order(measured: DataFrame, rules: dict[str, str], repeats: int = 50) -> list[str]:
+    """Rule names by rejections per second on ``measured``, a sample of measured documents.
+
+    Every row is judged ``repeats`` times, so that the rule outweighs the start of the job, and the time of
+    the same job without a rule is taken off. Each time is the shorter of two.
+    """
+    sample = materialized(measured.coalesce(1)).withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def judged(condition: str) -> tuple[int, float]:
+        job = sample.agg(F.count_if(F.expr(condition)), F.sum("again"))
+        rejected, times = job.first()[0], []
+        for _ in range(2):
+            began = time.perf_counter()
+            job.first()
+            times.append(time.perf_counter() - began)
+        return rejected, min(times)
+
+    idle = judged("text IS NULL")[1]
+    results = {name: judged(condition) for name, condition in rules.items()}
+    # A rule too cheap to measure counts as a hundredth of the empty job.
+    return sorted(rules, key=lambda name: -results[name][0] / max(results[name][1] - idle, idle / 100))
+
+
+def judge(docs: DataFrame, rules: dict[str, str] = RULES, min_words: int = 20, max_repeat_percent: int = 30, sample_rows: int = 1000) -> DataFrame:
     """Measures and verdict of every document.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` percent of their words in repeated passages; ``kept`` are those that
-    neither fail there nor in the cascade.
+    neither fail there nor in the cascade. Its order is found on at most ``sample_rows`` random documents.
     """
-    measured = text_measures(docs)
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    order = cascade_order(measured, rules)
+    # Documents are drawn before they are measured.
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    drawn = docs if share == 1.0 else docs.sample(share, seed=1).limit(sample_rows)
+    order = cascade_order(text_measures(drawn).where(~base), rules)
     rejected = F.when(F.col("base_failed"), True)
     for name in order:
         rejected = rejected.when(F.expr(rules[name]), True)
-    return measured.withColumn("base_failed", base).withColumn("kept", ~rejected.otherwise(False)).drop("text")
+    return text_measures(docs).withColumn("base_failed", base).withColumn("kept", ~rejected.otherwise(False)).drop("text")

@@ -106,6 +106,14 @@ def test_rule_order_never_changes_the_verdict(spark):
     assert verdicts(forward) == verdicts(backward) == {i: bool(i % 3) for i in range(60)}
 
 
+def test_cheap_rules_come_first_at_equal_rejections(spark):
+    """Three rules that reject the same documents; the first two do far more work than the last."""
+    docs = documents(spark, [(i, prose(i, 300) + ("!" if i % 2 else "")) for i in range(200)])
+    slow = "length(regexp_replace(repeat(text, {n}), '[^!]+', '')) > 0"
+    rules = {"slowest": slow.format(n=40), "slow": slow.format(n=8), "cheap": "text LIKE '%!'"}
+    assert quality_rules.cascade_order(quality_rules.text_measures(docs), rules, repeats=20) == ["cheap", "slow", "slowest"]
+
+
 def test_quality_model_learns_held_out_labels(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 60) if i % 4 else prose(i, 60).upper().replace(" ", "!! ")) for i in range(800)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(800)], "doc_id long, quality int, toxic int")
