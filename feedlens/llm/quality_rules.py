@@ -108,7 +108,8 @@ def judge(docs: DataFrame, rules: dict[str, str] = RULES, min_words: int = 20, m
     # Documents are drawn before they are measured.
     share = min(1.0, sample_rows / max(1, docs.count()))
     drawn = docs if share == 1.0 else docs.sample(share, seed=1).limit(sample_rows)
-    order = cascade_order(text_measures(drawn).where(~base), rules)
+    # Measures are written before they are filtered: pushed below them, the filter would repeat their expressions.
+    order = cascade_order(materialized(text_measures(drawn)).where(~base), rules)
     rejected = F.when(F.col("base_failed"), True)
     for name in order:
         rejected = rejected.when(F.expr(rules[name]), True)
