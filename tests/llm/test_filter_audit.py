@@ -66,3 +66,11 @@ def test_odd_rows_and_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([(4, 1, None), (4, 1, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
     assert_as_by_hand(with_clashing_columns(documents(spark, odd_rows())), labels)
     assert filter_audit.audit_filters(no_docs, labels).count() == 0
+
+
+def test_documents_are_never_broadcast(spark, no_docs):
+    """However small their files look: the expanded tables have many rows per document."""
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    plan = filter_audit.audit_filters(no_docs, labels)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) >= 2 and all("SortMergeJoin" in line for line in joins)
