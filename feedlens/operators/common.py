@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,37 @@ from feedlens.functions.timecols import utc_date
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each row: a log row delivered twice is one event.
 
-    The shuffle is keyed on every column, so a hot user or post cannot skew it. Rows of the shared activity
-    log (which carry their ``event_date``; raw rows do not) are distinct already and pass unchanged.
+    The shuffle is keyed on every column, so a hot user or post cannot skew it. It comes first: hardly any row
+    repeats, so removing repeats before it as well would only hold every row of a scan in memory. Rows of the shared
+    activity log (which carry their ``event_date``; raw rows do not) are distinct already and pass unchanged.
+    """
+    return df if "event_date" in df.columns else df.repartition(*df.columns).dropDuplicates()
+
+
+#: Rows of one day that one task removes repeats from and writes.
+ROWS_PER_PART = 1_000_000
+
+
+def day_parts(times: DataFrame) -> tuple[int, int]:
+    """How many UTC days the ``time`` column covers, and into how many parts to cut a day so that even the
+    busiest one has about ``ROWS_PER_PART`` rows in each."""
+    days = times.groupBy(utc_date("time")).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.lit(1)), F.max("n")).first()
+    return max(1, days[0]), max(1, math.ceil((days[1] or 0) / ROWS_PER_PART))
+
+
+def hash_part(columns: list[str], parts: int) -> Column:
+    """Which of ``parts`` parts of its day a row belongs to, by all its values: no user or post can make one large."""
+    return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
+
+
+def distinct_by_day(rows: DataFrame, part: Column, days: int, parts: int) -> DataFrame:
+    """Distinct rows with every (``event_date``, ``part``) in one task, ready to be written by day.
+
+    Equal rows must have equal parts from 0 to ``parts`` - 1. One shuffle serves both the removal of repeats and
+    the files, and neighbouring days never share a task, so its memory does not grow with the log.
     """
-    return df if "event_date" in df.columns else df.dropDuplicates()
+    task = F.pmod(F.coalesce(F.unix_date("event_date"), F.lit(0)).cast("long") * parts + part, F.lit(days * parts)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(days * parts, "_task").dropDuplicates().drop("_task")
 
 
 def with_event_date(df: DataFrame, ts: str = "time", name: str = "event_date") -> DataFrame:

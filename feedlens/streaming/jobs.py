@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from feedlens import storage
 from feedlens.operators import anomaly as an
 from feedlens.operators import etl
-from feedlens.operators.common import distinct_rows, is_like, is_view, ratio
+from feedlens.operators.common import distinct_rows, is_like, is_view
 from feedlens.operators.engagement import user_day_flags
 from feedlens.operators.ingest import clean_feed, clean_messages
-from feedlens.functions.timecols import clock_label, quarter_hour_start, utc_date
+from feedlens.functions.timecols import utc_date
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules
 from feedlens.streaming.store import (
     STORED_FEED_SCHEMA,
@@ -98,39 +98,9 @@ MONITOR_SCHEMA = "ts timestamp, hm string, feed_users bigint, likes bigint, view
 ALERT_SCHEMA = "metric string, ts timestamp, value double, low double, up double, deviation double"
 
 
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """Every log row once, and every user once per log and 15-minute bucket (``is_visit``).
-
-    The state of the stream remembers both, keyed by the row and by (log, bucket, user). It has no
-    watermark, so rows count however late they are, and each batch does work for its own rows only. The
-    state grows with the distinct rows; a long-running job keeps it on disk with Spark's RocksDB state store.
-    """
-    visit = {"log": F.col("log"), "user_id": F.col("user_id"), "time": quarter_hour_start("time")}
-    row = F.struct(*stream.columns, F.lit(False).alias("is_visit"))
-    user = F.struct(*[visit.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in stream.schema], F.lit(True).alias("is_visit"))
-    return stream.select(F.explode(F.array(row, user)).alias("r")).select("r.*").dropDuplicates()
-
-
-def _bucket_changes(new: DataFrame) -> DataFrame:
-    """How much the batch adds to the counts of each bucket."""
-    in_feed, visit = F.col("log") == "feed", F.col("is_visit")
-    return new.groupBy(quarter_hour_start("time").alias("ts")).agg(
-        F.count_if(visit & in_feed).alias("feed_users"),
-        F.count_if(~visit & is_like()).alias("likes"),
-        F.count_if(~visit & is_view()).alias("views"),
-        F.count_if(visit & ~in_feed).alias("message_users"),
-        F.count_if(~visit & F.col("receiver_id").isNotNull()).alias("messages_sent"),
-    )
-
-
-def _buckets(changes: DataFrame) -> DataFrame:
-    """Bucket rows from all changes; the metrics of a log without users in a bucket are null."""
-    counts = ["feed_users", "likes", "views", "message_users", "messages_sent"]
-    total = changes.groupBy("ts").agg(*[F.sum(c).alias(c) for c in counts])
-    known = {c: F.when(F.col("message_users" if c.startswith("message") else "feed_users") > 0, F.col(c)).alias(c) for c in counts}
-    return total.select("ts", *known.values()).select(
-        "ts", clock_label("ts").alias("hm"), "feed_users", "likes", "views", ratio(F.col("likes"), F.col("views")).alias("ctr"), "message_users", "messages_sent", utc_date("ts").alias("event_date")
-    )
+def _buckets(logs: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Bucket rows of whole days from the stored rows of both logs."""
+    return an.monitor_metrics(*logs)
 
 
 def start_monitor(
@@ -145,22 +115,20 @@ def start_monitor(
 ):
     """Keep the 15-minute metrics, and with ``rules`` the alerts, current from both logs.
 
-    A batch stores its changes under its own number, so a batch that runs again after a failure replaces them
-    instead of counting twice; the bucket rows of the touched days are sums of the stored changes.
+    A batch adds the rows that are new to a table on shared storage and replaces the buckets of the days they
+    belong to, so memory does not grow with the log, rows count however late they are, and a batch that runs again
+    after a failure changes nothing.
     """
     out, cp = _locations(spark, data_dir, job, out_dir, checkpoint)
 
     def batch(new: DataFrame, batch_id: int) -> None:
-        # One action only: running a stateful batch twice would update its state twice.
-        changes = _bucket_changes(new).withColumns({"event_date": utc_date("ts"), "batch_id": F.lit(batch_id)})
-        storage.replace_partitions(changes, f"{out}/changes", ["event_date", "batch_id"])
-        stored = spark.read.schema(changes.schema).parquet(f"{out}/changes")
-        days = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
-        storage.replace_partitions(_buckets(stored.where(F.col("event_date").isin(days))), f"{out}/monitor_metrics", ["event_date"])
+        days = _store_rows(spark, new, out)
+        if days:
+            storage.replace_partitions(_buckets(_stored_rows(spark, out, days)), f"{out}/monitor_metrics", ["event_date"])
         if rules is not None:
             _store_alerts(spark, out, rules, input_ends=available_now)
 
-    stream = _first_occurrences(both_logs_stream(spark, data_dir, max_files))
+    stream = both_logs_stream(spark, data_dir, max_files)
     return _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", cp), available_now).start()
 
 
@@ -196,8 +164,17 @@ def alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 Updater = Callable[[SparkSession, str, list], None]
 
 
+def _store_rows(spark: SparkSession, batch: DataFrame, out: str) -> list:
+    """Add the batch's rows that ``out`` does not hold yet; return the dates of all its rows in order."""
+    feed, msgs = split_logs(batch)
+    days = set(append_distinct(spark, feed, f"{out}/feed_rows", STORED_FEED_SCHEMA))
+    days |= set(append_distinct(spark, msgs, f"{out}/message_rows", STORED_MESSAGE_SCHEMA))
+    return sorted(d for d in days if d is not None)
+
+
 def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=None, after=None):
-    """Stored distinct rows of both logs, pruned to date partitions by ``dates``, ``upto``, ``after``."""
+    """Stored distinct rows of both logs, pruned to date partitions by ``dates``, ``upto``, ``after``. They keep
+    their ``event_date``, which tells operators that nothing repeats."""
     feed_path, msg_path = f"{out}/feed_rows", f"{out}/message_rows"
     feed = storage.read_table(spark, feed_path, STORED_FEED_SCHEMA) if storage.path_exists(spark, feed_path) else spark.createDataFrame([], STORED_FEED_SCHEMA)
     msgs = storage.read_table(spark, msg_path, STORED_MESSAGE_SCHEMA) if storage.path_exists(spark, msg_path) else spark.createDataFrame([], STORED_MESSAGE_SCHEMA)
@@ -207,7 +184,7 @@ def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=
         feed, msgs = feed.where(F.col("event_date") <= F.lit(upto)), msgs.where(F.col("event_date") <= F.lit(upto))
     if after is not None:
         feed, msgs = feed.where(F.col("event_date") > F.lit(after)), msgs.where(F.col("event_date") > F.lit(after))
-    return feed.drop("event_date"), msgs.drop("event_date")
+    return feed, msgs
 
 
 def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
@@ -267,18 +244,14 @@ def start_derived(
     out, cp = _locations(spark, data_dir, job, out_dir, checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        feed, msgs = split_logs(df)
-        touched = set(append_distinct(spark, feed, f"{out}/feed_rows", STORED_FEED_SCHEMA))
-        touched |= set(append_distinct(spark, msgs, f"{out}/message_rows", STORED_MESSAGE_SCHEMA))
-        touched = sorted(d for d in touched if d is not None)
+        touched = _store_rows(spark, df, out)
         if touched:
             if pass_user_days:
+                feed, msgs = split_logs(df)
                 rows = feed.select("user_id", "time").unionByName(msgs.select("user_id", "time"))
                 updater(spark, out, touched, rows.select("user_id", utc_date("time").alias("event_date")))
             else:
                 updater(spark, out, touched)
-        df.unpersist()
 
     stream = both_logs_stream(spark, data_dir, max_files)
     return _trigger(stream.writeStream.foreachBatch(batch).option("checkpointLocation", cp), available_now).start()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens import storage
 from feedlens.functions.timecols import utc_date
+from feedlens.operators.common import ROWS_PER_PART, distinct_by_day, hash_part
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA
 
 FEED_COLUMNS = FEED_SCHEMA.fieldNames()
@@ -43,18 +46,20 @@ def split_logs(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def append_distinct(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> list:
     """Append the rows of ``rows`` that ``path`` does not hold yet; return the dates they touch.
 
-    Copies inside the batch collapse first; copies already stored (from an earlier batch, or from
-    this batch's own earlier attempt) are removed by a null-safe anti-join against the stored
-    partitions of the touched dates only.
+    Copies already stored (from an earlier batch, or from this batch's own earlier attempt) are removed by a
+    null-safe anti-join against the stored partitions of the touched dates only, copies inside the batch while its
+    rows are gathered by day for writing.
     """
     cols = [f.name for f in schema.fields if f.name != "event_date"]
-    rows = rows.select(*cols).dropDuplicates().withColumn("event_date", utc_date("time"))
-    touched = [r[0] for r in rows.select("event_date").distinct().collect()]
-    if not touched:
+    rows = rows.select(*cols).withColumn("event_date", utc_date("time"))
+    per_day = {r[0]: r[1] for r in rows.groupBy("event_date").count().collect()}
+    if not per_day:
         return []
     if storage.path_exists(spark, path):
-        stored = storage.read_table(spark, path, schema).where(F.col("event_date").isin(touched))
+        stored = storage.read_table(spark, path, schema).where(F.col("event_date").isin(list(per_day)))
         cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*cols, "event_date"]]
         rows = rows.alias("n").join(stored.alias("s"), cond, "left_anti")
+    parts = math.ceil(max(per_day.values()) / ROWS_PER_PART)
+    rows = distinct_by_day(rows, hash_part(cols, parts), len(per_day), parts)
     rows.select(*schema.fieldNames()).write.mode("append").partitionBy("event_date").parquet(path)
-    return touched
+    return list(per_day)
