@@ -8,8 +8,6 @@ changed or gone, the table is built anew.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +15,9 @@ from pyspark.sql import types as T
 from feedlens import storage
 from feedlens.operators import activity as act
 from feedlens.operators import history as hist
+from feedlens.operators.common import day_parts, distinct_by_day
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages, table_path
 
-#: Raw bytes of all days per hash bucket: with months of history a bucket of one day is about 1 GB.
-BYTES_PER_PART = 64 << 30
-
 LOGS = {"feed_actions": FEED_SCHEMA, "message_actions": MESSAGE_SCHEMA}
 INPUTS_SCHEMA = "log string, path string, length bigint, modificationTime timestamp, parts int"
 FILE_KEY = ["log", "path", "length", "modificationTime"]
@@ -42,10 +38,10 @@ def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, files: DataFrame, path: str) -> None:
-    parts = max(1, math.ceil((files.agg(F.sum("length")).first()[0] or 0) / BYTES_PER_PART))
-    rows = act.unified_rows(read_feed(spark, data_dir), read_messages(spark, data_dir)).withColumn("part", act.row_part(parts))
-    # Equal rows share a day and part, so one shuffle serves both the removal of repeats and the files.
-    distinct = rows.repartition("event_date", "part").dropDuplicates()
+    feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    days, parts = day_parts(feed.select("time").unionByName(messages.select("time")))
+    rows = act.unified_rows(feed, messages).withColumn("part", act.row_part(parts))
+    distinct = distinct_by_day(rows, F.col("part"), days, parts)
     distinct.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date", "part").parquet(path)
     files.withColumn("parts", F.lit(parts)).coalesce(1).write.mode("overwrite").parquet(f"{path}_inputs")
 

@@ -57,6 +57,13 @@ def test_rows_are_gathered_by_day_in_bounded_parts(spark):
     assert len(tasks) == 12 and {t.days for t in tasks} == {1} and sum(t.n for t in tasks) == 300
 
 
+def test_a_busy_day_is_stored_in_several_parts(spark, logs, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PART", 50)
+    assert_same(activity_log.shared_activity_log(spark, logs, str(tmp_path)), duck(logs), act.SHARED_ACTIVITY_LOG_SQL)
+    days = [d for d in os.listdir(tmp_path / "activity_log") if d.startswith("event_date=")]
+    assert max(len(os.listdir(tmp_path / "activity_log" / d)) for d in days) > 1
+
+
 def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
     for job in (jobs.stream_monitor_metrics, jobs.alert_stream):
         checkpoint = tmp_path / job.__name__
