@@ -64,6 +64,11 @@ def test_a_busy_day_is_stored_in_several_parts(spark, logs, tmp_path, monkeypatc
     assert max(len(os.listdir(tmp_path / "activity_log" / d)) for d in days) > 1
 
 
+def test_user_summaries_do_not_sort_the_log(spark, logs):
+    lines = before_first_shuffle(dimension.user_summaries(read_feed(spark, logs), read_messages(spark, logs)))
+    assert not [line for line in lines if "Sort" in line]
+
+
 def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
     for job in (jobs.stream_monitor_metrics, jobs.alert_stream):
         checkpoint = tmp_path / job.__name__
