@@ -69,6 +69,11 @@ def test_user_summaries_do_not_sort_the_log(spark, logs):
     assert not [line for line in lines if "Sort" in line]
 
 
+def test_merging_summaries_sorts_after_the_shuffle_only(spark, logs):
+    stored = dimension.user_summaries(read_feed(spark, logs), read_messages(spark, logs)).checkpoint()
+    assert not [line for line in before_first_shuffle(dimension.merge_summaries(stored)) if "Sort" in line]
+
+
 def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
     for job in (jobs.stream_monitor_metrics, jobs.alert_stream):
         checkpoint = tmp_path / job.__name__
