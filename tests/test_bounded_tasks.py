@@ -74,6 +74,11 @@ def test_merging_summaries_sorts_after_the_shuffle_only(spark, logs):
     assert not [line for line in before_first_shuffle(dimension.merge_summaries(stored)) if "Sort" in line]
 
 
+def test_attribute_history_shuffles_users_once(spark, logs):
+    found = history.attribute_history([read_feed(spark, logs), read_messages(spark, logs)])
+    assert sum("Exchange" in line for line in plan_of(found)) == 2
+
+
 def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
     for job in (jobs.stream_monitor_metrics, jobs.alert_stream):
         checkpoint = tmp_path / job.__name__
