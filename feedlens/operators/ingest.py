@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,25 +36,24 @@ def message_invalid_reason() -> Column:
     )
 
 
-def split_valid(df: DataFrame, reason: Column, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): distinct valid rows with event_date, and invalid rows with a reason."""
-    tagged = df.select(*columns).withColumn("reject_reason", reason)
-    clean = (
-        tagged.where(F.col("reject_reason").isNull())
-        .drop("reject_reason")
-        .dropDuplicates()
-        .withColumn("event_date", utc_date("time"))
-    )
-    quarantine = tagged.where(F.col("reject_reason").isNotNull()).withColumn("event_date", utc_date("time"))
-    return clean, quarantine
+Distinct = Callable[[DataFrame], DataFrame]
+
+
+def split_valid(df: DataFrame, reason: Column, columns: list[str], distinct: Distinct = DataFrame.dropDuplicates) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine): distinct valid rows with event_date, and invalid rows with a reason.
+
+    ``distinct`` removes the repeats; a job that stores the clean rows gathers them by day in the same step."""
+    tagged = df.select(*columns).withColumn("reject_reason", reason).withColumn("event_date", utc_date("time"))
+    clean = distinct(tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"))
+    return clean, tagged.where(F.col("reject_reason").isNotNull())
 
 
-def clean_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return split_valid(feed, feed_invalid_reason(), FEED_COLUMNS)
+def clean_feed(feed: DataFrame, distinct: Distinct = DataFrame.dropDuplicates) -> tuple[DataFrame, DataFrame]:
+    return split_valid(feed, feed_invalid_reason(), FEED_COLUMNS, distinct)
 
 
-def clean_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return split_valid(messages, message_invalid_reason(), MESSAGE_COLUMNS)
+def clean_messages(messages: DataFrame, distinct: Distinct = DataFrame.dropDuplicates) -> tuple[DataFrame, DataFrame]:
+    return split_valid(messages, message_invalid_reason(), MESSAGE_COLUMNS, distinct)
 
 
 def _quality(df: DataFrame, log: str, columns: list[str], reason: Column, attrs: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ retried task never duplicates a day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from feedlens import storage
 from feedlens.functions.timecols import in_utc_days, to_date, utc_date
 from feedlens.operators import dimension as dim
 from feedlens.operators import etl, ingest, reports
+from feedlens.operators.common import day_parts, distinct_by_day, hash_part
 from feedlens.plans.activity_log import shared_logs, user_attribute_history
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages
 
@@ -160,24 +162,25 @@ CLEAN_FEED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("event_date
 CLEAN_MESSAGE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
 
-def _ingest(spark, clean: DataFrame, quarantine: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+def _ingest(spark, raw: DataFrame, cleaner: Callable, path: str, schema: T.StructType) -> DataFrame:
+    days, parts = day_parts(raw.select("time"))
+    # The shuffle that finds repeated rows also gathers each day's rows for its files.
+    clean, quarantine = cleaner(raw, lambda rows: distinct_by_day(rows, hash_part(raw.columns, parts), days, parts))
     storage.replace_partitions(quarantine, f"{path}_quarantine", ["event_date"])
-    storage.replace_partitions(clean, path, ["event_date"])
-    days = clean.select("event_date").distinct()
-    return storage.read_table(spark, path, schema).join(days, "event_date", "left_semi").select(*schema.fieldNames())
+    storage.replace_partitions(clean, path, ["event_date"], gathered=True)
+    valid_days = cleaner(raw)[0].select("event_date").distinct()
+    return storage.read_table(spark, path, schema).join(valid_days, "event_date", "left_semi").select(*schema.fieldNames())
 
 
 def ingest_feed_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, validated, de-duplicated feed table partitioned by day, invalid rows quarantined."""
-    clean, quarantine = ingest.clean_feed(read_feed(spark, data_dir))
-    return _ingest(spark, clean, quarantine, f"{_out(spark, data_dir, out_dir)}/feed_actions_clean", CLEAN_FEED_SCHEMA)
+    path = f"{_out(spark, data_dir, out_dir)}/feed_actions_clean"
+    return _ingest(spark, read_feed(spark, data_dir), ingest.clean_feed, path, CLEAN_FEED_SCHEMA)
 
 
 def ingest_message_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    clean, quarantine = ingest.clean_messages(read_messages(spark, data_dir))
-    return _ingest(
-        spark, clean, quarantine, f"{_out(spark, data_dir, out_dir)}/message_actions_clean", CLEAN_MESSAGE_SCHEMA
-    )
+    path = f"{_out(spark, data_dir, out_dir)}/message_actions_clean"
+    return _ingest(spark, read_messages(spark, data_dir), ingest.clean_messages, path, CLEAN_MESSAGE_SCHEMA)
 
 
 def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,15 +55,16 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str]
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def replace_partitions(df, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df, path: str, partition_by: list[str], gathered: bool = False) -> None:
     """Write ``df`` so that exactly the partitions it holds are replaced and all others are kept.
 
     A rerun with the same rows leaves the table unchanged; it never appends a second copy. Rows are
-    grouped by partition first, so a partition's files follow its size, not the number of tasks.
+    grouped by partition first, so a partition's files follow its size, not the number of tasks; rows
+    that are ``gathered`` by partition already are written as they lie.
     """
+    rows = df if gathered else df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

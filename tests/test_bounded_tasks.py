@@ -79,6 +79,14 @@ def test_attribute_history_shuffles_users_once(spark, logs):
     assert sum("Exchange" in line for line in plan_of(found)) == 2
 
 
+def test_ingestion_shuffles_rows_once(spark, logs, tmp_path, monkeypatch):
+    plans, write = [], daily.storage.replace_partitions
+    monkeypatch.setattr(daily.storage, "replace_partitions", lambda df, *a, **k: (plans.append((plan_of(df), k)), write(df, *a, **k)))
+    daily.ingest_feed_actions(spark, logs, str(tmp_path))
+    plan, how = plans[-1]
+    assert sum("Exchange" in line for line in plan) == 1 and how == {"gathered": True}
+
+
 def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
     for job in (jobs.stream_monitor_metrics, jobs.alert_stream):
         checkpoint = tmp_path / job.__name__
