@@ -61,7 +61,7 @@ def _quality(df: DataFrame, log: str, columns: list[str], reason: Column, attrs:
     for a in attrs:
         missing = missing | F.col(a).isNull()
     # One group per distinct row: its copies, validity and completeness are counted together.
-    per_row = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = df.repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     per_row = per_row.select(
         utc_date("time").alias("event_date"),
         "copies",

@@ -46,6 +46,11 @@ def test_repeats_are_removed_after_the_shuffle_only(spark, logs):
     assert not [line for line in before_first_shuffle(common.distinct_rows(read_feed(spark, logs))) if "Aggregate" in line]
 
 
+def test_quality_counts_copies_after_the_shuffle_only(spark, logs):
+    quality = ingest.log_quality_summary(read_feed(spark, logs), read_messages(spark, logs))
+    assert not [line for line in before_first_shuffle(quality) if "Aggregate" in line]
+
+
 def test_rows_are_gathered_by_day_in_bounded_parts(spark):
     """Three days of 100 rows, each delivered twice."""
     at = lambda d, i: dt.datetime(2025, 3, d, 9, 0, i % 60, i, tzinfo=dt.timezone.utc)
