@@ -17,7 +17,10 @@ DEFAULT_CHECK_TIME = dt.datetime(2025, 5, 11, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.metric_series(an.monitor_metrics(read_feed(spark, data_dir), read_messages(spark, data_dir)))
+    """The series of all metrics, one row per 15 minutes. Bands read it several times, so it is stored once
+    instead of counting the logs again each time."""
+    storage.checkpoint_dir(spark)
+    return an.metric_series(monitor_metrics_15min(spark, data_dir).checkpoint(eager=True))
 
 
 def monitor_metrics_15min(spark: SparkSession, data_dir: str) -> DataFrame:
