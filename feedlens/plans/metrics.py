@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens import storage
 from feedlens.operators import engagement as eng
 from feedlens.operators import posts, retention, visits
 from feedlens.plans.activity_log import shared_logs
@@ -55,11 +56,13 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eng.metric_series_long(read_feed(spark, data_dir))
+    return eng.metric_series_long(shared_logs(spark, data_dir)[0])
 
 
 def metric_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eng.metric_standardize(eng.metric_series_long(read_feed(spark, data_dir)))
+    """Z-scores of the series. Moments and scores both read the series, which is small and stored once."""
+    storage.checkpoint_dir(spark)
+    return eng.metric_standardize(metric_series_long(spark, data_dir).checkpoint(eager=True))
 
 
 def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,10 @@ def test_bands_read_a_stored_series(spark, logs):
     assert not [line for line in plan_of(alert_jobs.iqr_bands(spark, logs)) if "FileScan" in line]
 
 
+def test_scores_read_a_stored_series(spark, logs):
+    assert not [line for line in plan_of(metrics.metric_standardize(spark, logs)) if "FileScan" in line]
+
+
 def test_ingestion_shuffles_rows_once(spark, logs, tmp_path, monkeypatch):
     plans, write = [], daily.storage.replace_partitions
     monkeypatch.setattr(daily.storage, "replace_partitions", lambda df, *a, **k: (plans.append((plan_of(df), k)), write(df, *a, **k)))
