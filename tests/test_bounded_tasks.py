@@ -12,7 +12,8 @@ from compare import assert_same, duck
 from feedlens.operators import activity as act
 from feedlens.operators import common, dimension, history, ingest
 from feedlens.plans import activity_log, alert_jobs, daily, metrics
-from feedlens.sources import ALERT_RULES_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages
+from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages
+from feedlens.sources.logs import ALERT_RULES_SCHEMA, EXPERIMENTS_SCHEMA, IMPACT_WINDOWS_SCHEMA
 from feedlens.streaming import jobs
 
 
@@ -27,6 +28,8 @@ def logs(spark, tmp_path_factory):
         ("feed_actions", feed + feed[:50], FEED_SCHEMA),
         ("message_actions", messages + messages[:9], MESSAGE_SCHEMA),
         ("alert_rules", [("likes", "iqr", 3, 1.0), ("ctr", "sigma", 4, 1.0)], ALERT_RULES_SCHEMA),
+        ("experiments", [], EXPERIMENTS_SCHEMA),
+        ("impact_windows", [], IMPACT_WINDOWS_SCHEMA),
     ):
         pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{folder}/{name}.parquet")
     return folder
