@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.timecols import utc_date
@@ -36,14 +36,24 @@ def hash_part(columns: list[str], parts: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
 
 
+#: Up to this many receiving tasks, Spark writes the rows of a shuffle straight to its files. For more, every sending
+#: task first holds and sorts the rows that it read (``spark.shuffle.sort.bypassMergeThreshold``).
+UNSORTED_SHUFFLE_TASKS = 200
+
+
 def distinct_by_day(rows: DataFrame, part: Column, days: int, parts: int) -> DataFrame:
     """Distinct rows with every (``event_date``, ``part``) in one task, ready to be written by day.
 
     Equal rows must have equal parts from 0 to ``parts`` - 1. One shuffle serves both the removal of repeats and
-    the files, and neighbouring days never share a task, so its memory does not grow with the log.
+    the files. Neighbouring days share no task, so tasks stay even; there are never so many that the shuffle
+    would hold rows in memory before it. Repeats are found by sorting, which can go to disk, in the order of the files.
     """
-    task = F.pmod(F.coalesce(F.unix_date("event_date"), F.lit(0)).cast("long") * parts + part, F.lit(days * parts)).cast("int")
-    return rows.withColumn("_task", task).repartitionById(days * parts, "_task").dropDuplicates().drop("_task")
+    tasks = min(days * parts, UNSORTED_SHUFFLE_TASKS)
+    task = F.pmod(F.coalesce(F.unix_date("event_date"), F.lit(0)).cast("long") * parts + part, F.lit(tasks)).cast("int")
+    first = [c for c in ("event_date", "part", "time") if c in rows.columns]
+    copies = Window.partitionBy(*first, *[c for c in rows.columns if c not in first], "_task").orderBy("_task")
+    gathered = rows.withColumn("_task", task).repartitionById(tasks, "_task")
+    return gathered.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_task", "_copy")
 
 
 def with_event_date(df: DataFrame, ts: str = "time", name: str = "event_date") -> DataFrame:

@@ -65,6 +65,17 @@ def test_rows_are_gathered_by_day_in_bounded_parts(spark):
     assert len(tasks) == 12 and {t.days for t in tasks} == {1} and sum(t.n for t in tasks) == 300
 
 
+def test_many_days_are_gathered_without_sorting_before_the_shuffle(spark):
+    """300 days of two rows, each delivered twice: more parts than a shuffle can write without sorting them first."""
+    start = dt.datetime(2024, 1, 1, 9, tzinfo=dt.timezone.utc)
+    rows = [(i, None, "view", start + dt.timedelta(days=d), 0, 1, 30, None, "ads") for d in range(300) for i in (1, 2)]
+    rows = spark.createDataFrame(rows * 2, FEED_SCHEMA).withColumn("event_date", common.utc_date("time"))
+    got = common.distinct_by_day(rows, common.hash_part(FEED_SCHEMA.fieldNames(), 2), 300, 2)
+    assert got.rdd.getNumPartitions() <= 200
+    assert not [line for line in plan_of(got) if "Aggregate" in line]
+    assert got.count() == 600 and got.exceptAll(rows.distinct()).isEmpty()
+
+
 def test_a_busy_day_is_stored_in_several_parts(spark, logs, tmp_path, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_PART", 50)
     assert_same(activity_log.shared_activity_log(spark, logs, str(tmp_path)), duck(logs), act.SHARED_ACTIVITY_LOG_SQL)
