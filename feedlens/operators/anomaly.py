@@ -97,10 +97,10 @@ def _rules_by_n(rules: DataFrame, method: str) -> dict[int, list[tuple[str, floa
 
 def _band_frame(series: DataFrame, rules: DataFrame, method: str) -> DataFrame | None:
     parts = []
-    spark = series.sparkSession
     for n, metric_widths in _rules_by_n(rules, method).items():
-        widths = spark.createDataFrame(metric_widths, "metric string, width double")
-        s = series.join(F.broadcast(widths), "metric")
+        # Widths are literals: a table made from Python rows would start Python workers on all executors.
+        widths = F.array(*[F.struct(F.lit(m).alias("_metric"), F.lit(w).alias("width")) for m, w in metric_widths])
+        s = series.select("metric", "ts", "value", F.inline(widths)).where(F.col("_metric") == F.col("metric"))
         w = Window.partitionBy("metric").orderBy("ts").rowsBetween(-n, -1)
         s = s.withColumn("n_prev", F.count("value").over(w)).withColumn("mean_prev", F.avg("value").over(w))
         full = F.col("n_prev") == n

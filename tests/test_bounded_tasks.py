@@ -119,3 +119,9 @@ def test_bucket_streams_keep_no_state_in_memory(spark, logs, tmp_path):
         checkpoint = tmp_path / job.__name__
         job(spark, logs, out_dir=str(tmp_path / "out"), checkpoint=str(checkpoint))
         assert (checkpoint / "offsets").exists() and not (checkpoint / "state").exists()
+
+
+def test_bands_need_no_python_workers(spark, logs):
+    rules = alert_jobs.read_alert_rules(spark, logs)
+    series = spark.range(9).selectExpr("'likes' AS metric", "timestamp_seconds(id * 900) AS ts", "double(id) AS value")
+    assert not [line for line in plan_of(alert_jobs.an.alert_history(series, rules)) if "ExistingRDD" in line]
