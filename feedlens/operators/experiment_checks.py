@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.stats import normal_pvalue
 from feedlens.functions.timecols import in_utc_days, utc_date
-from feedlens.operators.common import broadcast_if_small, distinct_rows, is_like, is_view, ratio
+from feedlens.operators.common import bounded_broadcast, broadcast_if_small, distinct_rows, is_like, is_view, ratio
 from feedlens.operators.experiments import experiment_days, welch_test, with_side
 from feedlens.operators.history import attribute_history, attributes_on
 
@@ -99,7 +99,8 @@ def experiment_segment_effects(segment_units: DataFrame, experiments: DataFrame)
         F.count(F.lit(1)).alias("users"), ratio(F.sum("likes"), F.sum("views")).alias("ctr")
     )
     control = per_group.join(with_control.select("experiment_id", F.col("control_group").alias("exp_group")), ["experiment_id", "exp_group"])
-    values = with_side(segment_units, with_control).join(control.select(*keys, F.col("ctr").alias("g")), keys, "left")
+    # One row per segment: a shuffle on the segment would put all its units in one task.
+    values = with_side(segment_units, with_control).join(bounded_broadcast(control.select(*keys, F.col("ctr").alias("g"))), keys, "left")
     values = values.select(*keys, "side", (F.col("likes") - F.col("g") * F.col("views")).alias("value"))
     sides = with_side(per_group, with_control).groupBy(*keys).agg(
         *[F.max(F.when(F.col("side") == s, F.col(c))).alias(f"{c}_{s}") for c in ("users", "ctr") for s in ("a", "b")]

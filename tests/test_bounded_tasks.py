@@ -11,6 +11,7 @@ import pytest
 from compare import assert_same, duck
 from feedlens.operators import activity as act
 from feedlens.operators import common, dimension, history, ingest
+from feedlens.operators import experiment_checks as checks
 from feedlens.plans import activity_log, alert_jobs, daily, metrics
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages
 from feedlens.sources.logs import ALERT_RULES_SCHEMA, EXPERIMENTS_SCHEMA, IMPACT_WINDOWS_SCHEMA
@@ -125,3 +126,16 @@ def test_bands_need_no_python_workers(spark, logs):
     rules = alert_jobs.read_alert_rules(spark, logs)
     series = spark.range(9).selectExpr("'likes' AS metric", "timestamp_seconds(id * 900) AS ts", "double(id) AS value")
     assert not [line for line in plan_of(alert_jobs.an.alert_history(series, rules)) if "ExistingRDD" in line]
+
+
+def test_units_of_a_segment_are_not_gathered_in_one_task(spark):
+    units = spark.range(40).selectExpr("id % 4 AS experiment_id", "int(id % 2) AS exp_group", "id AS user_id", "1L AS likes", "2L AS views", "string(id % 3) AS dimension", "string(id % 5) AS segment")
+    experiments = spark.range(4).selectExpr("id AS experiment_id", "0 AS group_a", "1 AS group_b", "int(id * 0) AS control_group")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(checks.experiment_segment_effects(units, experiments))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Only the results of the segments are joined by a shuffle, not their units.
+    assert sum("SortMergeJoin" in line and "segment#" in line for line in plan) == 1
