@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from feedlens import storage
 from feedlens.operators import anomaly as an
 from feedlens.operators import etl
-from feedlens.operators.common import distinct_rows, is_like, is_view
-from feedlens.operators.engagement import user_day_flags
+from feedlens.operators.common import is_like, is_view
 from feedlens.operators.ingest import clean_feed, clean_messages
 from feedlens.functions.timecols import utc_date
 from feedlens.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_alert_rules
@@ -167,8 +166,12 @@ Updater = Callable[[SparkSession, str, list], None]
 def _store_rows(spark: SparkSession, batch: DataFrame, out: str) -> list:
     """Add the batch's rows that ``out`` does not hold yet; return the dates of all its rows in order."""
     feed, msgs = split_logs(batch)
-    days = set(append_distinct(spark, feed, f"{out}/feed_rows", STORED_FEED_SCHEMA))
-    days |= set(append_distinct(spark, msgs, f"{out}/message_rows", STORED_MESSAGE_SCHEMA))
+    # A batch is read from its files again for every step, so one step counts the rows of both logs.
+    counts: dict[str, dict] = {"feed": {}, "messages": {}}
+    for r in batch.groupBy("log", utc_date("time").alias("day")).count().collect():
+        counts[r["log"]][r["day"]] = r["count"]
+    days = set(append_distinct(spark, feed, f"{out}/feed_rows", STORED_FEED_SCHEMA, counts["feed"]))
+    days |= set(append_distinct(spark, msgs, f"{out}/message_rows", STORED_MESSAGE_SCHEMA, counts["messages"]))
     return sorted(d for d in days if d is not None)
 
 
@@ -190,21 +193,17 @@ def _stored_rows(spark: SparkSession, out: str, dates: list | None = None, upto=
 def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
     """Recompute users and action counts of the touched dates and replace those partitions."""
     feed, msgs = _stored_rows(spark, out, dates)
-    users = user_day_flags(feed, msgs).groupBy("event_date").agg(
-        F.sum("in_feed").cast("long").alias("feed_users"), F.sum("in_messenger").cast("long").alias("messenger_users")
-    )
-    f = distinct_rows(feed).groupBy(utc_date("time").alias("event_date")).agg(
-        F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")
-    )
-    m = distinct_rows(msgs).where(F.col("receiver_id").isNotNull()).groupBy(utc_date("time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("messages_sent")
-    )
-    kpis = users.join(f, "event_date", "left").join(m, "event_date", "left").select(
-        "event_date",
-        "feed_users",
-        "messenger_users",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["likes", "views", "messages_sent"]],
+    zero, one = F.lit(0), F.lit(1)
+    measures = ["feed_users", "messenger_users", "likes", "views", "messages_sent"]
+    count = lambda condition: F.when(condition, one).otherwise(zero)
+    in_feed = [one, zero, count(is_like()), count(is_view()), zero]
+    in_messenger = [zero, one, zero, zero, count(F.col("receiver_id").isNotNull())]
+    rows = [log.select("event_date", "user_id", *[v.alias(m) for m, v in zip(measures, values)]) for log, values in ((feed, in_feed), (msgs, in_messenger))]
+    # Stored rows are distinct, so one row per user and day gives the users and the counts alike.
+    users = rows[0].unionByName(rows[1]).groupBy("event_date", "user_id").agg(
+        *[F.max(m).alias(m) for m in measures[:2]], *[F.sum(m).alias(m) for m in measures[2:]]
     )
+    kpis = users.groupBy("event_date").agg(*[F.sum(m).cast("long").alias(m) for m in measures])
     storage.replace_partitions(kpis, f"{out}/daily_kpis", ["event_date"])
 
 

@@ -43,16 +43,19 @@ def split_logs(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed, msgs
 
 
-def append_distinct(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> list:
+def append_distinct(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, per_day: dict | None = None) -> list:
     """Append the rows of ``rows`` that ``path`` does not hold yet; return the dates they touch.
 
+    ``per_day`` has the number of rows of each date, if the caller knows it; else they are counted here.
+
     Copies already stored (from an earlier batch, or from this batch's own earlier attempt) are removed by a
     null-safe anti-join against the stored partitions of the touched dates only, copies inside the batch while its
     rows are gathered by day for writing.
     """
     cols = [f.name for f in schema.fields if f.name != "event_date"]
     rows = rows.select(*cols).withColumn("event_date", utc_date("time"))
-    per_day = {r[0]: r[1] for r in rows.groupBy("event_date").count().collect()}
+    if per_day is None:
+        per_day = {r[0]: r[1] for r in rows.groupBy("event_date").count().collect()}
     if not per_day:
         return []
     if storage.path_exists(spark, path):

@@ -139,3 +139,10 @@ def test_units_of_a_segment_are_not_gathered_in_one_task(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Only the results of the segments are joined by a shuffle, not their units.
     assert sum("SortMergeJoin" in line and "segment#" in line for line in plan) == 1
+
+
+def test_daily_kpis_read_each_log_once(spark, logs, tmp_path, monkeypatch):
+    plans, write = [], jobs.storage.replace_partitions
+    monkeypatch.setattr(jobs.storage, "replace_partitions", lambda df, *a, **k: (plans.append(plan_of(df)), write(df, *a, **k)))
+    jobs.stream_daily_kpis(spark, logs, out_dir=str(tmp_path))
+    assert sum("FileScan" in line for line in plans[-1]) == 2
