@@ -210,19 +210,21 @@ def update_daily_kpis(spark: SparkSession, out: str, dates: list) -> None:
 def update_slices(spark: SparkSession, out: str, dates: list, batch_days: DataFrame) -> None:
     """Recompute the slices of the touched dates, and of later dates on which a user is active whose
     attributes the batch can have changed: after that user's own earliest date in the batch."""
-    earliest = batch_days.groupBy("user_id").agg(F.min("event_date").alias("earliest"))
-    feed, msgs = _stored_rows(spark, out, after=min(dates))
-    active = (
-        feed.select("user_id", "time")
-        .unionByName(msgs.select("user_id", "time"))
-        .unionByName(msgs.select(F.col("receiver_id").alias("user_id"), "time"))
-        .select("user_id", utc_date("time").alias("d"))
-        .join(earliest, "user_id")
-        .where(F.col("d") > F.col("earliest"))
-        .select("d")
-        .distinct()
-    )
-    days = sorted(set(dates) | {r[0] for r in active.collect()})
+    # Only days outside the batch are in question; mostly there are none, and no row needs to be read.
+    feed, msgs = [log.where(~F.col("event_date").isin(dates)) for log in _stored_rows(spark, out, after=min(dates))]
+    days = sorted(dates)
+    if not feed.select("event_date").unionByName(msgs.select("event_date")).isEmpty():
+        earliest = batch_days.groupBy("user_id").agg(F.min("event_date").alias("earliest"))
+        active = (
+            feed.select("user_id", "event_date")
+            .unionByName(msgs.select("user_id", "event_date"))
+            .unionByName(msgs.select(F.col("receiver_id").alias("user_id"), "event_date"))
+            .join(earliest, "user_id")
+            .where(F.col("event_date") > F.col("earliest"))
+            .select("event_date")
+            .distinct()
+        )
+        days = sorted({*dates, *(r[0] for r in active.collect())})
     feed, msgs = _stored_rows(spark, out, upto=max(days))
     slices = etl.dimension_slices(etl.user_activity_daily(feed, msgs, days))
     storage.replace_partitions(slices, f"{out}/slices", ["event_date"])

@@ -146,3 +146,10 @@ def test_daily_kpis_read_each_log_once(spark, logs, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs.storage, "replace_partitions", lambda df, *a, **k: (plans.append(plan_of(df)), write(df, *a, **k)))
     jobs.stream_daily_kpis(spark, logs, out_dir=str(tmp_path))
     assert sum("FileScan" in line for line in plans[-1]) == 2
+
+
+def test_slices_of_a_batch_with_all_days_need_no_search_for_later_days(spark, logs, tmp_path):
+    jobs.stream_daily_kpis(spark, logs, out_dir=str(tmp_path))
+    days = [dt.date(2025, 3, d) for d in (1, 2, 3, 4)]
+    # No rows of the batch are given: the search would fail on them.
+    jobs.update_slices(spark, str(tmp_path / "streams" / "daily_kpis"), days, None)
