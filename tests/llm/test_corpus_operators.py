@@ -33,10 +33,25 @@ def test_special_tokens_and_pieces_as_the_library_has_them():
 
     for path in (WORD_BPE, BYTE_BPE):
         encoder = TextEncoder(read_definition(path))
-        for text in ("a <|startoftext|> b", "a  <|endoftext|>\n\n b", "<|endoftext|>", "x<|endoftext|>y  ", " don't\tstop "):
+        for text in ("a <|startoftext|> b", "a  <|endoftext|>\n\n b", "<|endoftext|>", "x<|endoftext|>y  ", "\u0130. x\u0130, y", " don't\tstop "):
             assert [*encoder.encode(text), 1] == library_ids(path, text, 1), text
 
 
+@pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
+def test_new_words_of_a_text_go_through_the_library_once(path, monkeypatch):
+    """Whatever punctuation follows them; ids stay those of the whole text."""
+    from feedlens.llm.tokens import TextEncoder, read_definition
+
+    encoder, calls = TextEncoder(read_definition(path)), []
+    monkeypatch.setattr(encoder, "library", lambda texts, encode=encoder.library: (calls.append(texts), encode(texts))[1])
+    text = "one two, three. two; one? (two) three... don't, x,y a3.5, Été! naïve_one <|endoftext|>, one<|endoftext|>two.\n\n  'tis one's, e\u0301, =\u0338,\u0338"
+    tokenizer = Tokenizer.from_file(path)
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(calls) == 1 and len([piece for piece in calls[0] if "three" in piece]) == 1
+    assert encoder.encode("one two. three, two").tolist() == tokenizer.encode("one two. three, two", add_special_tokens=False).ids
+    assert [p for texts in calls[1:] for p in texts] == []
+
+
 # Mixing -------------------------------------------------------------------------------------------
 
 
