@@ -16,11 +16,12 @@ SPACES = " \t\n\x0b\x0c\r"
 SPACES_PATTERN = r"[\x20\x09-\x0D]+"
 
 
-def materialized(df: DataFrame, *partition_by: str, compression: str = "snappy") -> DataFrame:
+def materialized(df: DataFrame, *partition_by: str, compression: str = "snappy", rows_per_file: int = 0) -> DataFrame:
     """``df`` written once, as a table in the shared checkpoint folder, so later steps neither
-    recompute it nor lose it with an executor, and Spark knows its size."""
+    recompute it nor lose it with an executor, and Spark knows its size. ``rows_per_file`` limits the rows
+    of a file (0: no limit)."""
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(path, compression=compression)
+    df.write.partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

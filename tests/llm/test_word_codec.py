@@ -48,3 +48,15 @@ def test_ids_decode_through_the_vocabulary():
     rows = [tokenizer.encode(prose(i, 20 * i), add_special_tokens=False).ids for i in range(5)]
     decoded = word_codec.decode_ids(np.array(sum(rows, []), "<u4"), np.array([len(r) for r in rows]), word_codec.vocabulary(WORD_BPE))
     assert decoded.to_pylist() == [tokenizer.decode(ids, skip_special_tokens=False) for ids in rows]
+
+
+def test_places_of_words_stay_in_the_files_of_their_batches(spark):
+    docs = documents(spark, [(i, prose(i, 50)) for i in range(20)])
+    plan = word_codec.recode_documents(docs, WORD_BPE)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "codes" not in plan
+
+
+def test_words_travel_in_a_fixed_number_of_groups(spark):
+    docs = documents(spark, [(i, prose(i, 3000, 10**6)) for i in range(20)]).coalesce(1)
+    (batch,) = word_codec.word_batches(docs).collect()
+    assert sum(g.n for g in batch.words) > 50_000 and len(batch.words) <= word_codec.WORD_GROUPS
