@@ -96,7 +96,15 @@ def test_merging_summaries_sorts_after_the_shuffle_only(spark, logs):
 
 def test_attribute_history_shuffles_users_once(spark, logs):
     found = history.attribute_history([read_feed(spark, logs), read_messages(spark, logs)])
-    assert sum("Exchange" in line for line in plan_of(found)) == 2
+    assert sum("Exchange" in line for line in plan_of(found)) == 1
+
+
+def test_a_users_day_is_stored_in_one_part(spark, logs, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PART", 50)
+    activity_log.shared_activity_log(spark, logs, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/activity_log")
+    assert stored.select("part").distinct().count() > 1
+    assert stored.select("event_date", "user_id", "part").distinct().count() == stored.select("event_date", "user_id").distinct().count()
 
 
 def test_bands_read_a_stored_series(spark, logs):
