@@ -16,6 +16,7 @@ each; other columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import operator
 import zlib
 from collections.abc import Iterator
 
@@ -82,21 +83,24 @@ def evolve(sizes: list[int], capacity: int, elites: list[Bins], seed: int, popul
     """The best two solutions after some generations, starting from ``elites`` of other islands."""
     rng = np.random.default_rng(seed)
     bound = -(-sum(sizes) // capacity)
-    key = lambda s: fitness(s, sizes, capacity)
+    # Solutions stand beside their fitness, which is computed once for each.
+    rated = lambda s: (fitness(s, sizes, capacity), s)
+    by_fitness = operator.itemgetter(0)
     pool = [*elites, best_fit(list(range(len(sizes))), sizes, [], capacity)]
-    if min(len(s) for s in pool) > bound:
-        while len(pool) < population:
-            pool.append(mutate(pool[-1], sizes, capacity, rng))
-        pool.sort(key=key)
-        for _ in range(generations):
-            if len(pool[0]) <= bound:
-                break
-            a, b = rng.choice(min(4, len(pool)), 2, replace=False)
-            child = crossover(pool[a], pool[b], sizes, capacity, rng)
-            if rng.random() < 0.5:
-                child = mutate(child, sizes, capacity, rng)
-            pool = sorted([*pool, child], key=key)[:population]
-    return sorted(pool, key=key)[:2]
+    if min(len(s) for s in pool) <= bound:
+        return [s for _, s in sorted(map(rated, pool), key=by_fitness)[:2]]
+    while len(pool) < population:
+        pool.append(mutate(pool[-1], sizes, capacity, rng))
+    ranking = sorted(map(rated, pool), key=by_fitness)
+    for _ in range(generations):
+        if len(ranking[0][1]) <= bound:
+            break
+        a, b = rng.choice(min(4, len(ranking)), 2, replace=False)
+        child = crossover(ranking[a][1], ranking[b][1], sizes, capacity, rng)
+        if rng.random() < 0.5:
+            child = mutate(child, sizes, capacity, rng)
+        ranking = sorted([*ranking, rated(child)], key=by_fitness)[:population]
+    return [s for _, s in ranking[:2]]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:

@@ -52,6 +52,20 @@ def test_new_words_of_a_text_go_through_the_library_once(path, monkeypatch):
     assert [p for texts in calls[1:] for p in texts] == []
 
 
+def test_plain_words_skip_the_steps_before_the_model(monkeypatch):
+    """Words with every Latin letter, after a space and without one."""
+    from feedlens.llm.tokens import LATIN_WORD, TextEncoder, read_definition
+
+    encoder, tokenizer, words = TextEncoder(read_definition(BYTE_BPE)), Tokenizer.from_file(BYTE_BPE), []
+    monkeypatch.setattr(encoder, "word", lambda text, word=encoder.word: (words.append(text), word(text))[1])
+    letters = [chr(i) for i in range(65, 0x250) if LATIN_WORD.fullmatch(chr(i))]
+    for text in [f"{space}x{letter}y{letter}" for letter in letters for space in ("", " ")]:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert len(words) == 2 * len(letters)
+    encoder.encode("\nnext don't 5")
+    assert len(words) == 2 * len(letters)
+
+
 # Mixing -------------------------------------------------------------------------------------------
 
 
@@ -205,6 +219,13 @@ def test_crossover_keeps_every_piece():
     assert max(sum(sizes[i] for i in x) for x in child) <= 1024
 
 
+def test_the_fitness_of_a_solution_is_computed_once(monkeypatch):
+    seen, fitness = [], packing.fitness
+    monkeypatch.setattr(packing, "fitness", lambda bins, *a: (seen.append(bins), fitness(bins, *a))[1])
+    best = packing.evolve(np.random.default_rng(5).integers(300, 900, 300).tolist(), 1024, [], seed=1, population=6, generations=12)
+    assert len(best) == 2 and len(seen) == 6 + 12
+
+
 # De-duplication -----------------------------------------------------------------------------------
 
 
